@@ -19,7 +19,7 @@ CATALOG_FORMATS = ("yyyy-M-d", "M-d-yyyy", "d-M-yyyy", "M/d/yyyy", "d/M/yyyy", "
 
 def parse_with(c: Column, fmt: str) -> Column:
     """Date when the trimmed text is a real calendar date in ``fmt``, else null."""
-    return F.try_to_date(strip_ws(c), F.lit(fmt))
+    return F.try_to_date(strip_ws(c), fmt)
 
 
 def first_date(c: Column, formats=REPAIR_FORMATS) -> Column:

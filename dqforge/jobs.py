@@ -236,3 +236,153 @@ def quality_by_source(spark: SparkSession, root: str) -> DataFrame:
         F.min("overall_score").alias("min_score"),
         F.min(F.struct("overall_score", "dataset"))["dataset"].alias("worst_dataset"),
     )
+
+
+# ---------------------------------------------------------------- catalog inference
+
+
+def _facts(spark: SparkSession, root: str, facts, datasets=None) -> DataFrame:
+    from .operators import catalog as cg
+
+    return cg.facts_table(spark, datasets or raw_zone(spark, root), facts)
+
+
+def infer_column_types(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog data type of every column, and whether it is numeric."""
+    return _facts(spark, root, {"types"}).select("dataset", "column_name", "data_type", "is_numeric")
+
+
+def infer_mandatory_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Columns without any missing value."""
+    return _facts(spark, root, {"missing"}).select("dataset", "column_name", "missing", "is_mandatory")
+
+
+def infer_unique_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Columns whose values are all present and all different."""
+    return _facts(spark, root, {"distinct"}).select(
+        "dataset", "column_name", "distinct_values", "total_rows", "is_unique")
+
+
+def infer_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Single columns that are mandatory and unique."""
+    return _facts(spark, root, {"distinct"}).select("dataset", "column_name", "is_primary_key")
+
+
+def infer_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Columns sharing at least one value with another column of the same dataset."""
+    from .operators import catalog as cg
+
+    return _union([cg.foreign_key_overlaps(d) for d in raw_zone(spark, root)])
+
+
+def infer_auto_generated(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric columns that count up by one from each stored row to the next."""
+    return (_facts(spark, root, {"auto_gen"}).where(F.col("data_type").isin("int", "float"))
+            .select("dataset", "column_name", "auto_gen"))
+
+
+def infer_default_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Columns holding any yes/no-like value."""
+    return _facts(spark, root, {"default"}).select("dataset", "column_name", "is_default")
+
+
+def infer_sensitive_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Columns where any value holds an email, a phone number or a social security number."""
+    return _facts(spark, root, {"sensitive"}).select("dataset", "column_name", "sensitive")
+
+
+def infer_encoded_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Columns where any value is eight or more base64 characters and nothing else."""
+    return _facts(spark, root, {"encrypted"}).select("dataset", "column_name", "encrypted")
+
+
+def infer_currency_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Text columns where any value expresses an amount of money."""
+    return _facts(spark, root, {"currency"}).select("dataset", "column_name", "currency")
+
+
+def infer_measurement_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Text columns where any value carries a unit of measure as a word."""
+    return _facts(spark, root, {"measurement"}).select("dataset", "column_name", "measurement")
+
+
+def column_extent(spark: SparkSession, root: str) -> DataFrame:
+    """Longest text length of text columns, largest value of numeric columns."""
+    return _facts(spark, root, {"extent"}).select("dataset", "column_name", "max_length", "max_value")
+
+
+def head_sample_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Types and the mandatory and unique flags inferred from each dataset's first 100 stored rows."""
+    from .operators import catalog as cg
+
+    sample = [cg.head_sample(d, 100) for d in raw_zone(spark, root)]
+    return _facts(spark, root, {"types", "distinct"}, sample).select(
+        "dataset", "column_name", F.col("total_rows").alias("sample_rows"), "data_type",
+        "is_mandatory", "is_unique")
+
+
+def discover_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Data files of the landing-zone listing with source folder and dataset name."""
+    from .sources.landing import discover_datasets as discover
+
+    return discover(read_table(spark, root, "landing_files"))
+
+
+def attach_source_info(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog files with the source master row of their folder."""
+    from .sources import landing as ld
+
+    files = ld.discover_datasets(read_table(spark, root, "landing_files"))
+    return ld.attach_source_info(files, read_table(spark, root, "source_master"))
+
+
+def assign_catalog_ids(spark: SparkSession, root: str) -> DataFrame:
+    """file_id of each catalog file within its source."""
+    from .sources import landing as ld
+
+    files = ld.discover_datasets(read_table(spark, root, "landing_files"))
+    return ld.assign_catalog_ids(files, read_table(spark, root, "source_master"))
+
+
+def _dataset_sources(spark: SparkSession, datasets) -> DataFrame:
+    from .sources.tables import DATASET_FOLDERS
+
+    return spark.createDataFrame([(d.name, DATASET_FOLDERS[d.name]) for d in datasets],
+                                 "dataset string, source_folder string")
+
+
+def inferred_catalog(spark: SparkSession, root: str, datasets=None) -> DataFrame:
+    """The inferred 23-field catalog of the raw zone (all rows read)."""
+    from .operators import catalog as cg
+
+    datasets = datasets or raw_zone(spark, root)
+    facts = cg.facts_table(spark, datasets)
+    return cg.build_catalog(facts, _dataset_sources(spark, datasets), read_table(spark, root, "source_master"))
+
+
+def build_column_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Infer the catalog of every raw dataset and write it."""
+    out = new_output_dir(spark, "build_column_catalog")
+    inferred_catalog(spark, root).write.mode("overwrite").parquet(f"{out}/catalog")
+    return spark.read.parquet(f"{out}/catalog")
+
+
+def similar_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog columns whose names occur in several files, with all their file ids."""
+    from .operators import catalog as cg
+
+    datasets = raw_zone(spark, root)
+    facts = cg.facts_table(spark, datasets, {"types"})
+    cat = cg.build_catalog(facts, _dataset_sources(spark, datasets), read_table(spark, root, "source_master"))
+    return cat.select("file_name", "column_name", "similar_columns", "similar_columns_file_id")
+
+
+def upsert_catalog_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the inferred catalog into the saved rules; writes the merged rule table."""
+    from .operators import catalog as cg
+
+    saved = load_rules(spark, root)
+    merged = cg.upsert_catalog(saved, inferred_catalog(spark, root))
+    out = new_output_dir(spark, "upsert_catalog_rows")
+    merged.write.mode("overwrite").parquet(f"{out}/rules")
+    return spark.read.parquet(f"{out}/rules")
