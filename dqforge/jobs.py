@@ -20,6 +20,7 @@ from .operators import scoring as sc
 from .operators import stats as st
 from .plans import profile as pf
 from .session import new_output_dir
+from .functions.text import qcol
 from .sources.tables import RAW_DATASETS, Dataset, read_table, read_zone
 
 
@@ -386,3 +387,157 @@ def upsert_catalog_rows(spark: SparkSession, root: str) -> DataFrame:
     out = new_output_dir(spark, "upsert_catalog_rows")
     merged.write.mode("overwrite").parquet(f"{out}/rules")
     return spark.read.parquet(f"{out}/rules")
+
+
+# ---------------------------------------------------------------- repair
+
+
+def dictionary_lookup_names(spark: SparkSession, root: str) -> DataFrame:
+    """Dictionary names in matching form, each once with its earliest entry."""
+    from .operators import matching as mt
+
+    return mt.dictionary_lookup_names(read_table(spark, root, "drug_dictionary"))
+
+
+def fuzzy_correct_names(spark: SparkSession, root: str) -> DataFrame:
+    """Best dictionary match of every distinct stock product name, and the corrected name."""
+    from .operators import matching as mt
+
+    return mt.corrections(read_table(spark, root, "stock_lines"), read_table(spark, root, "drug_dictionary"),
+                          "product_name")
+
+
+def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct stock expiry date rewritten as MM/DD/YYYY where a format reads it."""
+    from .operators import repair as rp
+
+    return rp.normalize_dates(read_table(spark, root, "stock_lines"), "expiry_date")
+
+
+def cap_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Fences and capped-value counts of every numeric column; writes the capped datasets."""
+    from .operators import repair as rp
+
+    out = new_output_dir(spark, "cap_outliers")
+    frames = []
+    for ds in clean_zone(spark, root):
+        fences = rp.numeric_fences(ds)
+        rp.cap_columns(ds, fences).data.write.mode("overwrite").parquet(f"{out}/capped/{ds.name}.parquet")
+        frames.append(rp.capped_counts(ds, fences))
+    return _union(frames)
+
+
+def dedup_unique_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Rows removed per unique-flagged column, one column after another; writes the deduplicated datasets."""
+    from .operators import repair as rp
+
+    zone = clean_zone(spark, root)
+    flags = _flags(spark, root, zone)
+    out = new_output_dir(spark, "dedup_unique_columns")
+    rows = []
+    for ds in zone:
+        cols = flags.get(ds.name, {}).get("unique", [])
+        if not cols:
+            continue
+        kept, steps = rp.dedup_unique_columns(ds, cols)
+        kept.data.write.mode("overwrite").parquet(f"{out}/dedup/{ds.name}.parquet")
+        rows += [(ds.name, c, o, b, r) for c, o, b, r in steps]
+    return spark.createDataFrame(
+        rows, "dataset string, column_name string, ord int, rows_before bigint, rows_removed bigint")
+
+
+def fill_missing_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Dispense rows with missing encounter dates filled by a date in 2010 to 2023."""
+    from .operators import repair as rp
+
+    df = read_table(spark, root, "dispense_events")
+    filled = rp.fill_missing_dates(df, "encounter_date")
+    return df.select("dispence_id", "loaded_at", filled.alias("encounter_date"))
+
+
+def quarantine_outlier_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Dispense rows with a measure outside its fences; writes clean and quarantined rows apart."""
+    from .operators import repair as rp
+
+    ds = pf.cleaned(read_zone(spark, root, ["dispense_events"])[0])
+    fences = rp.numeric_fences(ds, st.analyzable_columns(ds))
+    out = new_output_dir(spark, "quarantine_outlier_rows")
+    bad = rp.outside_any(fences)
+    ds.data.where(~bad).write.mode("overwrite").parquet(f"{out}/clean")
+    ds.data.where(bad).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return rp.outlier_rows(ds, fences, ["dispence_id", "loaded_at"])
+
+
+def _repair(spark: SparkSession, root: str, rules: DataFrame, out: str) -> dict:
+    from .plans import repair as rz
+
+    return rz.repair_zone(spark, raw_zone(spark, root), rules, read_table(spark, root, "drug_dictionary"), out)
+
+
+def repair_raw_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Repair every raw dataset into the curated zone; returns the manifest."""
+    out = new_output_dir(spark, "repair_raw_zone")
+    paths = _repair(spark, root, load_rules(spark, root), out)
+    return spark.read.parquet(paths["manifest"])
+
+
+def _curated_profile(spark: SparkSession, root: str, rules: DataFrame, out: str):
+    paths = _repair(spark, root, rules, out)
+    zone = read_zone(spark, paths["curated"], RAW_DATASETS)
+    return pf.profile_zone(spark, zone, rules, "curated")
+
+
+def profile_curated_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Profile the curated zone written by the repair job; returns its scores."""
+    out = new_output_dir(spark, "profile_curated_zone")
+    profile = _curated_profile(spark, root, load_rules(spark, root), out)
+    paths = pf.write_profile(profile, f"{out}/report")
+    return spark.read.parquet(paths["score"])
+
+
+def curate_and_rescore(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog, edits, raw score, repair, curated score, and the change per dataset."""
+    out = new_output_dir(spark, "curate_and_rescore")
+    catalog = inferred_catalog(spark, root)
+    catalog.write.mode("overwrite").parquet(f"{out}/catalog")
+    as_rules = spark.read.parquet(f"{out}/catalog").withColumnRenamed("is_default", "default_flag")
+    for f in rl.FLAGS:
+        as_rules = as_rules.withColumn(f, F.col(f).cast("string"))
+    rules = rl.apply_catalog_edits(as_rules, read_table(spark, root, "rule_edits"))
+    rules.write.mode("overwrite").parquet(f"{out}/rules")
+    rules = spark.read.parquet(f"{out}/rules")
+    known = [d for d in raw_zone(spark, root)]
+    raw = pf.profile_zone(spark, known, rules, "raw")
+    raw_paths = pf.write_profile(raw, f"{out}/report")
+    cur = _curated_profile(spark, root, rules, f"{out}/repair")
+    cur_paths = pf.write_profile(cur, f"{out}/report")
+    r = spark.read.parquet(raw_paths["score"]).select("dataset", F.col("overall_score").alias("raw_score"))
+    c = spark.read.parquet(cur_paths["score"]).select("dataset", F.col("overall_score").alias("curated_score"))
+    cmp = r.join(c, "dataset").select("dataset", "raw_score", "curated_score",
+                                      F.bround(F.col("curated_score") - F.col("raw_score"), 1).alias("change"))
+    cmp.write.mode("overwrite").parquet(f"{out}/comparison")
+    return spark.read.parquet(f"{out}/comparison")
+
+
+def dictionary_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose drug name matches the dictionary exactly, only fuzzily, or not at all."""
+    from .operators import matching as mt
+
+    dictionary = read_table(spark, root, "drug_dictionary")
+    lookup = mt.dictionary_lookup_names(dictionary).select(F.col("norm_name").alias("_n"))
+    frames = []
+    for name, col in (("stock_lines", "product_name"), ("dispense_events", "drug_name")):
+        df = read_table(spark, root, name)
+        fixes = mt.corrections(df, dictionary, col).select(F.col("product_name").alias("_k"), "best_score")
+        norm = mt.normalize_name(qcol(col))
+        j = (df.select(qcol(col).alias("_v"), norm.alias("_norm"))
+             .join(F.broadcast(lookup).withColumn("_exact", F.lit(True)), F.col("_norm") == F.col("_n"), "left")
+             .join(fixes, F.col("_v") == F.col("_k"), "left"))
+        null_name = F.col("_v").isNull() | (F.col("_norm") == "")
+        exact = ~null_name & F.col("_exact").isNotNull()
+        fuzzy = ~null_name & ~exact & (F.col("best_score") > mt.ACCEPT_ABOVE)
+        frames.append(j.agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(exact).alias("exact"), F.count_if(fuzzy).alias("fuzzy"),
+            F.count_if(~null_name & ~exact & ~fuzzy).alias("unmatched"), F.count_if(null_name).alias("null_name"),
+        ).select(F.lit(name).alias("dataset"), "*"))
+    return _union(frames)
