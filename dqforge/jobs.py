@@ -541,3 +541,219 @@ def dictionary_coverage(spark: SparkSession, root: str) -> DataFrame:
             F.count_if(~null_name & ~exact & ~fuzzy).alias("unmatched"), F.count_if(null_name).alias("null_name"),
         ).select(F.lit(name).alias("dataset"), "*"))
     return _union(frames)
+
+
+# ---------------------------------------------------------------- stored pages
+
+
+def _parsed(spark: SparkSession, root: str) -> DataFrame:
+    from .operators import pages as pg
+
+    return pg.parse_pages(pg.stored_pages(read_table(spark, root, "drug_pages")))
+
+
+def latest_page_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """One row per url: its latest fetch, the number of fetches, and whether it failed."""
+    from .operators import pages as pg
+
+    return pg.latest_page_fetch(read_table(spark, root, "drug_pages"))
+
+
+def extract_nav_links(spark: SparkSession, root: str) -> DataFrame:
+    """Paging links of the first paging nav of each stored page, resolved against the site root."""
+    from .operators import pages as pg
+
+    return pg.nav_links(_parsed(spark, root)).select("url", "position", "link")
+
+
+def expand_nav_links(spark: SparkSession, root: str) -> DataFrame:
+    """Secondary paging links found one hop from each first-level paging link."""
+    from .operators import pages as pg
+
+    parsed = _parsed(spark, root)
+    level1 = pg.nav_links(parsed).select("link")
+    return pg.expand_links(level1, parsed).select(F.col("link").alias("source_url"), "position",
+                                                  F.col("found").alias("link"))
+
+
+def extract_list_links(spark: SparkSession, root: str) -> DataFrame:
+    """Detail links of the first two-column list of each stored page, prefixed with the site origin."""
+    from .operators import pages as pg
+
+    return pg.list_links(_parsed(spark, root))
+
+
+def extract_drug_details(spark: SparkSession, root: str) -> DataFrame:
+    """Drug name, generic name and class of each stored page."""
+    from .operators import pages as pg
+
+    return pg.drug_records(_parsed(spark, root))
+
+
+def _two_levels(parsed: DataFrame, level1: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number level-1 links by (page_id, position) and their one-hop expansions after them."""
+    from .operators import pages as pg
+
+    l1 = pg.number_rows(level1.withColumnRenamed("position", "l1_pos"), ["page_id"], ["l1_pos"], "l1_seq")
+    l2 = pg.expand_links(l1, parsed)
+    l2 = pg.number_rows(l2, ["l1_seq"], ["position"], "l2_local")
+    n1 = l1.count()
+    return l1, l2.withColumn("l2_seq", F.col("l2_local") + F.lit(n1))
+
+
+def combine_link_lists(spark: SparkSession, root: str) -> DataFrame:
+    """First- and second-level paging links as one ordered list, repeats kept."""
+    from .operators import pages as pg
+
+    parsed = _parsed(spark, root)
+    l1, l2 = _two_levels(parsed, pg.nav_links(parsed))
+    return (l1.select(F.col("l1_seq").alias("seq"), F.lit(1).alias("level"), "link")
+            .unionByName(l2.select(F.col("l2_seq").alias("seq"), F.lit(2).alias("level"),
+                                   F.col("found").alias("link"))))
+
+
+def _collected_links(spark: SparkSession, root: str):
+    from .operators import pages as pg
+
+    parsed = _parsed(spark, root)
+    starts = pg.start_pages(parsed)
+    l1, l2 = _two_levels(parsed, pg.nav_links(starts))
+    links = (l1.select(F.col("l1_seq").alias("seq"), F.lit(1).alias("level"), F.col("url").alias("source_url"),
+                       F.col("l1_pos").alias("position"), "link")
+             .unionByName(l2.select(F.col("l2_seq").alias("seq"), F.lit(2).alias("level"),
+                                    F.col("link").alias("source_url"), "position", F.col("found").alias("link"))))
+    return parsed, links
+
+
+def collect_drug_links(spark: SparkSession, root: str) -> DataFrame:
+    """Navigation links of the index pages and one hop further; writes the link list, one url per line."""
+    _, links = _collected_links(spark, root)
+    out = new_output_dir(spark, "collect_drug_links")
+    links.write.mode("overwrite").parquet(f"{out}/links")
+    saved = spark.read.parquet(f"{out}/links")
+    saved.orderBy("seq").select("link").write.mode("overwrite").text(f"{out}/link_list")
+    return saved.select("level", "source_url", "position", "link")
+
+
+def _harvest(spark: SparkSession, root: str) -> DataFrame:
+    from .operators import pages as pg
+
+    parsed, links = _collected_links(spark, root)
+    lists = pg.list_links(parsed).select(F.col("url").alias("_page"), F.col("position").alias("d_pos"),
+                                         F.col("link").alias("detail"))
+    details = links.select(F.col("seq").alias("c_seq"), "link").join(lists, F.col("link") == F.col("_page"))
+    latest = pg.latest_page_fetch(read_table(spark, root, "drug_pages")).where(~F.col("failed"))
+    found = details.join(latest.select(F.col("url").alias("detail")), "detail", "left_semi")
+    found = found.join(pg.drug_records(parsed).withColumnRenamed("url", "detail"), "detail")
+    return pg.number_rows(found, ["c_seq"], ["d_pos"], "n")
+
+
+def harvest_drug_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Drug records of detail pages reached from the index pages, appended to the dictionary."""
+    dictionary = read_table(spark, root, "drug_dictionary").select("entry_no", "drug_name", "generic_name",
+                                                                   "drug_class")
+    top = dictionary.agg(F.coalesce(F.max("entry_no"), F.lit(0))).first()[0]
+    new = _harvest(spark, root).select((F.col("n") + F.lit(top)).alias("entry_no"), "drug_name",
+                                       "generic_name", "drug_class")
+    out = new_output_dir(spark, "harvest_drug_dictionary")
+    dictionary.write.mode("overwrite").parquet(f"{out}/dictionary")
+    new.write.mode("append").parquet(f"{out}/dictionary")
+    return spark.read.parquet(f"{out}/dictionary")
+
+
+def reachable_drug_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Stored pages reachable from the index pages, with their hop distance."""
+    from .operators import pages as pg
+
+    return pg.reachable(_parsed(spark, root))
+
+
+# ---------------------------------------------------------------- graph
+
+
+def source_graph_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Source, file and column nodes of the rule set's graph."""
+    from .operators import graph as gr
+
+    return gr.graph_nodes(read_table(spark, root, "column_rules"))
+
+
+def source_graph_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Directed source-to-file and file-to-column edges; writes the node and edge tables."""
+    from .operators import graph as gr
+
+    rules = read_table(spark, root, "column_rules")
+    out = new_output_dir(spark, "source_graph")
+    gr.graph_nodes(rules).write.mode("overwrite").parquet(f"{out}/nodes")
+    gr.graph_edges(rules).write.mode("overwrite").parquet(f"{out}/edges")
+    return spark.read.parquet(f"{out}/edges")
+
+
+def column_name_components(spark: SparkSession, root: str) -> DataFrame:
+    """Families of files connected through shared column names."""
+    from .operators import graph as gr
+
+    return gr.file_components(gr.graph_edges(read_table(spark, root, "column_rules")))
+
+
+# ---------------------------------------------------------------- audits
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per pharmacy, dispense rows that arrived more than 30 days after their encounter."""
+    from .operators import audits as au
+
+    return au.late_arrivals(read_table(spark, root, "dispense_events"))
+
+
+def sensitive_data_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Emails, phones, social security and card numbers per text column of every dataset."""
+    from .operators import audits as au
+
+    return _union([au.personal_data(d) for d in raw_zone(spark, root)])
+
+
+def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
+    """Prescriptions that refer to missing patients or stock items."""
+    from .functions.text import is_missing, present
+    from .operators import audits as au
+    from pyspark.sql import types as T
+
+    rx = read_table(spark, root, "prescriptions")
+    patients = read_table(spark, root, "patients")
+    stock = read_table(spark, root, "stock_lines")
+    cust = au.orphans(rx, F.col("customer_id"), is_missing(F.col("customer_id"), T.StringType()),
+                      patients, present(F.col("customer_id"), T.StringType()), "customer")
+    med = au.orphans(rx, F.col("medication_id").cast("double"),
+                     is_missing(F.col("medication_id"), T.DoubleType()),
+                     stock, F.col("item_id").cast("double"), "medication")
+    return cust.unionByName(med)
+
+
+def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Fully repeated rows in each dataset."""
+    from .operators import audits as au
+
+    return _union([au.exact_duplicates(d) for d in raw_zone(spark, root)])
+
+
+def date_format_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Values of each text date column by the format that reads them."""
+    from .operators import audits as au
+
+    cols = (("prescriptions", "date_issued"), ("stock_lines", "expiry_date"), ("dispense_events", "encounter_date"))
+    return _union([au.date_formats(read_table(spark, root, t), t, c) for t, c in cols])
+
+
+def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimates of distinct values per column, to pre-screen key candidates."""
+    from .operators import audits as au
+
+    return _union([au.approx_distinct(d) for d in raw_zone(spark, root)])
+
+
+def approx_quartile_fences(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch quartiles and fences of each measure, with exact outlier counts."""
+    from .operators import audits as au
+
+    return _union([au.approx_fences(d, st.analyzable_columns(d)) for d in clean_zone(spark, root)])
