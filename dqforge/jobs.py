@@ -757,3 +757,63 @@ def approx_quartile_fences(spark: SparkSession, root: str) -> DataFrame:
     from .operators import audits as au
 
     return _union([au.approx_fences(d, st.analyzable_columns(d)) for d in clean_zone(spark, root)])
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    from .sources.tables import table_path
+    from .streaming import dispense as sd
+
+    path = table_path(root, name)
+    return sd.read_stream(spark, sd.single_file_stream_path(path), spark.read.parquet(path).schema)
+
+
+def stream_dedup_dispense(spark: SparkSession, root: str) -> DataFrame:
+    """Current version per dispense id, kept by a checkpointed stream in an upserted table."""
+    from .streaming import dispense as sd
+
+    out = new_output_dir(spark, "stream_dedup_dispense")
+    agg = sd.dispense_versions(_stream(spark, root, "dispense_events"))
+    sd.run_available(agg.writeStream.outputMode("update").foreachBatch(sd.batch_log_writer(f"{out}/table")),
+                     f"{out}/checkpoint")
+    return sd.dedup_result(spark.read.parquet(f"{out}/table"))
+
+
+def stream_quality_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and defects per arrival day, updated as dispense rows stream in."""
+    from .streaming import dispense as sd
+
+    out = new_output_dir(spark, "stream_quality_by_day")
+    agg = sd.day_quality(_stream(spark, root, "dispense_events"))
+    sd.run_available(agg.writeStream.outputMode("update").foreachBatch(sd.batch_log_writer(f"{out}/table")),
+                     f"{out}/checkpoint")
+    cur = sd.current_rows(spark.read.parquet(f"{out}/table"), "day")
+    return cur.select("day", *[F.col(c).cast("bigint") for c in
+                               ("rows", "missing_status", "bad_date", "email_rows", "missing_hash")])
+
+
+def stream_curate_dispense(spark: SparkSession, root: str) -> DataFrame:
+    """Arriving dispense rows repaired into a curated folder partitioned by arrival day."""
+    from .streaming import dispense as sd
+
+    out = new_output_dir(spark, "stream_curate_dispense")
+    dictionary = read_table(spark, root, "drug_dictionary")
+    stream = _stream(spark, root, "dispense_events")
+    sd.run_available(stream.writeStream.foreachBatch(sd.curate_writer(f"{out}/curated", dictionary)),
+                     f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/curated").select("dispence_id", "loaded_at", "drug_name",
+                                                       "encounter_date", "claim_amount")
+
+
+def stream_harvest_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Drug records of detail pages appended as pages are fetched, exactly once across restarts."""
+    from .streaming import dispense as sd
+    from .streaming import pages as sp
+
+    out = new_output_dir(spark, "stream_harvest_dictionary")
+    records = sp.detail_records(_stream(spark, root, "drug_pages"))
+    sd.run_available(records.writeStream.format("parquet").option("path", f"{out}/records").outputMode("append"),
+                     f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/records")
