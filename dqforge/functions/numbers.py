@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 
 def round_even(c: Column, places: int = 2) -> Column:
-    """Round half to even on the decimal value, as reports show it."""
-    return F.bround(c.cast("double"), places)
+    """Round half to even on the decimal value, as reports show it.
+
+    The value is first scaled and rounded to six places, so a figure whose exact
+    decimal value is a tie (31.315) but whose binary value falls just short
+    (31.314999999999998) still rounds as a tie.
+    """
+    scale = 10.0 ** places
+    return F.bround(F.round(c.cast("double") * scale, 6), 0) / scale
 
 
 def share(count: Column, total: Column) -> Column:

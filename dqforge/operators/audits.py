@@ -145,3 +145,31 @@ def approx_fences(ds: Dataset, columns: list[str], accuracy: int = 10000) -> Dat
 
 def missing_child(c: Column, dtype) -> Column:
     return is_missing(c, dtype)
+
+
+# Reference SQL (DuckDB, tables as views).
+EXACT_DUPLICATE_ROWS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS dataset, sum(n) AS total_rows, count(*) AS distinct_rows, sum(n) - count(*) AS repeated_rows,
+       count(*) FILTER (WHERE n > 1) AS groups, max(n) AS largest_group
+FROM (SELECT COLUMNS(*), count(*) AS n FROM {t} GROUP BY ALL)""" for t in ("patients", "prescriptions",
+                                                                           "stock_lines", "dispense_events"))
+
+ORPHAN_REFERENCE_CHECK_SQL = """
+WITH rx AS (SELECT customer_id, medication_id FROM prescriptions),
+tokens(t) AS (VALUES ('') , ('#N/A'), ('#N/A N/A'), ('#NA'), ('-1.#IND'), ('-1.#QNAN'), ('-NaN'), ('-nan'),
+  ('1.#IND'), ('1.#QNAN'), ('<NA>'), ('N/A'), ('NA'), ('NULL'), ('NaN'), ('None'), ('n/a'), ('nan'), ('null')),
+c AS (SELECT CASE WHEN customer_id IN (SELECT t FROM tokens) THEN NULL ELSE customer_id END AS k FROM rx),
+p AS (SELECT DISTINCT customer_id AS k FROM patients
+      WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT t FROM tokens)),
+m AS (SELECT CASE WHEN isnan(medication_id) THEN NULL ELSE medication_id END AS k FROM rx),
+s AS (SELECT DISTINCT CAST(item_id AS DOUBLE) AS k FROM stock_lines WHERE item_id IS NOT NULL)
+SELECT 'customer' AS relation, count(*) AS child_rows, count(*) FILTER (WHERE c.k IS NULL) AS null_rows,
+       count(*) FILTER (WHERE c.k IS NOT NULL AND p.k IS NULL) AS orphan_rows,
+       count(DISTINCT c.k) FILTER (WHERE c.k IS NOT NULL AND p.k IS NULL) AS orphan_values
+FROM c LEFT JOIN p ON c.k = p.k
+UNION ALL
+SELECT 'medication', count(*), count(*) FILTER (WHERE m.k IS NULL),
+       count(*) FILTER (WHERE m.k IS NOT NULL AND s.k IS NULL),
+       count(DISTINCT m.k) FILTER (WHERE m.k IS NOT NULL AND s.k IS NULL)
+FROM m LEFT JOIN s ON m.k = s.k
+"""

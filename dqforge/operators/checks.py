@@ -258,3 +258,46 @@ __all__ = [
     "table_shape", "schema_drift", "drop_duplicate_columns", "null_token_counts",
     "currency_format_valid", "currency_check", "money_class", "money_format_valid", "share",
 ]
+
+
+# Reference SQL (DuckDB, tables as views).
+TABLE_SHAPE_SQL = """
+SELECT 'patients' AS dataset, count(*) AS total_rows, 6 AS total_columns, 6 AS unique_columns FROM patients
+UNION ALL SELECT 'prescriptions', count(*), 6, 6 FROM prescriptions
+UNION ALL SELECT 'stock_lines', count(*), 8, 8 FROM stock_lines
+UNION ALL SELECT 'dispense_events', count(*), 25, 25 FROM dispense_events
+"""
+
+_MONEY_STRIPPED = "replace(replace(replace(replace({c}, '$', ''), '€', ''), '£', ''), '₹', '')"
+
+CURRENCY_FORMAT_VALID_SQL = f"""
+SELECT claim_amount AS value, count(*) AS rows,
+       claim_amount IS NULL OR regexp_full_match({_MONEY_STRIPPED.format(c='trim(claim_amount)')},
+                                                 '[0-9]{{1,3}}(,[0-9]{{3}})*(\\.[0-9]{{2}})?') AS valid
+FROM dispense_events GROUP BY claim_amount
+"""
+
+CURRENCY_CHECK_SQL = f"""
+WITH v AS (
+  SELECT claim_amount AS raw,
+         trim(replace({_MONEY_STRIPPED.format(c='claim_amount')}, ',', '')) AS cleaned
+  FROM dispense_events),
+k AS (
+  SELECT CASE
+    WHEN raw IS NULL OR raw IN ({", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)}) THEN NULL
+    WHEN NOT regexp_full_match(cleaned, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN 'invalid'
+    WHEN CAST(cleaned AS DOUBLE) < 0 THEN 'negative'
+    WHEN CAST(cleaned AS DOUBLE) = 0 THEN 'zero'
+    WHEN NOT regexp_full_match({_MONEY_STRIPPED.format(c='trim(raw)')}, '[0-9]{{1,3}}(,[0-9]{{3}})*(\\.[0-9]{{2}})?')
+      THEN 'invalid'
+    ELSE 'valid' END AS k FROM v)
+SELECT 'claim_amount' AS column_name,
+       count(*) FILTER (WHERE k = 'invalid') AS invalid_count,
+       count(*) FILTER (WHERE k = 'negative') AS negative_count,
+       count(*) FILTER (WHERE k = 'zero') AS zero_count,
+       count(*) AS total_records,
+       round_even(round(100.0 * count(*) FILTER (WHERE k = 'invalid') / count(*) * 100, 6), 0) / 100 AS invalid_pct,
+       round_even(round(100.0 * count(*) FILTER (WHERE k = 'negative') / count(*) * 100, 6), 0) / 100 AS negative_pct,
+       round_even(round(100.0 * count(*) FILTER (WHERE k = 'zero') / count(*) * 100, 6), 0) / 100 AS zero_pct
+FROM k
+"""

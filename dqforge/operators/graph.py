@@ -62,3 +62,24 @@ def file_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     sizes = label.groupBy("comp").agg(F.count(F.lit(1)).alias("size"))
     return label.join(sizes, "comp").select(F.col("file").alias("node_id"), F.col("comp").alias("component"),
                                             F.col("size").cast("bigint"))
+
+
+# Reference SQL (DuckDB, tables as views).
+_NAMES_SQL = """
+SELECT trim(source_name) AS source, trim(file_name) AS file,
+       regexp_replace(regexp_replace(column_name, '\\s+', ' ', 'g'), '^ | $', '', 'g') AS col
+FROM column_rules
+"""
+
+SOURCE_GRAPH_NODES_SQL = f"""
+WITH n AS ({_NAMES_SQL})
+SELECT DISTINCT 'source:' || source AS node_id, 'source' AS node_type, source AS label FROM n
+UNION SELECT DISTINCT 'file:' || source || '/' || file, 'file', file FROM n
+UNION SELECT DISTINCT 'column:' || col, 'column', col FROM n
+"""
+
+SOURCE_GRAPH_EDGES_SQL = f"""
+WITH n AS ({_NAMES_SQL})
+SELECT DISTINCT 'source:' || source AS src, 'file:' || source || '/' || file AS dst, 'contains_file' AS edge_type FROM n
+UNION SELECT DISTINCT 'file:' || source || '/' || file, 'column:' || col, 'has_column' FROM n
+"""

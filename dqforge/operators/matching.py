@@ -149,3 +149,12 @@ def apply_corrections(df: DataFrame, column: str, fixes: DataFrame) -> DataFrame
     f = fixes.select(F.col("product_name").alias("_k"), F.col("corrected_name").alias("_fix"))
     joined = df.join(f, qcol(column) == F.col("_k"), "left")
     return joined.withColumn(column, F.coalesce(F.col("_fix"), qcol(column))).drop("_k", "_fix")
+
+
+# Reference SQL (DuckDB, tables as views).
+DICTIONARY_LOOKUP_NAMES_SQL = """
+WITH d AS (SELECT trim(regexp_replace(lower(drug_name), '[^a-z0-9]+', ' ', 'g')) AS norm_name, entry_no, drug_name
+           FROM drug_dictionary WHERE drug_name IS NOT NULL)
+SELECT norm_name, min(entry_no) AS entry_no, arg_min(drug_name, entry_no) AS drug_name
+FROM d WHERE norm_name <> '' GROUP BY norm_name
+"""

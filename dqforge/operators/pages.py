@@ -141,3 +141,11 @@ def reachable(parsed: DataFrame, checkpoint: bool = True) -> DataFrame:
             reached = reached.checkpoint(eager=True)
         frontier = nxt
     return reached
+
+
+# Reference SQL (DuckDB, tables as views).
+LATEST_PAGE_FETCH_SQL = """
+SELECT url, arg_max(page_id, (fetched_at, page_id)) AS page_id, max(fetched_at) AS fetched_at,
+       count(*) AS fetches, arg_max(html IS NULL, (fetched_at, page_id)) AS failed
+FROM drug_pages GROUP BY url
+"""

@@ -173,3 +173,31 @@ def flagged_columns(rules: DataFrame, headers: DataFrame) -> DataFrame:
     w = Window.partitionBy("dataset", "check_type").orderBy("_seq", "column_name")
     return per.select("dataset", "check_type", "column_name",
                       F.row_number().over(w).cast("int").alias("ord"))
+
+
+# Reference SQL (DuckDB, tables as views) for the rule-set operators above.
+NORMALIZE_RULE_FLAGS_SQL = """
+SELECT source_name,
+       regexp_replace(file_name, '^\\s+|\\s+$', '', 'g') AS file_name,
+       regexp_replace(regexp_replace(column_name, '\\s+', ' ', 'g'), '^ | $', '', 'g') AS column_name,
+       CAST(column_sequence AS INTEGER) AS column_sequence,
+       coalesce(upper(trim(is_mandatory)) IN ('YES', 'Y', 'TRUE', '1'), false) AS is_mandatory,
+       coalesce(upper(trim(is_unique)) IN ('YES', 'Y', 'TRUE', '1'), false) AS is_unique,
+       coalesce(upper(trim(sensitive)) IN ('YES', 'Y', 'TRUE', '1'), false) AS sensitive,
+       coalesce(upper(trim(encrypted)) IN ('YES', 'Y', 'TRUE', '1'), false) AS encrypted
+FROM column_rules
+"""
+
+FILL_CATALOG_FLAGS_SQL = "SELECT source_name, file_name, column_name, CAST(column_sequence AS INTEGER) AS column_sequence, " + ", ".join(
+    f"CASE WHEN {f} IS NULL OR {f} = '' THEN 'No' ELSE {f} END AS {f}" for f in FLAGS) + " FROM column_rules"
+
+RULES_FOR_DATASET_SQL = """
+WITH d(dataset) AS (VALUES ('patients'), ('prescriptions'), ('stock_lines'), ('dispense_events')),
+b AS (SELECT d.dataset, trim(r.source_name) AS s
+      FROM d JOIN column_rules r ON lower(trim(r.file_name)) = lower(d.dataset))
+SELECT d.dataset, CAST(count(b.s) AS BIGINT) AS rule_rows,
+       coalesce(list_sort(list_distinct(list(b.s) FILTER (WHERE b.s IS NOT NULL))), []) AS sources,
+       count(b.s) > 0 AS profiled
+FROM d LEFT JOIN b ON d.dataset = b.dataset
+GROUP BY d.dataset
+"""

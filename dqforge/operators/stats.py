@@ -207,3 +207,40 @@ def money_name_table(spark: SparkSession, datasets: list[Dataset]) -> DataFrame:
     """Per column: whether its name suggests money."""
     rows = [(ds.name, c, money_named(c)) for ds in datasets for c in ds.columns]
     return spark.createDataFrame(rows, "dataset string, column_name string, money_name boolean")
+
+
+# Reference SQL (DuckDB, tables as views). Measures of the pharmacy datasets
+# and the helper that rounds half to even on the decimal value.
+_R2 = "round_even(round(({x}) * 100, 6), 0) / 100"
+_MEASURES = (("patients", "age"), ("stock_lines", "quantity"), ("stock_lines", "price_usd"),
+             ("dispense_events", "quantity"), ("dispense_events", "unit_price"))
+_NUMERIC = (("patients", "age"), ("prescriptions", "medication_id"), ("stock_lines", "item_id"),
+            ("stock_lines", "quantity"), ("stock_lines", "price_usd"), ("dispense_events", "pharmacy_code"),
+            ("dispense_events", "quantity"), ("dispense_events", "unit_price"))
+
+ANALYZABLE_NUMERIC_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS dataset, '{c}' AS column_name,
+       count(DISTINCT CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN {c} END) AS distinct_values,
+       count(*) AS total_rows,
+       {'false' if id_like(c) else f"count(DISTINCT CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN {c} END) <> count(*)"} AS analyzable
+FROM {t}""" for t, c in _NUMERIC)
+
+DESCRIPTIVE_STATS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS dataset, '{c}' AS column_name,
+       {_R2.format(x=f'avg(CAST({c} AS DOUBLE))')} AS mean,
+       {_R2.format(x=f'quantile_cont(CAST({c} AS DOUBLE), 0.5)')} AS median,
+       {_R2.format(x=f'stddev_samp(CAST({c} AS DOUBLE))')} AS std,
+       {_R2.format(x=f'min(CAST({c} AS DOUBLE))')} AS min,
+       {_R2.format(x=f'max(CAST({c} AS DOUBLE))')} AS max,
+       {_R2.format(x=f'quantile_cont(CAST({c} AS DOUBLE), 0.25)')} AS q1,
+       {_R2.format(x=f'quantile_cont(CAST({c} AS DOUBLE), 0.75)')} AS q3
+FROM {t}""" for t, c in _MEASURES)
+
+IQR_OUTLIERS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS dataset, '{c}' AS column_name, count(*) FILTER (WHERE v < lo OR v > hi) AS count,
+       {_R2.format(x='100.0 * count(*) FILTER (WHERE v < lo OR v > hi) / count(*)')} AS percentage,
+       {_R2.format(x='any_value(lo)')} AS lower_bound, {_R2.format(x='any_value(hi)')} AS upper_bound
+FROM (SELECT CAST({c} AS DOUBLE) AS v FROM {t}) x,
+     (SELECT q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi
+      FROM (SELECT quantile_cont(CAST({c} AS DOUBLE), 0.25) AS q1, quantile_cont(CAST({c} AS DOUBLE), 0.75) AS q3
+            FROM {t})) f""" for t, c in _MEASURES)
