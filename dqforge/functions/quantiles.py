@@ -69,6 +69,28 @@ def _lerp(a: float, b: float, t: float) -> float:
     return b - d * (1.0 - t) if t >= 0.5 else a + d * t
 
 
+def _value_counts(df: DataFrame, columns: list[str]) -> dict[str, list]:
+    """Sorted (value, count) pairs of the non-null values of each column, in one pass."""
+    pairs = F.array(*[F.struct(F.lit(i).alias("k"), numeric_value(c).alias("v")) for i, c in enumerate(columns)])
+    rows = (df.select(F.explode(pairs).alias("p")).where(F.col("p.v").isNotNull())
+            .groupBy("p.k", "p.v").count().collect())
+    out: dict[str, list] = {c: [] for c in columns}
+    for r in rows:
+        out[columns[r["k"]]].append((r["v"], r["count"]))
+    for c in columns:
+        out[c].sort()
+    return out
+
+
+def _pick(pairs: list, below: int, rank: int) -> float:
+    seen = below
+    for v, cnt in pairs:
+        seen += cnt
+        if seen > rank:
+            return v
+    raise RuntimeError("rank outside the candidate values")
+
+
 def exact_quantiles(
     df: DataFrame,
     columns: list[str],
@@ -76,33 +98,51 @@ def exact_quantiles(
     accuracy: int = 10000,
     max_candidates: int = 200000,
     max_rounds: int = 12,
+    counts: dict[str, int] | None = None,
 ) -> tuple[dict[str, int], dict[str, dict[float, float | None]]]:
     """Counts and exact linearly interpolated quantiles of numeric columns.
 
     Returns ``(counts, quantiles)`` where ``quantiles[column][p]`` is the value at
     position ``p * (n - 1)`` of the sorted non-null values, or None for an
-    all-null column.
+    all-null column. Columns with at most ``max_candidates`` non-null values are
+    answered from their (value, count) pairs in one pass; larger ones are
+    narrowed with sketches first. ``counts`` (non-null counts) may be passed in
+    when an earlier pass already has them.
     """
     columns = list(dict.fromkeys(columns))
     if not columns:
         return {}, {}
     delta = 3.0 / accuracy
     values = {c: numeric_value(c) for c in columns}
+    out: dict[str, dict[float, float | None]] = {c: {p: None for p in probs} for c in columns}
 
-    aggs = [F.count(values[c]).alias(f"n{i}") for i, c in enumerate(columns)]
-    for i, c in enumerate(columns):
+    if counts is None:
+        row = df.agg(*[F.count(values[c]).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+        counts = {c: int(row[f"n{i}"]) for i, c in enumerate(columns)}
+    small = [c for c in columns if 0 < counts[c] <= max_candidates]
+    large = [c for c in columns if counts[c] > max_candidates]
+    if small:
+        vc = _value_counts(df, small)
+        for c in small:
+            n = counts[c]
+            for p in probs:
+                h = p * (n - 1)
+                f = int(math.floor(h))
+                out[c][p] = _lerp(_pick(vc[c], 0, f), _pick(vc[c], 0, min(f + 1, n - 1)), h - f)
+    if not large:
+        return counts, out
+
+    aggs = []
+    for i, c in enumerate(large):
         qs = []
         for p in probs:
             qs += [max(0.0, p - delta), min(1.0, p + delta)]
         aggs.append(F.percentile_approx(values[c], qs, accuracy).alias(f"a{i}"))
     first = df.agg(*aggs).first()
 
-    counts = {c: int(first[f"n{i}"]) for i, c in enumerate(columns)}
     targets: list[_Target] = []
-    for i, c in enumerate(columns):
+    for i, c in enumerate(large):
         n = counts[c]
-        if n == 0:
-            continue
         approx = first[f"a{i}"]
         for j, p in enumerate(probs):
             h = p * (n - 1)
@@ -179,7 +219,6 @@ def exact_quantiles(
 
     if any(not t.done for t in targets):
         raise RuntimeError("quantile search did not converge")
-    out: dict[str, dict[float, float | None]] = {c: {p: None for p in probs} for c in columns}
     for t in targets:
         out[t.column][t.prob] = t.result
     return counts, out

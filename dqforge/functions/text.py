@@ -34,17 +34,21 @@ def ascii_pattern(pattern: str) -> str:
     return pattern.replace("\\b", _BOUNDARY).replace("\\d", "[0-9]")
 
 
+# A word boundary next to a digit is simply "no word character on the other side".
+_NOT_AFTER_WORD = f"(?<![{_WORD}])"
+_NOT_BEFORE_WORD = f"(?![{_WORD}])"
+
 # Patterns of the catalog inference (sensitive and encoded columns, units).
 CATALOG_EMAIL = ascii_pattern(r"\b[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\b")
 CATALOG_PHONE = ascii_pattern(r"\(?\d{3}\)?[ \t\n\x0b\f\r.-]?\d{3}[ \t\n\x0b\f\r.-]?\d{4}")
-CATALOG_SSN = ascii_pattern(r"\b\d{3}-\d{2}-\d{4}\b")
+CATALOG_SSN = _NOT_AFTER_WORD + r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + _NOT_BEFORE_WORD
 CATALOG_ENCODED = r"^[A-Za-z0-9+/=]{8,}$"
 CATALOG_UNITS = ascii_pattern(r"\b(kg|lbs|m|cm|inches|ft|meter|km|mile)\b")
 
 # Patterns of the profile checks on flagged columns.
 CHECK_EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Z|a-z]{2,}"
-CHECK_CARD = ascii_pattern(r"\b\d{4}[- ]?\d{4}[- ]?\d{4}[- ]?\d{4}\b")
-CHECK_PHONE = ascii_pattern(r"\b\d{3}[-.]?\d{3}[-.]?\d{4}\b")
+CHECK_CARD = _NOT_AFTER_WORD + r"[0-9]{4}[- ]?[0-9]{4}[- ]?[0-9]{4}[- ]?[0-9]{4}" + _NOT_BEFORE_WORD
+CHECK_PHONE = _NOT_AFTER_WORD + r"[0-9]{3}[-.]?[0-9]{3}[-.]?[0-9]{4}" + _NOT_BEFORE_WORD
 CHECK_HEX = r"^[A-Fa-f0-9]{32,}$"
 CHECK_BASE64 = r"^[A-Za-z0-9+/]{32,}={0,2}$"
 
@@ -63,6 +67,19 @@ MONEY_SYMBOLS = "$€£₹"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
+def has_match(c: Column, pattern: str) -> Column:
+    """``c rlike pattern``, skipping the regex when a cheap necessary condition fails.
+
+    Email patterns need an '@'; the other personal-data patterns need a digit.
+    Long free-text values rarely pass the guard, so most never reach the regex.
+    """
+    if "@" in pattern:
+        return c.contains("@") & c.rlike(pattern)
+    if "[0-9]" in pattern:
+        return c.rlike("[0-9]") & c.rlike(pattern)
+    return c.rlike(pattern)
+
+
 def qcol(name: str) -> Column:
     """Column by exact name, safe for dots, spaces and brackets."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -21,13 +21,18 @@ from .operators import stats as st
 from .plans import profile as pf
 from .session import new_output_dir
 from .functions.text import qcol
-from .sources.tables import RAW_DATASETS, Dataset, read_table, read_zone
+from .sources.tables import RAW_DATASETS, Dataset, read_table, read_zone, spread
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _big(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A data table, spread over the cores when its scan has few partitions."""
+    return spread(read_table(spark, root, name))
+
+
 def load_rules(spark: SparkSession, root: str) -> DataFrame:
     """The saved rule set with a person's edits applied."""
     return rl.apply_catalog_edits(read_table(spark, root, "column_rules"), read_table(spark, root, "rule_edits"))
@@ -80,7 +85,7 @@ def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_duplicate_columns(spark: SparkSession, root: str) -> DataFrame:
     """stock_lines with cleaned headers and only the first of colliding columns."""
-    return chk.drop_duplicate_columns(read_table(spark, root, "stock_lines"))
+    return chk.drop_duplicate_columns(_big(spark, root, "stock_lines"))
 
 
 def flagged_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -147,12 +152,12 @@ def normalize_null_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def currency_format_valid(spark: SparkSession, root: str) -> DataFrame:
     """Validity of each distinct claim amount text as grouped-thousands money."""
-    return chk.currency_format_valid(read_table(spark, root, "dispense_events"), "claim_amount")
+    return chk.currency_format_valid(_big(spark, root, "dispense_events"), "claim_amount")
 
 
 def currency_check(spark: SparkSession, root: str) -> DataFrame:
     """Invalid, negative and zero claim amounts with their shares of all rows."""
-    return chk.currency_check(read_table(spark, root, "dispense_events"), "claim_amount")
+    return chk.currency_check(_big(spark, root, "dispense_events"), "claim_amount")
 
 
 # ---------------------------------------------------------------- statistics
@@ -403,7 +408,7 @@ def fuzzy_correct_names(spark: SparkSession, root: str) -> DataFrame:
     """Best dictionary match of every distinct stock product name, and the corrected name."""
     from .operators import matching as mt
 
-    return mt.corrections(read_table(spark, root, "stock_lines"), read_table(spark, root, "drug_dictionary"),
+    return mt.corrections(_big(spark, root, "stock_lines"), read_table(spark, root, "drug_dictionary"),
                           "product_name")
 
 
@@ -411,7 +416,7 @@ def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct stock expiry date rewritten as MM/DD/YYYY where a format reads it."""
     from .operators import repair as rp
 
-    return rp.normalize_dates(read_table(spark, root, "stock_lines"), "expiry_date")
+    return rp.normalize_dates(_big(spark, root, "stock_lines"), "expiry_date")
 
 
 def cap_outliers(spark: SparkSession, root: str) -> DataFrame:
@@ -450,7 +455,7 @@ def fill_missing_dates(spark: SparkSession, root: str) -> DataFrame:
     """Dispense rows with missing encounter dates filled by a date in 2010 to 2023."""
     from .operators import repair as rp
 
-    df = read_table(spark, root, "dispense_events")
+    df = _big(spark, root, "dispense_events")
     filled = rp.fill_missing_dates(df, "encounter_date")
     return df.select("dispence_id", "loaded_at", filled.alias("encounter_date"))
 
@@ -549,14 +554,14 @@ def dictionary_coverage(spark: SparkSession, root: str) -> DataFrame:
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
     from .operators import pages as pg
 
-    return pg.parse_pages(pg.stored_pages(read_table(spark, root, "drug_pages")))
+    return pg.parse_pages(pg.stored_pages(_big(spark, root, "drug_pages")))
 
 
 def latest_page_fetch(spark: SparkSession, root: str) -> DataFrame:
     """One row per url: its latest fetch, the number of fetches, and whether it failed."""
     from .operators import pages as pg
 
-    return pg.latest_page_fetch(read_table(spark, root, "drug_pages"))
+    return pg.latest_page_fetch(_big(spark, root, "drug_pages"))
 
 
 def extract_nav_links(spark: SparkSession, root: str) -> DataFrame:
@@ -642,7 +647,7 @@ def _harvest(spark: SparkSession, root: str) -> DataFrame:
     lists = pg.list_links(parsed).select(F.col("url").alias("_page"), F.col("position").alias("d_pos"),
                                          F.col("link").alias("detail"))
     details = links.select(F.col("seq").alias("c_seq"), "link").join(lists, F.col("link") == F.col("_page"))
-    latest = pg.latest_page_fetch(read_table(spark, root, "drug_pages")).where(~F.col("failed"))
+    latest = pg.latest_page_fetch(_big(spark, root, "drug_pages")).where(~F.col("failed"))
     found = details.join(latest.select(F.col("url").alias("detail")), "detail", "left_semi")
     found = found.join(pg.drug_records(parsed).withColumnRenamed("url", "detail"), "detail")
     return pg.number_rows(found, ["c_seq"], ["d_pos"], "n")
@@ -703,7 +708,7 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Per pharmacy, dispense rows that arrived more than 30 days after their encounter."""
     from .operators import audits as au
 
-    return au.late_arrivals(read_table(spark, root, "dispense_events"))
+    return au.late_arrivals(_big(spark, root, "dispense_events"))
 
 
 def sensitive_data_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -721,7 +726,7 @@ def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
 
     rx = read_table(spark, root, "prescriptions")
     patients = read_table(spark, root, "patients")
-    stock = read_table(spark, root, "stock_lines")
+    stock = _big(spark, root, "stock_lines")
     cust = au.orphans(rx, F.col("customer_id"), is_missing(F.col("customer_id"), T.StringType()),
                       patients, present(F.col("customer_id"), T.StringType()), "customer")
     med = au.orphans(rx, F.col("medication_id").cast("double"),

@@ -14,7 +14,7 @@ from ..functions.dates import REPAIR_FORMATS, first_date, first_format
 from ..functions.numbers import share
 from ..functions.quantiles import numeric_value
 from ..functions.text import (
-    BLANK_RE, CATALOG_EMAIL, CATALOG_PHONE, CATALOG_SSN, CHECK_CARD, NULL_TOKENS, is_missing, is_text,
+    BLANK_RE, CATALOG_EMAIL, CATALOG_PHONE, CATALOG_SSN, CHECK_CARD, NULL_TOKENS, has_match, is_missing, is_text,
     present, qcol,
 )
 from ..sources.tables import Dataset
@@ -51,7 +51,7 @@ def personal_data(ds: Dataset) -> DataFrame:
     for i, c in enumerate(text_cols):
         v = present(qcol(c), ds.dtype(c))
         for kind, pattern in PERSONAL_KINDS:
-            aggs.append(F.count_if(v.rlike(pattern)).alias(f"{kind}{i}"))
+            aggs.append(F.count_if(has_match(v, pattern)).alias(f"{kind}{i}"))
             entries.append(F.struct(F.lit(ds.name).alias("dataset"), F.lit(c).alias("column_name"),
                                     F.lit(kind).alias("kind"), F.col(f"{kind}{i}").cast("bigint").alias("values"),
                                     share(F.col(f"{kind}{i}"), F.col("_n")).alias("share")))
@@ -100,16 +100,23 @@ def date_formats(df: DataFrame, dataset: str, column: str) -> DataFrame:
 
 
 def approx_distinct(ds: Dataset, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct non-missing values per column (no shuffle of values)."""
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    entries = []
-    for i, c in enumerate(ds.columns):
-        aggs.append(F.approx_count_distinct(present(qcol(c), ds.dtype(c)), rsd).alias(f"d{i}"))
-        entries.append(F.struct(F.lit(ds.name).alias("dataset"), F.lit(c).alias("column_name"),
-                                F.col(f"d{i}").cast("bigint").alias("approx_distinct"),
-                                F.col("_n").cast("bigint").alias("total_rows"),
-                                (F.col(f"d{i}") >= F.col("_n") * 0.95).alias("likely_unique")))
-    return ds.df.agg(*aggs).select(F.inline(F.array(*entries)))
+    """HyperLogLog estimate of distinct non-missing values per column.
+
+    Values are sketched in long form, one (column, value-as-text) pair per cell,
+    grouped by column: one sketch per column keeps generated code small
+    whatever the width of the table, and partial aggregation merges sketches
+    before the shuffle.
+    """
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), present(qcol(c), ds.dtype(c)).cast("string").alias("v"))
+                      for i, c in enumerate(ds.columns)])
+    sketches = (ds.df.select(F.explode(pairs).alias("p"))
+                .groupBy(F.col("p.i").alias("i"))
+                .agg(F.approx_count_distinct("p.v", rsd).alias("approx_distinct"),
+                     F.count(F.lit(1)).alias("total_rows")))
+    names = ds.df.sparkSession.createDataFrame(list(enumerate(ds.columns)), "i int, column_name string")
+    return names.join(sketches, "i").select(
+        F.lit(ds.name).alias("dataset"), "column_name", F.col("approx_distinct").cast("bigint"),
+        F.col("total_rows").cast("bigint"), (F.col("approx_distinct") >= F.col("total_rows") * 0.95).alias("likely_unique"))
 
 
 def approx_fences(ds: Dataset, columns: list[str], accuracy: int = 10000) -> DataFrame:

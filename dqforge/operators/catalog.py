@@ -21,7 +21,7 @@ from ..functions.dates import CATALOG_FORMATS, first_format, parse_with
 from ..functions.quantiles import numeric_value
 from ..functions.text import (
     CATALOG_EMAIL, CATALOG_ENCODED, CATALOG_PHONE, CATALOG_SSN, CATALOG_UNITS, CURRENCY_VALUE,
-    as_text, is_fractional, is_integral, is_missing, is_number, is_text, present, qcol,
+    as_text, has_match, is_fractional, is_integral, is_missing, is_number, is_text, present, qcol,
 )
 from ..sources.tables import ORDER_FILE, ORDER_ROW, Dataset
 
@@ -134,8 +134,8 @@ def column_facts(ds: Dataset, facts=ALL_FACTS) -> list[dict]:
         if "default" in facts:
             aggs.append(_bool(F.lower(text).isin(*DEFAULT_VALUES)).alias(f"def{i}"))
         if "sensitive" in facts:
-            aggs.append(_bool(text.rlike(CATALOG_EMAIL) | text.rlike(CATALOG_PHONE)
-                              | text.rlike(CATALOG_SSN)).alias(f"sens{i}"))
+            aggs.append(_bool(has_match(text, CATALOG_EMAIL) | has_match(text, CATALOG_PHONE)
+                              | has_match(text, CATALOG_SSN)).alias(f"sens{i}"))
         if "encrypted" in facts:
             aggs.append(_bool(text.rlike(CATALOG_ENCODED)).alias(f"enc{i}"))
         if is_text(dtype):

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ..functions.numbers import percentage, share
 from ..functions.text import (
     BLANK_RE, CHECK_BASE64, CHECK_CARD, CHECK_EMAIL, CHECK_HEX, CHECK_PHONE, DECIMAL_NUMBER,
-    MONEY_FORMAT, MONEY_SYMBOLS, NULL_TOKENS, clean_name, is_missing, is_text, present, qcol,
+    MONEY_FORMAT, MONEY_SYMBOLS, NULL_TOKENS, clean_name, has_match, is_missing, is_text, present, qcol,
     strip_ws,
 )
 from ..sources.tables import Dataset
@@ -58,8 +58,8 @@ def count_expressions(ds: Dataset, checks: dict[str, list[str]]) -> list[Column]
         if v is None:
             aggs.append(F.lit(0).cast("bigint").alias(f"sensitive_{i}"))
         else:
-            aggs.append((F.count_if(v.rlike(CHECK_EMAIL)) + F.count_if(v.rlike(CHECK_CARD))
-                         + F.count_if(v.rlike(CHECK_PHONE))).alias(f"sensitive_{i}"))
+            aggs.append((F.count_if(has_match(v, CHECK_EMAIL)) + F.count_if(has_match(v, CHECK_CARD))
+                         + F.count_if(has_match(v, CHECK_PHONE))).alias(f"sensitive_{i}"))
     for i, name in enumerate(checks.get("encrypted", [])):
         v = _text_value(ds, name)
         if v is None:

@@ -116,21 +116,33 @@ def _corr_inputs(a: str, b: str):
 
 
 def numeric_profile(ds: Dataset, columns: list[str] | None = None) -> NumericProfile:
-    """Moments, exact quartiles, outlier counts and strong correlations of the measures."""
-    cols = analyzable_columns(ds) if columns is None else list(columns)
+    """Moments, exact quartiles, outlier counts and strong correlations of the measures.
+
+    The first pass screens every numeric column (distinct count) and takes the
+    moments of all of them, so measure selection costs no extra scan.
+    """
     df = ds.df
+    numeric = numeric_columns(ds) if columns is None else list(columns)
     aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(cols):
+    for i, c in enumerate(numeric):
         v = numeric_value(c)
-        aggs += [F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
+        aggs += [F.count(v).alias(f"cnt{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
                  F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}")]
+        if columns is None:
+            aggs.append(F.count_distinct(present(qcol(c), ds.dtype(c))).alias(f"d{i}"))
     first = df.agg(*aggs).first()
-    prof = NumericProfile(ds.name, int(first["_n"]), cols)
-    for i, c in enumerate(cols):
-        prof.moments[c] = {k: first[f"{k}{i}"] for k in ("mean", "std", "min", "max")}
+    total = int(first["_n"])
+    if columns is None:
+        keep = [i for i, c in enumerate(numeric) if not id_like(c) and first[f"d{i}"] != total]
+    else:
+        keep = list(range(len(numeric)))
+    cols = [numeric[i] for i in keep]
+    prof = NumericProfile(ds.name, total, cols)
+    for i in keep:
+        prof.moments[numeric[i]] = {k: first[f"{k}{i}"] for k in ("mean", "std", "min", "max")}
     if not cols:
         return prof
-    _, prof.quartiles = exact_quantiles(df, cols)
+    _, prof.quartiles = exact_quantiles(df, cols, counts={numeric[i]: int(first[f"cnt{i}"]) for i in keep})
 
     aggs = []
     for i, c in enumerate(cols):

@@ -61,6 +61,19 @@ def with_stored_order(df: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer partitions than cores.
+
+    A table stored as one row group is read by one task; CPU-heavy checks on it
+    would then run on one core. Large tables already have many splits and are
+    left as they are, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -72,7 +85,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_dataset(spark: SparkSession, path: str, name: str) -> Dataset:
     """A Parquet dataset with its stored order attached."""
-    return Dataset(name, with_stored_order(spark.read.parquet(path)))
+    return Dataset(name, spread(with_stored_order(spark.read.parquet(path))))
 
 
 def read_zone(spark: SparkSession, root: str, names=RAW_DATASETS) -> list[Dataset]:

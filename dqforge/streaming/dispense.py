@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.dates import REPAIR_FORMATS, first_date, us_date
-from ..functions.text import CHECK_EMAIL, DECIMAL_NUMBER, MONEY_SYMBOLS, NULL_TOKENS, strip_ws
+from ..functions.text import CHECK_EMAIL, DECIMAL_NUMBER, has_match, MONEY_SYMBOLS, NULL_TOKENS, strip_ws
 from ..operators import matching as mt
 
 MICROS_PER_DAY = 86_400_000_000
@@ -98,7 +98,7 @@ def day_quality(stream: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(status.isNull() | status.isin(*NULL_TOKENS)).alias("missing_status"),
                  F.count_if(bad_date).alias("bad_date"),
-                 F.count_if(F.col("patient_email").rlike(CHECK_EMAIL)).alias("email_rows"),
+                 F.count_if(has_match(F.col("patient_email"), CHECK_EMAIL)).alias("email_rows"),
                  F.count_if(F.col("record_hash").isNull()).alias("missing_hash")))
 
 
