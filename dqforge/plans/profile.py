@@ -32,15 +32,38 @@ def cleaned(ds: Dataset) -> Dataset:
 
 
 def flagged_lists(rules: DataFrame, headers: DataFrame) -> dict[str, dict[str, list[str]]]:
-    """{dataset: {check: [columns in catalog order]}} from the flagged columns table."""
+    """{dataset: {check: [columns in catalog order]}}, from one collect of the (small) rule set.
+
+    Same result as :func:`dqforge.operators.rules.flagged_columns`, computed on
+    the driver because the rule set has one row per catalogued column.
+    """
+    kept = {}
+    for h in headers.where("kept").select("dataset", "clean_name").collect():
+        kept.setdefault(h["dataset"].lower(), (h["dataset"], set()))[1].add(h["clean_name"])
+    best: dict[tuple, int] = {}
+    for r in rules.select("file_name", "column_name", "column_sequence",
+                          *[flag for _, flag in rl.CHECK_FLAGS]).collect():
+        key = (r["file_name"] or "").strip().lower()
+        if key not in kept or r["column_name"] not in kept[key][1]:
+            continue
+        for check, flag in rl.CHECK_FLAGS:
+            if r[flag]:
+                k = (kept[key][0], check, r["column_name"])
+                seq = r["column_sequence"]
+                if k not in best or (seq is not None and (best[k] is None or seq < best[k])):
+                    best[k] = seq
     out: dict[str, dict[str, list[str]]] = {}
-    for r in rl.flagged_columns(rules, headers).orderBy("dataset", "check_type", "ord").collect():
-        out.setdefault(r["dataset"], {}).setdefault(r["check_type"], []).append(r["column_name"])
+    for (ds, check, col), seq in sorted(best.items(), key=lambda kv: (kv[0][0], kv[0][1],
+                                                                     kv[1] if kv[1] is not None else 1 << 62,
+                                                                     kv[0][2])):
+        out.setdefault(ds, {}).setdefault(check, []).append(col)
     return out
 
 
 def profiled_names(rules: DataFrame, names: DataFrame) -> list[str]:
-    return [r[0] for r in rl.rules_for_dataset(rules, names).where("profiled").select("dataset").collect()]
+    wanted = {r[0].lower(): r[0] for r in names.collect()}
+    found = {(r[0] or "").strip().lower() for r in rules.select("file_name").distinct().collect()}
+    return [wanted[k] for k in wanted if k in found]
 
 
 @dataclass
