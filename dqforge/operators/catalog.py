@@ -101,12 +101,23 @@ def sequence_steps(ds: Dataset, columns: list[str]) -> dict[str, bool]:
     return {c: bool(r[f"n{i}"] > 0 and r[f"bad{i}"] == 0) for i, c in enumerate(columns)}
 
 
-def _wide_agg(df: DataFrame, aggs: list, chunk: int = 40) -> dict:
-    """Run many aggregates, a chunk per pass, so generated code stays compact."""
-    out: dict = {}
-    for k in range(0, len(aggs), chunk):
-        out.update(df.agg(*aggs[k:k + chunk]).first().asDict())
-    return out
+def _cells(ds: Dataset, cols: list[str], with_order: bool) -> DataFrame:
+    """One row per (column, cell): column index, kind, text form, numeric form, missing flag."""
+    entries = []
+    for i, name in enumerate(cols):
+        dtype = ds.dtype(name)
+        c = qcol(name)
+        kind = "text" if is_text(dtype) else ("num" if is_number(dtype) else "other")
+        entries.append(F.struct(
+            F.lit(i).alias("i"), F.lit(kind).alias("kind"),
+            as_text(c, dtype).alias("t"),
+            as_text(present(c, dtype), dtype).alias("key"),
+            (numeric_value(name) if kind == "num" else F.lit(None).cast("double")).alias("x"),
+            is_missing(c, dtype).alias("miss"),
+        ))
+    order = [F.struct(F.col(ORDER_FILE), F.col(ORDER_ROW)).alias("o")] if with_order else []
+    keep = ["o"] if with_order else []
+    return ds.df.select(*order, F.explode(F.array(*entries)).alias("e")).select(*keep, "e.*")
 
 
 def _formats_of(spark: SparkSession, values: list) -> list:
@@ -119,50 +130,55 @@ def _formats_of(spark: SparkSession, values: list) -> list:
 
 
 def column_facts(ds: Dataset, facts=ALL_FACTS) -> list[dict]:
-    """Per-column facts of one dataset, as dicts in schema order."""
+    """Per-column facts of one dataset, as dicts in schema order.
+
+    Cells are evaluated in long form, one (column, cell) row each, grouped by
+    column: the generated code has one copy of each check whatever the width
+    of the table, and partial aggregation sends one small row per column and
+    task through the shuffle.
+    """
     facts = set(facts)
     cols = ds.columns
+    spark = ds.df.sparkSession
+    text, num = F.col("kind") == "text", F.col("kind") == "num"
+    t = F.col("t")
     aggs = [F.count(F.lit(1)).alias("_total")]
-    for i, name in enumerate(cols):
-        dtype = ds.dtype(name)
-        c = qcol(name)
-        text = as_text(c, dtype)
-        if facts & {"missing", "types", "distinct"}:
-            aggs.append(F.count_if(is_missing(c, dtype)).alias(f"miss{i}"))
-        if "distinct" in facts:
-            aggs.append(F.count_distinct(present(c, dtype)).alias(f"dist{i}"))
-        if "default" in facts:
-            aggs.append(_bool(F.lower(text).isin(*DEFAULT_VALUES)).alias(f"def{i}"))
-        if "sensitive" in facts:
-            aggs.append(_bool(has_match(text, CATALOG_EMAIL) | has_match(text, CATALOG_PHONE)
-                              | has_match(text, CATALOG_SSN)).alias(f"sens{i}"))
-        if "encrypted" in facts:
-            aggs.append(_bool(text.rlike(CATALOG_ENCODED)).alias(f"enc{i}"))
-        if is_text(dtype):
-            if "currency" in facts:
-                aggs.append(_bool(c.rlike(CURRENCY_VALUE)).alias(f"cur{i}"))
-            if "measurement" in facts:
-                aggs.append(_bool(F.lower(c).rlike(CATALOG_UNITS)).alias(f"meas{i}"))
-            if "extent" in facts:
-                aggs.append(F.max(F.length(c)).alias(f"len{i}"))
-            if "types" in facts:
-                aggs.append(F.min_by(c, _order_struct()).alias(f"first{i}"))
-        elif is_number(dtype) and "extent" in facts:
-            aggs.append(F.max(numeric_value(name)).alias(f"max{i}"))
-    row = _wide_agg(ds.df, aggs)
-    total = int(row["_total"])
+    if facts & {"missing", "types", "distinct"}:
+        aggs.append(F.count_if("miss").alias("miss"))
+    if "default" in facts:
+        aggs.append(_bool(F.lower(t).isin(*DEFAULT_VALUES)).alias("def"))
+    if "sensitive" in facts:
+        aggs.append(_bool(has_match(t, CATALOG_EMAIL) | has_match(t, CATALOG_PHONE)
+                          | has_match(t, CATALOG_SSN)).alias("sens"))
+    if "encrypted" in facts:
+        aggs.append(_bool(t.rlike(CATALOG_ENCODED)).alias("enc"))
+    if "currency" in facts:
+        aggs.append(_bool(text & t.rlike(CURRENCY_VALUE)).alias("cur"))
+    if "measurement" in facts:
+        aggs.append(_bool(text & F.lower(t).rlike(CATALOG_UNITS)).alias("meas"))
+    if "extent" in facts:
+        aggs += [F.max(F.when(text, F.length(t))).alias("len"), F.max(F.when(num, F.col("x"))).alias("max")]
+    if "types" in facts:
+        aggs.append(F.min_by(F.when(text, t), F.when(text, F.col("o"))).alias("first"))
+    cells = _cells(ds, cols, with_order="types" in facts)
+    per = {r["i"]: r.asDict() for r in cells.groupBy("i").agg(*aggs).collect()}
+    total = next(iter(per.values()))["_total"] if per else ds.df.count()
+    if "distinct" in facts:
+        distinct = (cells.where(~F.col("miss")).groupBy("i", "key").count()
+                    .groupBy("i").agg(F.count(F.lit(1)).alias("d")).collect())
+        for r in distinct:
+            per[r["i"]]["dist"] = r["d"]
 
     date_cols = {}
     if "types" in facts:
         firsts = [(i, name) for i, name in enumerate(cols)
-                  if is_text(ds.dtype(name)) and total > 0 and row[f"miss{i}"] == 0]
-        fmts = _formats_of(ds.df.sparkSession, [row[f"first{i}"] for i, _ in firsts])
-        cand = [(i, name) for (i, name), f in zip(firsts, fmts) if f]
-        row = {**row, **{f"fmt{i}": f for (i, _), f in zip(firsts, fmts)}}
+                  if is_text(ds.dtype(name)) and total > 0 and per.get(i, {}).get("miss") == 0]
+        fmts = _formats_of(spark, [per[i]["first"] for i, _ in firsts])
+        cand = [(i, name, f) for (i, name), f in zip(firsts, fmts) if f]
         if cand:
-            checks = [F.count_if(parse_with(qcol(n), row[f"fmt{i}"]).isNull()).alias(f"bad{i}") for i, n in cand]
+            checks = [F.count_if(parse_with(qcol(n), f).isNull()).alias(f"bad{i}") for i, n, f in cand]
             r2 = ds.df.agg(*checks).first()
-            date_cols = {n: r2[f"bad{i}"] == 0 for i, n in cand}
+            date_cols = {n: r2[f"bad{i}"] == 0 for i, n, _ in cand}
 
     seq = {}
     if "auto_gen" in facts:
@@ -171,15 +187,12 @@ def column_facts(ds: Dataset, facts=ALL_FACTS) -> list[dict]:
     out = []
     for i, name in enumerate(cols):
         dtype = ds.dtype(name)
+        row = per.get(i, {})
         dt = base_type(dtype)
         if dt == "string" and date_cols.get(name):
             dt = "date"
-        missing = row[f"miss{i}"] if facts & {"missing", "types", "distinct"} else None
-        distinct = row[f"dist{i}"] if "distinct" in facts else None
-
-        def get(key):
-            return row.get(key)
-
+        missing = row.get("miss") if facts & {"missing", "types", "distinct"} else None
+        distinct = row.get("dist", 0) if "distinct" in facts else None
         mandatory = None if missing is None else missing == 0
         unique = None if distinct is None else distinct == total
         out.append({
@@ -189,10 +202,10 @@ def column_facts(ds: Dataset, facts=ALL_FACTS) -> list[dict]:
             "is_unique": unique,
             "is_primary_key": None if mandatory is None or unique is None else (mandatory and unique),
             "auto_gen": seq.get(name, False) if "auto_gen" in facts else None,
-            "is_default": get(f"def{i}"), "sensitive": get(f"sens{i}"), "encrypted": get(f"enc{i}"),
-            "currency": (get(f"cur{i}") or False) if "currency" in facts else None,
-            "measurement": (get(f"meas{i}") or False) if "measurement" in facts else None,
-            "max_length": get(f"len{i}"), "max_value": get(f"max{i}"),
+            "is_default": row.get("def"), "sensitive": row.get("sens"), "encrypted": row.get("enc"),
+            "currency": row.get("cur"), "measurement": row.get("meas"),
+            "max_length": row.get("len") if is_text(dtype) else None,
+            "max_value": row.get("max") if is_number(dtype) else None,
         })
     return out
 
