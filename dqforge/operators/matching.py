@@ -72,25 +72,24 @@ def dictionary_lookup_names(dictionary: DataFrame, name_col: str = "drug_name")
             .select("norm_name", F.col("e.entry_no").alias("entry_no"), F.col("e.drug_name").alias("drug_name")))
 
 
-def _bounded_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"dictionary of {n} names exceeds the broadcast bound {limit}")
-    return F.broadcast(df)
-
-
 def best_matches(names: DataFrame, dictionary: DataFrame, name_col: str = "drug_name",
                  max_entries: int = MAX_BROADCAST_ENTRIES) -> DataFrame:
     """Best dictionary entry per distinct name.
 
     ``names`` has one column ``name``. Returns name, norm, best_entry_no,
-    best_score, best_name for names whose normalised form is not empty.
+    best_score, best_name for names whose normalised form is not empty. The
+    distinct names and the blocked bests are checkpointed once, since both
+    the proven and the remaining names are read from them.
     """
     lookup = dictionary_lookup_names(dictionary, name_col).select(
         F.col("norm_name").alias("d_norm"), F.col("entry_no").alias("d_entry"),
         F.col("drug_name").alias("d_name"))
-    lookup = lookup.withColumn("d_sorted", sorted_words(F.col("d_norm"))).cache()
-    lookup_b = _bounded_broadcast(lookup, max_entries)
+    lookup = lookup.withColumn("d_sorted", sorted_words(F.col("d_norm"))).checkpoint(eager=True)
+    size = lookup.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("d_norm")).alias("len")).first()
+    if size["n"] > max_entries:
+        raise ValueError(f"dictionary of {size['n']} names exceeds the broadcast bound {max_entries}")
+    max_len = size["len"] or 0
+    lookup_b = F.broadcast(lookup)
     grams_b = F.broadcast(lookup.select(
         "d_entry", F.explode(F.array_distinct(F.concat(trigrams(F.col("d_norm")),
                                                        trigrams(F.col("d_sorted"))))).alias("g")))
@@ -98,7 +97,7 @@ def best_matches(names: DataFrame, dictionary: DataFrame, name_col: str = "drug_
     n = (names.where(F.col("name").isNotNull()).distinct()
          .select("name", normalize_name(F.col("name")).alias("norm"))
          .where(F.col("norm") != "")
-         .withColumn("sorted", sorted_words(F.col("norm"))))
+         .withColumn("sorted", sorted_words(F.col("norm")))).checkpoint(eager=True)
     n_grams = n.select("name", F.explode(F.array_distinct(F.concat(trigrams(F.col("norm")),
                                                                    trigrams(F.col("sorted"))))).alias("g"))
     cand = n_grams.join(grams_b, "g").select("name", "d_entry").distinct()
@@ -108,13 +107,12 @@ def best_matches(names: DataFrame, dictionary: DataFrame, name_col: str = "drug_
     best = F.max(F.struct(F.col("s"), (-F.col("d_entry")).alias("neg"), F.col("d_name")))
     blocked = scored.groupBy("name", "norm").agg(best.alias("b")).select(
         "name", "norm", F.col("b.s").alias("best_score"), (-F.col("b.neg")).alias("best_entry_no"),
-        F.col("b.d_name").alias("best_name"))
+        F.col("b.d_name").alias("best_name")).checkpoint(eager=True)
 
     sure = blocked.where(F.col("best_score") >= EXACT_BLOCKED_SCORE)
     # Remaining names are compared with every entry that their length allows:
     # a score s needs 100 * shorter / longer >= s - 0.5, since the edit distance
     # is at least the length difference.
-    max_len = lookup.agg(F.max(F.length("d_norm"))).first()[0] or 0
     floor = F.coalesce(F.col("best_score"), F.lit(0)).cast("double") - 0.5
     length = F.length("norm")
     lo = F.when(floor > 0, F.ceil(length * floor / 100.0)).otherwise(F.lit(1))

@@ -34,8 +34,10 @@ def repair_dataset(ds: Dataset, dictionary: DataFrame, unique_columns: list[str]
     cols = ds.columns
     df = ds.df
     marks = []
+    numeric = [c for c in cols if is_number(ds.dtype(c))]
+    fences = rp.numeric_fences(ds, numeric)
     if name_column in cols:
-        fixes = mt.corrections(df, dictionary, name_column)
+        fixes = mt.corrections(df, dictionary, name_column).checkpoint(eager=True)
         f = fixes.select(F.col("product_name").alias("_k"), F.col("corrected_name").alias("_fix"))
         df = (df.join(f, qcol(name_column) == F.col("_k"), "left")
               .withColumn("_name_changed", F.coalesce(F.col("_fix") != qcol(name_column), F.lit(False)))
@@ -48,9 +50,6 @@ def repair_dataset(ds: Dataset, dictionary: DataFrame, unique_columns: list[str]
               .withColumn(date_column, new)
               .withColumn("_date_changed", F.coalesce(qcol(date_column) != F.col("_old_date"), F.lit(False))))
         marks.append("_date_changed")
-    stage = Dataset(ds.name, df)
-    numeric = [c for c in cols if is_number(ds.dtype(c))]
-    fences = rp.numeric_fences(stage, numeric)
     capped_marks = []
     for i, c in enumerate(numeric):
         lo, hi = fences[c]
