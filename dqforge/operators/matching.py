@@ -72,6 +72,19 @@ def dictionary_lookup_names(dictionary: DataFrame, name_col: str = "drug_name")
             .select("norm_name", F.col("e.entry_no").alias("entry_no"), F.col("e.drug_name").alias("drug_name")))
 
 
+_ENTRY_BITS = 40
+
+
+def _packed(score_col: Column, entry: Column) -> Column:
+    """Score and entry number in one long whose maximum is the best score, smallest entry on ties."""
+    return score_col.cast("long") * F.lit(1 << _ENTRY_BITS) + (F.lit((1 << _ENTRY_BITS) - 1) - entry)
+
+
+def _unpacked(packed: Column) -> list[Column]:
+    return [F.shiftright(packed, _ENTRY_BITS).cast("int").alias("best_score"),
+            (F.lit((1 << _ENTRY_BITS) - 1) - F.col("b").bitwiseAND(F.lit((1 << _ENTRY_BITS) - 1))).alias("best_entry_no")]
+
+
 def best_matches(names: DataFrame, dictionary: DataFrame, name_col: str = "drug_name",
                  max_entries: int = MAX_BROADCAST_ENTRIES) -> DataFrame:
     """Best dictionary entry per distinct name.
@@ -90,24 +103,31 @@ def best_matches(names: DataFrame, dictionary: DataFrame, name_col: str = "drug_
         raise ValueError(f"dictionary of {size['n']} names exceeds the broadcast bound {max_entries}")
     max_len = size["len"] or 0
     lookup_b = F.broadcast(lookup)
-    grams_b = F.broadcast(lookup.select(
-        "d_entry", F.explode(F.array_distinct(F.concat(trigrams(F.col("d_norm")),
-                                                       trigrams(F.col("d_sorted"))))).alias("g")))
+    # Entries per trigram of the dictionary (plain and word-sorted forms).
+    gram_lists = F.broadcast(
+        lookup.select("d_entry", F.explode(F.array_distinct(F.concat(trigrams(F.col("d_norm")),
+                                                                     trigrams(F.col("d_sorted"))))).alias("g"))
+        .groupBy("g").agg(F.collect_set("d_entry").alias("es")))
 
     n = (names.where(F.col("name").isNotNull()).distinct()
          .select("name", normalize_name(F.col("name")).alias("norm"))
          .where(F.col("norm") != "")
          .withColumn("sorted", sorted_words(F.col("norm")))).checkpoint(eager=True)
-    n_grams = n.select("name", F.explode(F.array_distinct(F.concat(trigrams(F.col("norm")),
-                                                                   trigrams(F.col("sorted"))))).alias("g"))
-    cand = n_grams.join(grams_b, "g").select("name", "d_entry").distinct()
-    scored = (cand.join(n, "name").join(lookup_b, "d_entry")
-              .select("name", "norm", "d_entry", "d_name",
+    keys = ["name", "norm", "sorted"]
+    n_grams = n.select(*keys, F.explode(F.array_distinct(F.concat(trigrams(F.col("norm")),
+                                                                  trigrams(F.col("sorted"))))).alias("g"))
+    # One shuffle of name trigrams gathers each name's candidate set; exploding,
+    # scoring and keeping the best then stay within the name's partition.
+    cand = (n_grams.join(gram_lists, "g").groupBy(*keys)
+            .agg(F.array_distinct(F.flatten(F.collect_list("es"))).alias("cands"))
+            .select(*keys, F.explode("cands").alias("d_entry")))
+    scored = (cand.join(lookup_b, "d_entry")
+              .select(*keys, "d_entry", "d_name",
                       score(F.col("norm"), F.col("d_norm"), F.col("sorted"), F.col("d_sorted")).alias("s")))
-    best = F.max(F.struct(F.col("s"), (-F.col("d_entry")).alias("neg"), F.col("d_name")))
-    blocked = scored.groupBy("name", "norm").agg(best.alias("b")).select(
-        "name", "norm", F.col("b.s").alias("best_score"), (-F.col("b.neg")).alias("best_entry_no"),
-        F.col("b.d_name").alias("best_name")).checkpoint(eager=True)
+    names_of = F.broadcast(lookup.select(F.col("d_entry").alias("best_entry_no"), F.col("d_name").alias("best_name")))
+    blocked = (scored.groupBy(*keys).agg(F.max(_packed(F.col("s"), F.col("d_entry"))).alias("b"))
+               .select("name", "norm", *_unpacked(F.col("b"))).join(names_of, "best_entry_no")
+               .select("name", "norm", "best_score", "best_entry_no", "best_name")).checkpoint(eager=True)
 
     sure = blocked.where(F.col("best_score") >= EXACT_BLOCKED_SCORE)
     # Remaining names are compared with every entry that their length allows:
@@ -124,11 +144,11 @@ def best_matches(names: DataFrame, dictionary: DataFrame, name_col: str = "drug_
                                          F.least(hi, F.lit(max_len)).cast("int"))).alias("d_len")))
     by_length = F.broadcast(lookup.withColumn("d_len", F.length("d_norm")))
     full = (rest.join(by_length, "d_len")
-            .select("name", "norm", "d_entry", "d_name",
+            .select("name", "norm", "d_entry",
                     score(F.col("norm"), F.col("d_norm"), F.col("sorted"), F.col("d_sorted")).alias("s"))
-            .groupBy("name", "norm").agg(best.alias("b"))
-            .select("name", "norm", F.col("b.s").alias("best_score"), (-F.col("b.neg")).alias("best_entry_no"),
-                    F.col("b.d_name").alias("best_name")))
+            .groupBy("name", "norm").agg(F.max(_packed(F.col("s"), F.col("d_entry"))).alias("b"))
+            .select("name", "norm", *_unpacked(F.col("b"))).join(names_of, "best_entry_no")
+            .select("name", "norm", "best_score", "best_entry_no", "best_name"))
     return sure.unionByName(full)
 
 
