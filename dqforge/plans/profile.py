@@ -113,10 +113,12 @@ def profile_zone(spark: SparkSession, datasets: list[Dataset], rules: DataFrame,
     status = spark.createDataFrame(status_rows, "zone string, dataset string, status string, error string")
     ok_names = rl.dataset_names_df(spark, [d.name for d in ok])
 
-    # Shape counts the delivered names, before headers are cleaned.
-    ok_set = {d.name for d in ok}
-    shape = union_all([chk.table_shape(d) for d in datasets if d.name in ok_set],
-                      spark.createDataFrame([], "dataset string, total_rows bigint, total_columns int, unique_columns int"))
+    # Shape counts the delivered names, before headers are cleaned; the row
+    # count comes from the numeric pass, which already read every row.
+    totals = {p.dataset: p.total_rows for p in numeric}
+    shape = spark.createDataFrame(
+        [(d.name, totals[d.name], len(d.columns), len(set(d.columns))) for d in datasets if d.name in totals],
+        "dataset string, total_rows bigint, total_columns int, unique_columns int")
     bound = rl.bind_rules(rules, ok_names)
     drift = chk.schema_drift(bound, headers.join(ok_names, "dataset", "left_semi"))
     checks = union_all([chk.rule_checks(d, flags.get(d.name, {})) for d in ok],
@@ -179,13 +181,25 @@ def quality_report(profile: ZoneProfile) -> DataFrame:
 
 
 def write_profile(profile: ZoneProfile, out_dir: str) -> dict[str, str]:
-    """Write each section table, the status table and the long report; returns their paths."""
+    """Write each section table, the status table and the long report; returns their paths.
+
+    The score is computed from the written check, outlier, correlation and
+    advice tables, so the checks run once.
+    """
+    spark = profile.status.sparkSession
     paths = {}
-    for name, df in list(profile.sections().items()) + [("status", profile.status)]:
+    for name in ("shape", "drift", "checks", "stats", "outliers", "correlations", "recommendations", "flagged"):
+        path = f"{out_dir}/{profile.zone}/{name}"
+        profile.sections()[name].write.mode("overwrite").parquet(path)
+        paths[name] = path
+    saved = {n: spark.read.parquet(p) for n, p in paths.items()}
+    names = saved["shape"].select("dataset")
+    components = sc.score_components(names, saved["checks"], saved["outliers"], saved["correlations"],
+                                     saved["recommendations"])
+    for name, df in (("score", sc.quality_score(components)), ("status", profile.status)):
         path = f"{out_dir}/{profile.zone}/{name}"
         df.write.mode("overwrite").parquet(path)
         paths[name] = path
-    spark = profile.status.sparkSession
     report = reduce(lambda a, b: a.unionByName(b), [
         long_section(spark.read.parquet(paths[n]), profile.zone, n) for n in profile.sections()])
     paths["report"] = f"{out_dir}/report"
