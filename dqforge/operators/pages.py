@@ -101,16 +101,21 @@ def drug_records(parsed: DataFrame) -> DataFrame:
 def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[str], name: str = "seq") -> DataFrame:
     """Consecutive numbers from 1 in (group, order) order without sorting all rows in one task.
 
-    Rows are numbered within each group, and each group's offset comes from the
-    running total over the per-group counts, a table with one row per group.
+    Rows are range-partitioned on the ordering keys and numbered within their
+    partition; each partition's offset is the running total of the partition
+    row counts, a table with one row per partition. The partitioned rows are
+    checkpointed so the counts and the numbers see the same partitions.
     """
-    w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    local = df.withColumn("_local", F.row_number().over(w))
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    ow = Window.orderBy(*group_cols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group_cols, F.coalesce(F.sum("_n").over(ow), F.lit(0)).alias("_off"))
-    return (local.join(offsets, group_cols)
-            .withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint")).drop("_off", "_local"))
+    keys = [*group_cols, *order_cols]
+    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    placed = (df.repartitionByRange(parts, *keys).withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    local = placed.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*keys)))
+    sizes = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    ow = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(ow), F.lit(0)).alias("_off"))
+    return (local.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint")).drop("_off", "_local", "_pid"))
 
 
 def start_pages(stored: DataFrame) -> DataFrame:

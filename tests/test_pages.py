@@ -29,3 +29,13 @@ def test_missing_parts_give_nulls():
     assert hx.drug_details(hx.parse("<html><body><p>error</p></body></html>")) == (None, None, None)
     assert hx.drug_details(hx.parse('<h1>X</h1><div class="drug-subtitle"><b>Drug class:</b><a>c</a></div>')) \
         == ("X", None, "c")
+
+
+def test_number_rows_follows_group_then_order(spark):
+    from dqforge.operators.pages import number_rows
+
+    rows = [(g, p, f"x{g}-{p}") for g in (5, 1, 3, 2) for p in (3, 1, 2)]
+    df = spark.createDataFrame(rows, "g long, p int, v string").repartition(4)
+    got = {r["v"]: r["seq"] for r in number_rows(df, ["g"], ["p"]).collect()}
+    want = {v: i for i, (_, _, v) in enumerate(sorted(rows), start=1)}
+    assert got == want
