@@ -33,7 +33,7 @@ def late_arrivals(df: DataFrame, date_col: str = "encounter_date", loaded_col: s
                   key: str = "pharmacy_code", late_days: int = 30) -> DataFrame:
     """Per key: rows, rows with a readable date, rows arriving more than ``late_days`` after it, max lag."""
     day = first_date(qcol(date_col), REPAIR_FORMATS)
-    start = F.unix_micros(F.to_timestamp(day))
+    start = F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY)
     lag = F.floor((F.unix_micros(qcol(loaded_col)) - start) / F.lit(MICROS_PER_DAY)).cast("bigint")
     return (df.select(qcol(key).alias(key), lag.alias("lag"))
             .groupBy(key).agg(F.count(F.lit(1)).alias("rows"), F.count("lag").alias("dated_rows"),
