@@ -113,6 +113,13 @@ def best_matches(names: DataFrame, dictionary: DataFrame, name_col: str = "drug_
          .select("name", normalize_name(F.col("name")).alias("norm"))
          .where(F.col("norm") != "")
          .withColumn("sorted", sorted_words(F.col("norm")))).checkpoint(eager=True)
+    # A name equal to a dictionary name scores 100 with that name's earliest entry,
+    # and no other entry can reach 100 (sorted words give at most 95, containment
+    # 90), so exact names are settled by an equi-join and skip candidate search.
+    exact = n.join(lookup_b.select(F.col("d_norm").alias("norm"), "d_entry", "d_name"), "norm").select(
+        "name", "norm", F.lit(100).alias("best_score"), F.col("d_entry").alias("best_entry_no"),
+        F.col("d_name").alias("best_name"))
+    n = n.join(exact.select("name"), "name", "left_anti")
     keys = ["name", "norm", "sorted"]
     n_grams = n.select(*keys, F.explode(F.array_distinct(F.concat(trigrams(F.col("norm")),
                                                                   trigrams(F.col("sorted"))))).alias("g"))
@@ -149,7 +156,7 @@ def best_matches(names: DataFrame, dictionary: DataFrame, name_col: str = "drug_
             .groupBy("name", "norm").agg(F.max(_packed(F.col("s"), F.col("d_entry"))).alias("b"))
             .select("name", "norm", *_unpacked(F.col("b"))).join(names_of, "best_entry_no")
             .select("name", "norm", "best_score", "best_entry_no", "best_name"))
-    return sure.unionByName(full)
+    return exact.unionByName(sure).unionByName(full)
 
 
 def corrections(values: DataFrame, dictionary: DataFrame, column: str) -> DataFrame:
