@@ -34,3 +34,54 @@ def test_dedup_stream_resumes_after_stop(spark):
     _write(spark, src, "b", [("D1", 1, "E1", "x", 5, "Approved", t2), ("D2", 2, "E2", "y", 1, "Approved", t1)])
     assert run() == {"D1": ("Approved", 2), "D2": ("Approved", 2)}
     assert run() == {"D1": ("Approved", 2), "D2": ("Approved", 2)}
+
+
+def test_day_counts_count_each_row_once_across_restarts(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, table, ck = (os.path.join(base, x) for x in ("src", "table", "ck"))
+    schema = ("claim_status string, encounter_date string, patient_email string, record_hash string, "
+              "loaded_at timestamp")
+    day1, day2 = datetime(2024, 1, 1, 23, 30), datetime(2024, 1, 2, 0, 30)
+    batch_a = [("NULL", "12-31-2023", "ann@mail.test", None, day1), ("Approved", "31-02-2024", None, "h", day1)]
+    batch_b = [(None, None, "x", "h", day2), ("Denied", "2024-01-01", "bo@mail.test", "h", day1)]
+    spark.createDataFrame(batch_a, schema).coalesce(1).write.parquet(os.path.join(src, "a"))
+    frame_schema = spark.read.parquet(os.path.join(src, "a")).schema
+
+    def run():
+        stream = sd.read_stream(spark, os.path.join(src, "*", "*.parquet"), frame_schema)
+        sd.run_available(sd.day_quality(stream).writeStream.outputMode("update")
+                         .foreachBatch(sd.batch_log_writer(table)), ck)
+        return {str(r["day"]): (r["rows"], r["missing_status"], r["bad_date"], r["email_rows"], r["missing_hash"])
+                for r in sd.current_rows(spark.read.parquet(table), "day").collect()}
+
+    assert run() == {"2024-01-01": (2, 1, 1, 1, 1)}
+    spark.createDataFrame(batch_b, schema).coalesce(1).write.parquet(os.path.join(src, "b"))
+    want = {"2024-01-01": (3, 1, 1, 2, 1), "2024-01-02": (1, 1, 0, 0, 0)}
+    assert run() == want
+    assert run() == want
+
+
+def test_harvest_stream_appends_each_fetch_once(spark):
+    from dqforge.streaming import pages as sp
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, out, ck = (os.path.join(base, x) for x in ("src", "out", "ck"))
+    schema = "page_id long, url string, html string, fetched_at timestamp"
+    page = "<h1>Zorxi</h1><div class='drug-subtitle'><b>Generic name:</b><a>zorx</a></div>"  # made-up page
+    rows_a = [(1, "https://site.example/p/drug/zorxi.html", page, datetime(2024, 1, 1)),
+              (2, "https://site.example/p/list/a.html", page, datetime(2024, 1, 1)),
+              (3, "https://site.example/p/drug/gone.html", None, datetime(2024, 1, 1))]
+    spark.createDataFrame(rows_a, schema).coalesce(1).write.parquet(os.path.join(src, "a"))
+    frame_schema = spark.read.parquet(os.path.join(src, "a")).schema
+
+    def run():
+        stream = sd.read_stream(spark, os.path.join(src, "*", "*.parquet"), frame_schema)
+        sd.run_available(sp.detail_records(stream).writeStream.format("parquet").option("path", out)
+                         .outputMode("append"), ck)
+        return sorted((r["page_id"], r["drug_name"], r["generic_name"]) for r in spark.read.parquet(out).collect())
+
+    assert run() == [(1, "Zorxi", "zorx")]
+    spark.createDataFrame([(4, rows_a[0][1], page, datetime(2024, 2, 1))], schema).coalesce(1) \
+        .write.parquet(os.path.join(src, "b"))
+    assert run() == [(1, "Zorxi", "zorx"), (4, "Zorxi", "zorx")]
+    assert run() == [(1, "Zorxi", "zorx"), (4, "Zorxi", "zorx")]
