@@ -14,7 +14,7 @@ from ..functions.dates import REPAIR_FORMATS, first_date, first_format
 from ..functions.numbers import share
 from ..functions.quantiles import numeric_value
 from ..functions.text import (
-    BLANK_RE, CATALOG_EMAIL, CATALOG_PHONE, CATALOG_SSN, CHECK_CARD, NULL_TOKENS, has_match, is_missing, is_text,
+    BLANK_RE, CATALOG_EMAIL, CATALOG_PHONE, CATALOG_SSN, CHECK_CARD, NULL_TOKENS, has_match, is_text,
     present, qcol,
 )
 from ..sources.tables import Dataset
@@ -150,10 +150,6 @@ def approx_fences(ds: Dataset, columns: list[str], accuracy: int = 10000) -> Dat
     return spark.createDataFrame(rows, schema)
 
 
-def missing_child(c: Column, dtype) -> Column:
-    return is_missing(c, dtype)
-
-
 # Reference SQL (DuckDB, tables as views).
 EXACT_DUPLICATE_ROWS_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{t}' AS dataset, sum(n) AS total_rows, count(*) AS distinct_rows, sum(n) - count(*) AS repeated_rows,

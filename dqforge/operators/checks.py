@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.numbers import percentage, share
+from ..functions.numbers import percentage
 from ..functions.text import (
     BLANK_RE, CHECK_BASE64, CHECK_CARD, CHECK_EMAIL, CHECK_HEX, CHECK_PHONE, DECIMAL_NUMBER,
     MONEY_FORMAT, MONEY_SYMBOLS, NULL_TOKENS, clean_name, has_match, is_missing, is_text, present, qcol,
@@ -256,7 +256,7 @@ def currency_check(df: DataFrame, column: str) -> DataFrame:
 __all__ = [
     "CHECK_SCHEMA", "count_checks", "duplicate_counts", "duplicate_check_rows", "rule_checks",
     "table_shape", "schema_drift", "drop_duplicate_columns", "null_token_counts",
-    "currency_format_valid", "currency_check", "money_class", "money_format_valid", "share",
+    "currency_format_valid", "currency_check", "money_class", "money_format_valid",
 ]
 
 
