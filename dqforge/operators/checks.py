@@ -301,3 +301,40 @@ SELECT 'claim_amount' AS column_name,
        round_even(round(100.0 * count(*) FILTER (WHERE k = 'zero') / count(*) * 100, 6), 0) / 100 AS zero_pct
 FROM k
 """
+
+# Columns of the pharmacy datasets by kind, for the reference SQL below.
+_DATASET_COLUMNS = {
+    "patients": (("customer_id", "text"), ("name", "text"), ("age", "float"), ("gender", "text"),
+                 ("phone_number", "text"), ("email", "text")),
+    "prescriptions": (("prescription_id", "text"), ("customer_id", "text"), ("medication_id", "float"),
+                      ("dosage", "text"), ("date_issued", "text"), ("prescribed_by", "text")),
+    "stock_lines": (("item_id", "int"), ("product_name", "text"), ("category", "text"), ("sub_category", "text"),
+                    ("quantity", "int"), ("price_usd", "float"), ("expiry_date", "text"), ("supplier_id", "text")),
+    "dispense_events": tuple((c, "text") for c in (
+        "license_code", "pharmacy_name", "sales_type", "encounter_number", "encounter_date", "order_id",
+        "dispence_id", "drug_code", "drug_name")) + (("pharmacy_code", "int"), ("quantity", "int"),
+                                                     ("unit_price", "float"), ("loaded_at", "other"))
+    + tuple((c, "text") for c in (
+        "claim_amount", "patient_email", "patient_phone", "member_ssn", "policy_number", "diagnosis_code",
+        "claim_status", "is_refill", "patient_weight", "record_hash", "record_status", "notes")),
+}
+_TOKENS_SQL = ", ".join("'" + t + "'" for t in NULL_TOKENS)
+
+
+def _missing_sql(col: str, kind: str) -> str:
+    if kind == "text":
+        return f"({col} IS NULL OR {col} IN ({_TOKENS_SQL}))"
+    if kind == "float":
+        return f"({col} IS NULL OR isnan({col}))"
+    return f"({col} IS NULL)"
+
+
+NORMALIZE_NULL_TOKENS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS dataset, '{c}' AS column_name, count(*) FILTER (WHERE {c} IN ({_TOKENS_SQL})) AS tokens, "
+    f"count(*) FILTER (WHERE {_missing_sql(c, k)}) AS nulls_after FROM {t}"
+    for t, cols in _DATASET_COLUMNS.items() for c, k in cols if k == "text")
+
+INFER_MANDATORY_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS dataset, '{c}' AS column_name, count(*) FILTER (WHERE {_missing_sql(c, k)}) AS missing, "
+    f"count(*) FILTER (WHERE {_missing_sql(c, k)}) = 0 AS is_mandatory FROM {t}"
+    for t, cols in _DATASET_COLUMNS.items() for c, k in cols)
