@@ -176,3 +176,21 @@ SELECT 'medication', count(*), count(*) FILTER (WHERE m.k IS NULL),
        count(DISTINCT m.k) FILTER (WHERE m.k IS NOT NULL AND s.k IS NULL)
 FROM m LEFT JOIN s ON m.k = s.k
 """
+
+# Date formats as DuckDB strptime patterns, in the order the repair tries them.
+_DUCK_FORMATS = (("yyyy-M-d", "%Y-%m-%d"), ("M-d-yyyy", "%m-%d-%Y"), ("d-M-yyyy", "%d-%m-%Y"),
+                 ("M/d/yyyy", "%m/%d/%Y"), ("d/M/yyyy", "%d/%m/%Y"), ("M.d.yyyy", "%m.%d.%Y"),
+                 ("d.M.yyyy", "%d.%m.%Y"), ("MMM d, yyyy", "%b %d, %Y"))
+
+
+def _format_class_sql(col: str) -> str:
+    tokens = ", ".join("'" + t + "'" for t in NULL_TOKENS)
+    whens = " ".join(f"WHEN try_strptime(trim({col}), '{p}') IS NOT NULL THEN '{name}'" for name, p in _DUCK_FORMATS)
+    return (f"CASE WHEN {col} IS NULL OR {col} IN ({tokens}) OR regexp_full_match({col}, '\\s+') THEN 'missing' "
+            f"{whens} ELSE 'unreadable' END")
+
+
+DATE_FORMAT_MIX_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS dataset, '{c}' AS column_name, {_format_class_sql(c)} AS format, count(*) AS values "
+    f"FROM {t} GROUP BY 3" for t, c in (("prescriptions", "date_issued"), ("stock_lines", "expiry_date"),
+                                        ("dispense_events", "encounter_date")))
