@@ -194,3 +194,19 @@ DATE_FORMAT_MIX_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS dataset, '{c}' AS column_name, {_format_class_sql(c)} AS format, count(*) AS values "
     f"FROM {t} GROUP BY 3" for t, c in (("prescriptions", "date_issued"), ("stock_lines", "expiry_date"),
                                         ("dispense_events", "encounter_date")))
+
+
+def _first_date_sql(col: str) -> str:
+    return "coalesce(" + ", ".join(f"try_strptime(trim({col}), '{p}')" for _, p in _DUCK_FORMATS) + ")"
+
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH d AS (
+  SELECT pharmacy_code,
+         floor((epoch_us(loaded_at) - epoch_us(CAST({_first_date_sql('encounter_date')} AS DATE))) / 86400000000.0)
+           AS lag
+  FROM dispense_events)
+SELECT pharmacy_code, count(*) AS rows, count(lag) AS dated_rows, count(*) FILTER (WHERE lag > 30) AS late_rows,
+       CAST(max(lag) AS BIGINT) AS max_lag_days
+FROM d GROUP BY pharmacy_code
+"""

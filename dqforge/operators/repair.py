@@ -129,3 +129,15 @@ def outside_any(fences: dict) -> Column:
         v = numeric_value(c)
         cond = cond | F.coalesce((v < F.lit(lo)) | (v > F.lit(hi)), F.lit(False))
     return cond
+
+
+# Reference SQL (DuckDB, tables as views): each distinct expiry date and its MM/DD/YYYY form.
+NORMALIZE_DATES_SQL = """
+SELECT expiry_date AS original,
+       coalesce(strftime(coalesce(""" + ", ".join(
+    f"try_strptime(trim(expiry_date), '{p}')" for p in
+    ("%Y-%m-%d", "%m-%d-%Y", "%d-%m-%Y", "%m/%d/%Y", "%d/%m/%Y", "%m.%d.%Y", "%d.%m.%Y", "%b %d, %Y")) + """),
+                         '%m/%d/%Y'), expiry_date) AS normalized,
+       count(*) AS rows
+FROM stock_lines GROUP BY expiry_date
+"""
