@@ -67,11 +67,18 @@ def dispense_versions(stream: DataFrame) -> DataFrame:
     """Streaming aggregation: the current version of each dispense id and its number of distinct rows.
 
     The latest loaded_at wins; among ties the greatest claim_status wins, null last.
+    ``versions`` counts distinct full rows (by a 64-bit hash of the row).
     """
     row_hash = F.xxhash64(*[F.col(c) for c in stream.columns])
+    # Rows still tied after loaded_at and claim_status: the greatest output fields
+    # win (null as empty), so the kept version does not depend on arrival order.
     order = F.struct(
         F.col("loaded_at").alias("o_loaded"), F.col("claim_status").isNotNull().alias("o_has"),
-        F.col("claim_status").alias("o_status"), row_hash.alias("o_hash"),
+        F.coalesce(F.col("claim_status"), F.lit("")).alias("o_status"),
+        F.coalesce(F.col("drug_name"), F.lit("")).alias("o_drug"),
+        F.coalesce(F.col("encounter_number"), F.lit("")).alias("o_enc"),
+        F.coalesce(F.col("pharmacy_code"), F.lit(-1)).alias("o_pharmacy"),
+        F.coalesce(F.col("quantity"), F.lit(-1)).alias("o_qty"),
         *[F.col(c).alias(f"v_{c}") for c in DEDUP_COLUMNS],
     )
     return (stream.where(F.col("dispence_id").isNotNull()).groupBy("dispence_id")
@@ -130,3 +137,34 @@ def curate_writer(table: str, dictionary: DataFrame):
     def run(df: DataFrame, batch_id: int) -> None:
         write(curate_batch(df, dictionary), batch_id)
     return run
+
+
+# Reference SQL (DuckDB, tables as views, UTC session) for the final state of the streams.
+STREAM_QUALITY_BY_DAY_SQL = """
+SELECT CAST(loaded_at AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE claim_status IS NULL OR claim_status IN (""" + ", ".join(
+    "'" + t + "'" for t in NULL_TOKENS) + """)) AS missing_status,
+       count(*) FILTER (WHERE encounter_date IS NOT NULL AND coalesce(""" + ", ".join(
+    f"try_strptime(trim(encounter_date), '{p}')" for p in
+    ("%Y-%m-%d", "%m-%d-%Y", "%d-%m-%Y", "%m/%d/%Y", "%d/%m/%Y", "%m.%d.%Y", "%d.%m.%Y", "%b %d, %Y")) + """) IS NULL)
+         AS bad_date,
+       count(*) FILTER (WHERE regexp_matches(patient_email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Z|a-z]{2,}'))
+         AS email_rows,
+       count(*) FILTER (WHERE record_hash IS NULL) AS missing_hash
+FROM dispense_events GROUP BY 1
+"""
+
+STREAM_DEDUP_DISPENSE_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM dispense_events WHERE dispence_id IS NOT NULL),
+best AS (
+  SELECT dispence_id,
+         arg_max({'p': pharmacy_code, 'e': encounter_number, 'd': drug_name, 'q': quantity, 's': claim_status,
+                  'l': loaded_at},
+                 (loaded_at, claim_status IS NOT NULL, coalesce(claim_status, ''), coalesce(drug_name, ''),
+                  coalesce(encounter_number, ''), coalesce(pharmacy_code, -1), coalesce(quantity, -1))) AS r,
+         count(*) AS versions
+  FROM rows GROUP BY dispence_id)
+SELECT dispence_id, r.p AS pharmacy_code, r.e AS encounter_number, r.d AS drug_name, r.q AS "Quantity",
+       r.s AS claim_status, r.l AS loaded_at, versions
+FROM best
+"""
