@@ -338,3 +338,15 @@ INFER_MANDATORY_COLUMNS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS dataset, '{c}' AS column_name, count(*) FILTER (WHERE {_missing_sql(c, k)}) AS missing, "
     f"count(*) FILTER (WHERE {_missing_sql(c, k)}) = 0 AS is_mandatory FROM {t}"
     for t, cols in _DATASET_COLUMNS.items() for c, k in cols)
+
+SCHEMA_DRIFT_SQL = """
+WITH d(dataset) AS (VALUES ('patients'), ('prescriptions'), ('stock_lines'), ('dispense_events')),
+r AS (SELECT DISTINCT d.dataset,
+             regexp_replace(regexp_replace(c.column_name, '\\s+', ' ', 'g'), '^ | $', '', 'g') AS column_name
+      FROM column_rules c JOIN d ON lower(trim(c.file_name)) = lower(d.dataset)),
+t AS (SELECT table_name AS dataset, column_name FROM information_schema.columns
+      WHERE table_name IN (SELECT dataset FROM r))
+SELECT dataset, column_name, 'missing' AS status FROM (SELECT * FROM r EXCEPT SELECT * FROM t)
+UNION ALL
+SELECT dataset, column_name, 'additional' FROM (SELECT * FROM t EXCEPT SELECT * FROM r)
+"""
