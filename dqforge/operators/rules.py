@@ -201,3 +201,22 @@ SELECT d.dataset, CAST(count(b.s) AS BIGINT) AS rule_rows,
 FROM d LEFT JOIN b ON d.dataset = b.dataset
 GROUP BY d.dataset
 """
+
+_YES_SQL = "coalesce(upper(trim({c})) IN ('YES', 'Y', 'TRUE', '1'), false)"
+_CLEAN_SQL = "regexp_replace(regexp_replace({c}, '\\s+', ' ', 'g'), '^ | $', '', 'g')"
+
+APPLY_CATALOG_EDITS_SQL = f"""
+WITH e AS (
+  SELECT trim(source_name) AS k_s, lower(trim(file_name)) AS k_f, {_CLEAN_SQL.format(c='column_name')} AS k_c, field,
+         max(({{'t': edited_at, 'v': {_YES_SQL.format(c='new_value')}}})).v AS v
+  FROM rule_edits GROUP BY 1, 2, 3, 4),
+w AS (
+  SELECT k_s, k_f, k_c, """ + ", ".join(f"max(v) FILTER (WHERE field = '{f}') AS e_{f}" for f in FLAGS) + f"""
+  FROM e GROUP BY 1, 2, 3)
+SELECT r.source_name, regexp_replace(r.file_name, '^\\s+|\\s+$', '', 'g') AS file_name,
+       {_CLEAN_SQL.format(c='r.column_name')} AS column_name, CAST(r.column_sequence AS INTEGER) AS column_sequence,
+       """ + ", ".join(f"coalesce(w.e_{f}, {_YES_SQL.format(c='r.' + f)}) AS {f}" for f in FLAGS) + f"""
+FROM column_rules r LEFT JOIN w
+  ON w.k_s = trim(r.source_name) AND w.k_f = lower(trim(r.file_name))
+ AND w.k_c = {_CLEAN_SQL.format(c='r.column_name')}
+"""
