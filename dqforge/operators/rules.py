@@ -220,3 +220,18 @@ FROM column_rules r LEFT JOIN w
   ON w.k_s = trim(r.source_name) AND w.k_f = lower(trim(r.file_name))
  AND w.k_c = {_CLEAN_SQL.format(c='r.column_name')}
 """
+
+FLAGGED_COLUMNS_SQL = f"""
+WITH rules AS ({APPLY_CATALOG_EDITS_SQL}),
+d(dataset) AS (VALUES ('patients'), ('prescriptions'), ('stock_lines'), ('dispense_events')),
+b AS (SELECT d.dataset, r.* FROM rules r JOIN d ON lower(trim(r.file_name)) = lower(d.dataset)),
+f AS (""" + " UNION ALL ".join(
+    f"SELECT dataset, '{check}' AS check_type, column_name, column_sequence FROM b WHERE {flag}"
+    for check, flag in CHECK_FLAGS) + """),
+h AS (SELECT table_name AS dataset, column_name FROM information_schema.columns),
+p AS (SELECT f.dataset, f.check_type, f.column_name, min(f.column_sequence) AS seq
+      FROM f JOIN h ON f.dataset = h.dataset AND f.column_name = h.column_name GROUP BY 1, 2, 3)
+SELECT dataset, check_type, column_name,
+       CAST(row_number() OVER (PARTITION BY dataset, check_type ORDER BY seq, column_name) AS INTEGER) AS ord
+FROM p
+"""
