@@ -350,3 +350,30 @@ SELECT dataset, column_name, 'missing' AS status FROM (SELECT * FROM r EXCEPT SE
 UNION ALL
 SELECT dataset, column_name, 'additional' FROM (SELECT * FROM t EXCEPT SELECT * FROM r)
 """
+
+
+def _null_check_sql() -> str:
+    from .rules import FLAGGED_COLUMNS_SQL
+
+    cells = " UNION ALL ".join(
+        f"SELECT '{t}' AS dataset, column_name, nullif(v, chr(0)) AS v FROM (UNPIVOT "
+        f"(SELECT coalesce(COLUMNS(*)::VARCHAR, chr(0)) FROM {t}) ON COLUMNS(*) INTO NAME column_name VALUE v)"
+        for t in _DATASET_COLUMNS)
+    totals = " UNION ALL ".join(f"SELECT '{t}' AS dataset, count(*) AS n FROM {t}" for t in _DATASET_COLUMNS)
+    return f"""
+WITH flagged AS ({FLAGGED_COLUMNS_SQL}),
+cells AS ({cells}),
+totals AS ({totals}),
+counts AS (
+  SELECT c.dataset, c.column_name,
+         count(*) FILTER (WHERE v IS NULL OR v IN ({_TOKENS_SQL}) OR regexp_full_match(v, '\\s+')) AS count
+  FROM cells c JOIN flagged f ON f.dataset = c.dataset AND f.column_name = c.column_name
+  WHERE f.check_type = 'mandatory' GROUP BY 1, 2)
+SELECT counts.dataset, column_name, count,
+       round_even(round(100.0 * count / n * 100, 6), 0) / 100 AS percentage, n AS total_records,
+       '(' || count || ' null values)' AS detail
+FROM counts JOIN totals USING (dataset)
+"""
+
+
+NULL_CHECK_SQL = _null_check_sql()
