@@ -377,3 +377,33 @@ FROM counts JOIN totals USING (dataset)
 
 
 NULL_CHECK_SQL = _null_check_sql()
+
+
+def _duplicate_check_sql() -> str:
+    from .rules import FLAGGED_COLUMNS_SQL
+
+    cells = " UNION ALL ".join(
+        f"SELECT '{t}' AS dataset, column_name, nullif(v, chr(0)) AS v FROM (UNPIVOT "
+        f"(SELECT coalesce(COLUMNS(*)::VARCHAR, chr(0)) FROM {t}) ON COLUMNS(*) INTO NAME column_name VALUE v)"
+        for t in _DATASET_COLUMNS)
+    totals = " UNION ALL ".join(f"SELECT '{t}' AS dataset, count(*) AS n FROM {t}" for t in _DATASET_COLUMNS)
+    return f"""
+WITH flagged AS ({FLAGGED_COLUMNS_SQL}),
+cells AS ({cells}),
+totals AS ({totals}),
+groups AS (
+  SELECT c.dataset, c.column_name, CASE WHEN v IN ({_TOKENS_SQL}) THEN NULL ELSE v END AS k, count(*) AS g
+  FROM cells c JOIN flagged f ON f.dataset = c.dataset AND f.column_name = c.column_name
+  WHERE f.check_type = 'unique' GROUP BY 1, 2, 3),
+counts AS (
+  SELECT dataset, column_name, coalesce(sum(g) FILTER (WHERE g > 1), 0) AS count,
+         count(*) FILTER (WHERE g > 1 AND k IS NOT NULL) AS duplicate_values
+  FROM groups GROUP BY 1, 2)
+SELECT counts.dataset, column_name, count, duplicate_values,
+       round_even(round(100.0 * count / n * 100, 6), 0) / 100 AS percentage, n AS total_records,
+       '(' || duplicate_values || ' duplicate values)' AS detail
+FROM counts JOIN totals USING (dataset)
+"""
+
+
+DUPLICATE_CHECK_SQL = _duplicate_check_sql()
