@@ -407,3 +407,37 @@ FROM counts JOIN totals USING (dataset)
 
 
 DUPLICATE_CHECK_SQL = _duplicate_check_sql()
+
+
+def _encrypted_check_sql() -> str:
+    from .rules import FLAGGED_COLUMNS_SQL
+
+    kinds = " UNION ALL ".join(f"SELECT '{t}' AS dataset, '{c}' AS column_name, '{k}' AS kind"
+                               for t, cols in _DATASET_COLUMNS.items() for c, k in cols)
+    cells = " UNION ALL ".join(
+        f"SELECT '{t}' AS dataset, column_name, nullif(v, chr(0)) AS v FROM (UNPIVOT "
+        f"(SELECT coalesce(COLUMNS(*)::VARCHAR, chr(0)) FROM {t}) ON COLUMNS(*) INTO NAME column_name VALUE v)"
+        for t in _DATASET_COLUMNS)
+    totals = " UNION ALL ".join(f"SELECT '{t}' AS dataset, count(*) AS n FROM {t}" for t in _DATASET_COLUMNS)
+    return f"""
+WITH flagged AS ({FLAGGED_COLUMNS_SQL} ),
+kinds AS ({kinds}),
+cells AS ({cells}),
+totals AS ({totals}),
+targets AS (SELECT f.dataset, f.column_name, k.kind FROM flagged f JOIN kinds k USING (dataset, column_name)
+            WHERE f.check_type = 'encrypted'),
+counts AS (
+  SELECT t.dataset, t.column_name,
+         CASE WHEN any_value(t.kind) <> 'text' THEN 0 ELSE
+           count(*) FILTER (WHERE c.v NOT IN ({_TOKENS_SQL}) AND regexp_full_match(c.v, '[A-Fa-f0-9]{{32,}}'))
+           + count(*) FILTER (WHERE c.v NOT IN ({_TOKENS_SQL}) AND regexp_full_match(c.v, '[A-Za-z0-9+/]{{32,}}={{0,2}}'))
+         END AS count
+  FROM targets t JOIN cells c USING (dataset, column_name) GROUP BY 1, 2)
+SELECT counts.dataset, column_name, count,
+       round_even(round(100.0 * count / n * 100, 6), 0) / 100 AS percentage, n AS total_records,
+       '(encrypted values)' AS detail
+FROM counts JOIN totals USING (dataset)
+"""
+
+
+ENCRYPTED_VALUE_CHECK_SQL = _encrypted_check_sql()
