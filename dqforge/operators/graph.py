@@ -1,11 +1,8 @@
 """Source-to-file-to-column graph of a rule set, and families of files linked by column names.
 
 Node ids carry their type, and file ids their source, so equal names of
-different kinds or sources stay apart. Connected components use label
-propagation: each file starts with its own id and repeatedly takes the
-smallest id among the files sharing a column with it, until nothing changes.
-Each round is two joins and a grouped ``min``; the loop runs once per step of
-the longest chain of files, and lineage is cut every round.
+different kinds or sources stay apart. Files that share a column name are linked through
+the smallest file id of that column, so a common column adds one link per file.
 """
 
 from __future__ import annotations
@@ -14,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_name_expr, strip_ws
+from .components import connected_components
 
 
 def _names(rules: DataFrame) -> DataFrame:
@@ -44,24 +42,14 @@ def graph_edges(rules: DataFrame) -> DataFrame:
     return contains.unionByName(has).distinct()
 
 
-def file_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def file_components(edges: DataFrame) -> DataFrame:
     """Per file node: the smallest file id of its component (files linked through shared columns) and its size."""
-    links = edges.where(F.col("edge_type") == "has_column").select(F.col("src").alias("file"),
-                                                                   F.col("dst").alias("col")).distinct()
-    links = links.checkpoint(eager=True)
-    label = links.select("file").distinct().withColumn("comp", F.col("file"))
-    for _ in range(max_rounds):
-        col_min = links.join(label, "file").groupBy("col").agg(F.min("comp").alias("c"))
-        new = (links.join(col_min, "col").groupBy("file").agg(F.min("c").alias("c"))
-               .join(label, "file").select("file", F.least("c", "comp").alias("comp")))
-        new = new.checkpoint(eager=True)
-        changed = new.join(label.withColumnRenamed("comp", "old"), "file").where(F.col("comp") != F.col("old"))
-        label = new
-        if changed.isEmpty():
-            break
-    sizes = label.groupBy("comp").agg(F.count(F.lit(1)).alias("size"))
-    return label.join(sizes, "comp").select(F.col("file").alias("node_id"), F.col("comp").alias("component"),
-                                            F.col("size").cast("bigint"))
+    has = edges.where(F.col("edge_type") == "has_column")
+    first = has.groupBy("dst").agg(F.min("src").alias("b"))
+    label = connected_components(has.join(first, "dst").select(F.col("src").alias("a"), "b"))
+    sizes = label.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return label.join(sizes, "component").select(F.col("node").alias("node_id"), "component",
+                                                 F.col("size").cast("bigint"))
 
 
 # Reference SQL (DuckDB, tables as views).

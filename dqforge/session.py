@@ -1,10 +1,10 @@
-"""Shared folders for job outputs and streaming checkpoints."""
+"""Shared folders for job outputs, intermediate tables and streaming checkpoints."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -20,3 +20,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/dqforge/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, computed once, written to the shared folder and read from there.
+
+    Cuts lineage as ``checkpoint()`` does, but computes the rows once instead of
+    twice and keeps them in columns, so later readers take only what they need.
+    """
+    path = new_output_dir(df.sparkSession, f"stored/{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
