@@ -177,8 +177,11 @@ def _compare(bits: int):
             if not len(cols[0]):
                 continue
             new = np.flatnonzero(np.any([c[1:] != c[:-1] for c in cols[:3]], axis=0)) + 1
-            cuts = [0, *new.tolist(), len(cols[0])]
-            for s, e in zip(cuts, cuts[1:]):
+            cuts = np.concatenate([[0], new, [len(cols[0])]])
+            shared = np.diff(cuts) > 1
+            shared[[0, -1]] = True  # these may go on in another batch
+            for k in np.flatnonzero(shared).tolist():
+                s, e = cuts[k], cuts[k + 1]
                 here = tuple(int(c[s]) for c in cols[:3])
                 if here != key:
                     out += links()
@@ -204,11 +207,11 @@ def near_links(prints: DataFrame, bits: int = MAX_BITS, block: int = BLOCK) -> D
     if not 0 <= bits <= 4:
         raise ValueError("the anchors cover differences of up to 4 bits")
     placed = stored(prints.select("fingerprint").distinct().mapInArrow(_place, "anchor int, fingerprint long"), "anchors")
-    size = placed.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    # Blocks i <= j of an anchor meet in one group; small anchors are the group (0, 0).
-    n_blocks = F.ceil(F.col("n") / block).cast("int")
+    crowded = placed.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("n")).where("n > 1")
+    # Blocks i <= j of a crowded anchor meet in one group; any other anchor is the group (0, 0).
+    n_blocks = F.coalesce("n", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), n_blocks).cast("int")
-    groups = (placed.join(size, "anchor").withColumn("own", own)
+    groups = (placed.join(crowded, "anchor", "left").withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
               .select("anchor", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                       (F.col("own") > F.col("other")).cast("int").alias("side"), "fingerprint"))
