@@ -100,15 +100,12 @@ def _terms(text: str, at: Column) -> Column:
 
 def revealing_terms(near: DataFrame, docs: DataFrame) -> DataFrame:
     """(entity, term) pairs whose term gives the entity away; ``near`` has a row for each term next to a value."""
-    context = F.xxhash64("before", "after")
-    of_entity = near.groupBy("entity").agg(F.countDistinct(context).alias("n_entity"))
-    together = (near.groupBy("entity", "term").agg(F.countDistinct(context).alias("n_together"))
-                .where(F.col("n_together") >= SUPPORT).join(of_entity, "entity"))
-    together = stored(together, "terms")  # so that its size is known when the join with the corpus is planned
+    contexts = F.countDistinct(F.xxhash64("before", "after"))
+    of_entity = near.groupBy("entity").agg(F.countDistinct("row").alias("n_entity"))
+    together = (near.groupBy("entity", "term").agg(F.countDistinct("row").alias("n_together"), contexts.alias("contexts"))
+                .where(F.col("contexts") >= SUPPORT).join(of_entity, "entity"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}+"), F.lit(0)))
-    in_texts = (docs.select(F.xxhash64("text").alias("copy"), F.explode(words).alias("term"))
-                .join(together.select("term").distinct(), "term", "left_semi")
-                .groupBy("term").agg(F.countDistinct("copy").alias("n_term")))
+    in_texts = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     share = F.col("n_entity") / F.greatest(F.lit(docs.count()), "n_entity")
     known = F.least(F.col("n_together") / F.col("n_term"), F.lit(1.0))
     return (together.join(in_texts, "term").where(F.log(known / share) >= -F.log(share) * DISCLOSURE).where(share < 1)
