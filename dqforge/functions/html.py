@@ -25,25 +25,27 @@ class Node:
     def classes(self) -> list[str]:
         return (self.attrs.get("class") or "").split()
 
+    def walk(self):
+        """Everything below this element in document order: elements and pieces of text.
+
+        Keeps its own stack, since unclosed tags can nest without limit.
+        """
+        waiting = [iter(self.children)]
+        while waiting:
+            item = next(waiting[-1], None)
+            if item is None:
+                waiting.pop()
+                continue
+            yield item
+            if isinstance(item, Node):
+                waiting.append(iter(item.children))
+
     def elements(self):
         """Descendant elements in document order."""
-        for ch in self.children:
-            if isinstance(ch, Node):
-                yield ch
-                yield from ch.elements()
+        return (item for item in self.walk() if isinstance(item, Node))
 
     def text(self) -> str:
-        parts = []
-
-        def walk(n):
-            for ch in n.children:
-                if isinstance(ch, Node):
-                    walk(ch)
-                else:
-                    parts.append(ch)
-
-        walk(self)
-        return re.sub(r"\s+", " ", "".join(parts)).strip()
+        return re.sub(r"\s+", " ", "".join(item for item in self.walk() if isinstance(item, str))).strip()
 
 
 class _Builder(HTMLParser):

@@ -1,49 +1,27 @@
 """Exact interpolated quantiles without holding a column in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a column in one
-aggregation buffer, which does not scale to very large tables. Instead we
-narrow down each order statistic:
-
-1. one aggregation gives the non-null count and ``percentile_approx`` brackets
-   around the wanted ranks (rank error at most n / accuracy);
-2. one aggregation verifies the brackets exactly (rows below the lower end,
-   rows up to the upper end) and estimates the distinct values inside; brackets
-   that hold too many distinct values are narrowed again with
-   ``percentile_approx`` on the values inside;
-3. the (value, count) pairs inside each verified bracket, which the check
-   bounds, are aggregated and brought to the driver, where the exact order
-   statistics are read off.
-
-Heavily repeated values collapse to one (value, count) pair, so a value that
-holds a third of all rows costs nothing extra. The result is exact; only the
-number of passes depends on the data.
+aggregation buffer, which does not scale to very large tables. Here each wanted
+rank is searched by counting instead: the range that holds it is cut into bins,
+one aggregation counts the values of every bin, and the bin with the rank
+becomes the next range. A bin's smallest and largest values bound the next range,
+and both ends of a range have bins of their own, so every round leaves out at least
+two values and at most one part in ``BINS`` of the range's width remains. The
+search ends when a bin holds a single value, which repeated values reach at once.
+
+The driver receives one row per bin, whatever the size of the table.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .text import qcol
 
-
-@dataclass
-class _Target:
-    column: str
-    prob: float
-    n: int
-    lo: float | None = None
-    hi: float | None = None
-    below: int = 0
-    upto: int = 0
-    ranks: tuple[int, int] = (0, 0)
-    frac: float = 0.0
-    done: bool = False
-    result: float | None = None
-    candidates: list = field(default_factory=list)
+BINS = 2048
 
 
 def numeric_value(name: str) -> Column:
@@ -52,15 +30,6 @@ def numeric_value(name: str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def _in_range(v: Column, lo: float | None, hi: float | None) -> Column:
-    cond = v.isNotNull()
-    if lo is not None:
-        cond = cond & (v >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (v <= F.lit(hi))
-    return cond
-
-
 def _lerp(a: float, b: float, t: float) -> float:
     """Linear interpolation in the symmetric form NumPy uses."""
     if a == b:
@@ -69,156 +38,84 @@ def _lerp(a: float, b: float, t: float) -> float:
     return b - d * (1.0 - t) if t >= 0.5 else a + d * t
 
 
-def _value_counts(df: DataFrame, columns: list[str]) -> dict[str, list]:
-    """Sorted (value, count) pairs of the non-null values of each column, in one pass."""
-    pairs = F.array(*[F.struct(F.lit(i).alias("k"), numeric_value(c).alias("v")) for i, c in enumerate(columns)])
-    rows = (df.select(F.explode(pairs).alias("p")).where(F.col("p.v").isNotNull())
-            .groupBy("p.k", "p.v").count().collect())
-    out: dict[str, list] = {c: [] for c in columns}
-    for r in rows:
-        out[columns[r["k"]]].append((r["v"], r["count"]))
-    for c in columns:
-        out[c].sort()
-    return out
-
+def _bin(v: Column, lo: float, hi: float, by_size: bool) -> Column:
+    """Bin of a value between ``lo`` and ``hi``; never falls as values rise.
 
-def _pick(pairs: list, below: int, rank: int) -> float:
-    seen = below
-    for v, cnt in pairs:
-        seen += cnt
-        if seen > rank:
-            return v
-    raise RuntimeError("rank outside the candidate values")
+    ``by_size`` makes bins of equal ratio rather than equal width, for columns whose outliers span many magnitudes.
+    """
+    def place(x: float) -> float:
+        return math.copysign(math.log1p(abs(x)), x) if by_size else x
+
+    at = F.signum(v) * F.log1p(F.abs(v)) if by_size else v
+    width = place(hi) - place(lo)
+    scale = (BINS - 3) / width if 0 < width < math.inf else 0.0
+    inner = F.nanvl((at - F.lit(place(lo))) * F.lit(scale), F.lit(0.0))
+    inner = F.floor(F.least(F.greatest(inner, F.lit(0.0)), F.lit(float(BINS - 3)))) + 1
+    return F.when(v == F.lit(lo), 0).when(v == F.lit(hi), BINS - 1).otherwise(inner).cast("int")
+
+
+def _search(df: DataFrame, extent: dict[str, tuple[int, float, float]], ranks: dict[str, set[int]]) -> dict:
+    """Value at each (column, rank) of the sorted non-null values."""
+    found: dict[tuple[str, int], float] = {}
+    # A range: column, smallest and largest value, and how many values lie below it.
+    ranges = {(c, *extent[c][1:], 0): set(r) for c, r in ranks.items() if r}
+    by_size = True
+    while ranges:
+        for (c, lo, hi, _), wanted in list(ranges.items()):
+            if lo == hi:
+                found |= {(c, r): lo for r in wanted}
+        ranges = {k: r for k, r in ranges.items() if k[1] != k[2]}
+        if not ranges:
+            break
+        entries = []
+        for k, (c, lo, hi, _) in enumerate(ranges):
+            v = numeric_value(c)
+            entries.append(F.when(v.between(F.lit(lo), F.lit(hi)),
+                                  F.struct(F.lit(k).alias("k"), _bin(v, lo, hi, by_size).alias("bin"), v.alias("v"))))
+        rows = (df.select(F.explode(F.array(*entries)).alias("e")).where("e IS NOT NULL")
+                .groupBy("e.k", "e.bin").agg(F.count(F.lit(1)).alias("n"), F.min("e.v").alias("lo"), F.max("e.v").alias("hi"))
+                .collect())
+        bins: dict[int, list] = {}
+        for r in sorted(rows, key=lambda r: (r["k"], r["bin"])):
+            bins.setdefault(r["k"], []).append(r)
+        closer: dict = {}
+        for k, ((c, _, _, below), wanted) in enumerate(ranges.items()):
+            for b in bins[k]:
+                inside = {r for r in wanted if below <= r < below + b["n"]}
+                if inside:
+                    closer.setdefault((c, b["lo"], b["hi"], below), set()).update(inside)
+                below += b["n"]
+        ranges, by_size = closer, False
+    return found
 
 
 def exact_quantiles(
     df: DataFrame,
     columns: list[str],
     probs: tuple[float, ...] = (0.25, 0.5, 0.75),
-    accuracy: int = 10000,
-    max_candidates: int = 200000,
-    max_rounds: int = 12,
-    counts: dict[str, int] | None = None,
+    extent: dict[str, tuple[int, float | None, float | None]] | None = None,
 ) -> tuple[dict[str, int], dict[str, dict[float, float | None]]]:
     """Counts and exact linearly interpolated quantiles of numeric columns.
 
     Returns ``(counts, quantiles)`` where ``quantiles[column][p]`` is the value at
     position ``p * (n - 1)`` of the sorted non-null values, or None for an
-    all-null column. Columns with at most ``max_candidates`` non-null values are
-    answered from their (value, count) pairs in one pass; larger ones are
-    narrowed with sketches first. ``counts`` (non-null counts) may be passed in
-    when an earlier pass already has them.
+    all-null column. ``extent`` (count, smallest and largest value of each column) may be passed in
+    when an earlier pass already has it.
     """
     columns = list(dict.fromkeys(columns))
     if not columns:
         return {}, {}
-    delta = 3.0 / accuracy
-    values = {c: numeric_value(c) for c in columns}
+    if extent is None:
+        row = df.agg(*[f(numeric_value(c)).alias(f"{f.__name__}{i}") for i, c in enumerate(columns)
+                       for f in (F.count, F.min, F.max)]).first()
+        extent = {c: (row[f"count{i}"], row[f"min{i}"], row[f"max{i}"]) for i, c in enumerate(columns)}
+    places = {(c, p): p * (extent[c][0] - 1) for c in columns if extent[c][0] for p in probs}
+    ranks: dict[str, set[int]] = {}
+    for (c, _), at in places.items():
+        ranks.setdefault(c, set()).update({math.floor(at), math.ceil(at)})
+    found = _search(df, extent, ranks)
     out: dict[str, dict[float, float | None]] = {c: {p: None for p in probs} for c in columns}
-
-    if counts is None:
-        row = df.agg(*[F.count(values[c]).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-        counts = {c: int(row[f"n{i}"]) for i, c in enumerate(columns)}
-    small = [c for c in columns if 0 < counts[c] <= max_candidates]
-    large = [c for c in columns if counts[c] > max_candidates]
-    if small:
-        vc = _value_counts(df, small)
-        for c in small:
-            n = counts[c]
-            for p in probs:
-                h = p * (n - 1)
-                f = int(math.floor(h))
-                out[c][p] = _lerp(_pick(vc[c], 0, f), _pick(vc[c], 0, min(f + 1, n - 1)), h - f)
-    if not large:
-        return counts, out
-
-    aggs = []
-    for i, c in enumerate(large):
-        qs = []
-        for p in probs:
-            qs += [max(0.0, p - delta), min(1.0, p + delta)]
-        aggs.append(F.percentile_approx(values[c], qs, accuracy).alias(f"a{i}"))
-    first = df.agg(*aggs).first()
-
-    targets: list[_Target] = []
-    for i, c in enumerate(large):
-        n = counts[c]
-        approx = first[f"a{i}"]
-        for j, p in enumerate(probs):
-            h = p * (n - 1)
-            f = int(math.floor(h))
-            t = _Target(c, p, n, ranks=(f, min(f + 1, n - 1)), frac=h - f)
-            t.lo, t.hi = float(approx[2 * j]), float(approx[2 * j + 1])
-            targets.append(t)
-
-    for _ in range(max_rounds):
-        pending = [t for t in targets if not t.done]
-        if not pending:
-            break
-        checks = []
-        for k, t in enumerate(pending):
-            v = values[t.column]
-            lo_cond = (v < F.lit(t.lo)) if t.lo is not None else F.lit(False)
-            hi_cond = (v <= F.lit(t.hi)) if t.hi is not None else v.isNotNull()
-            checks += [
-                F.count_if(lo_cond).alias(f"b{k}"),
-                F.count_if(hi_cond).alias(f"u{k}"),
-                F.approx_count_distinct(F.when(_in_range(v, t.lo, t.hi), v)).alias(f"d{k}"),
-            ]
-        row = df.agg(*checks).first()
-        refine = []
-        for k, t in enumerate(pending):
-            t.below, t.upto = int(row[f"b{k}"]), int(row[f"u{k}"])
-            ok = True
-            if t.below > t.ranks[0]:
-                t.lo, ok = None, False
-            if t.upto < t.ranks[1] + 1:
-                t.hi, ok = None, False
-            if not ok:
-                continue
-            if int(row[f"d{k}"]) * 1.1 + 10 <= max_candidates or t.upto - t.below <= max_candidates:
-                t.done = True
-            else:
-                refine.append(t)
-        if refine:
-            aggs = []
-            for k, t in enumerate(refine):
-                inside = t.upto - t.below
-                q0 = (t.ranks[0] - t.below) / inside
-                q1 = (t.ranks[1] - t.below + 1) / inside
-                v = values[t.column]
-                aggs.append(F.percentile_approx(
-                    F.when(_in_range(v, t.lo, t.hi), v),
-                    [max(0.0, q0 - delta), min(1.0, q1 + delta)], accuracy).alias(f"r{k}"))
-            row = df.agg(*aggs).first()
-            for k, t in enumerate(refine):
-                t.lo, t.hi = float(row[f"r{k}"][0]), float(row[f"r{k}"][1])
-
-    ready = [t for t in targets if t.done]
-    if ready:
-        picks = F.array(*[
-            F.when(_in_range(values[t.column], t.lo, t.hi),
-                   F.struct(F.lit(k).alias("k"), values[t.column].alias("v")))
-            for k, t in enumerate(ready)
-        ])
-        rows = (df.select(F.explode(picks).alias("p")).where(F.col("p").isNotNull())
-                .groupBy("p.k", "p.v").count().collect())
-        for r in rows:
-            ready[r["k"]].candidates.append((r["v"], r["count"]))
-        for t in ready:
-            t.candidates.sort()
-            picked = []
-            for rank in t.ranks:
-                seen = t.below
-                for v, cnt in t.candidates:
-                    seen += cnt
-                    if seen > rank:
-                        picked.append(v)
-                        break
-            t.result = _lerp(picked[0], picked[1], t.frac)
-
-    if any(not t.done for t in targets):
-        raise RuntimeError("quantile search did not converge")
-    for t in targets:
-        out[t.column][t.prob] = t.result
-    return counts, out
+    for (c, p), at in places.items():
+        low = math.floor(at)
+        out[c][p] = _lerp(found[c, low], found[c, math.ceil(at)], at - low)
+    return {c: int(extent[c][0]) for c in columns}, out

@@ -40,17 +40,17 @@ _NOT_BEFORE_WORD = f"(?![{_WORD}])"
 
 # Patterns of the catalog inference (sensitive and encoded columns, units).
 CATALOG_EMAIL = ascii_pattern(r"\b[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\b")
-CATALOG_PHONE = ascii_pattern(r"\(?\d{3}\)?[ \t\n\x0b\f\r.-]?\d{3}[ \t\n\x0b\f\r.-]?\d{4}")
+CATALOG_PHONE = ascii_pattern(r"\(?\d{3}\)?[\s.-]?\d{3}[\s.-]?\d{4}")
 CATALOG_SSN = _NOT_AFTER_WORD + r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + _NOT_BEFORE_WORD
-CATALOG_ENCODED = r"^[A-Za-z0-9+/=]{8,}$"
+CATALOG_ENCODED = r"^[A-Za-z0-9+/=]{8,}\z"
 CATALOG_UNITS = ascii_pattern(r"\b(kg|lbs|m|cm|inches|ft|meter|km|mile)\b")
 
 # Patterns of the profile checks on flagged columns.
 CHECK_EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Z|a-z]{2,}"
 CHECK_CARD = _NOT_AFTER_WORD + r"[0-9]{4}[- ]?[0-9]{4}[- ]?[0-9]{4}[- ]?[0-9]{4}" + _NOT_BEFORE_WORD
 CHECK_PHONE = _NOT_AFTER_WORD + r"[0-9]{3}[-.]?[0-9]{3}[-.]?[0-9]{4}" + _NOT_BEFORE_WORD
-CHECK_HEX = r"^[A-Fa-f0-9]{32,}$"
-CHECK_BASE64 = r"^[A-Za-z0-9+/]{32,}={0,2}$"
+CHECK_HEX = r"^[A-Fa-f0-9]{32,}\z"
+CHECK_BASE64 = r"^[A-Za-z0-9+/]{32,}={0,2}\z"
 
 # Currency: symbols anywhere, or a number beside a currency code or word.
 CURRENCY_SYMBOLS = "$€£¥₹"
@@ -62,9 +62,9 @@ CURRENCY_VALUE = (
 )
 
 # Money text with grouped thousands, after symbols are removed.
-MONEY_FORMAT = r"^[0-9]{1,3}(,[0-9]{3})*(\.[0-9]{2})?$"
+MONEY_FORMAT = r"^[0-9]{1,3}(,[0-9]{3})*(\.[0-9]{2})?\z"
 MONEY_SYMBOLS = "$€£₹"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def has_match(c: Column, pattern: str) -> Column:

@@ -4,7 +4,8 @@ The folder holds one Parquet table per name: the raw datasets (``patients``,
 ``prescriptions``, ``stock_lines``, ``dispense_events``), the saved rule set
 (``column_rules``), a person's edits (``rule_edits``), the source master, the
 drug dictionary, the stored drug pages and the landing-zone listing. Jobs that
-write results put them in a fresh folder under ``spark.checkpoint.dir``.
+write results put them under ``spark.checkpoint.dir``: reports in a fresh folder per run, and
+the curated zone, the rule table, the drug dictionary and the streams' tables where later runs find them.
 """
 
 from __future__ import annotations
@@ -19,20 +20,16 @@ from .operators import rules as rl
 from .operators import scoring as sc
 from .operators import stats as st
 from .plans import profile as pf
-from .session import new_output_dir
+from .session import new_output_dir, stored
 from .functions.text import qcol
-from .sources.tables import RAW_DATASETS, Dataset, read_table, read_zone, spread
+from .sources.store import lasting_dir, latest_version, next_version, replace, upsert_log
+from .sources.tables import RAW_DATASETS, Dataset, read_table, read_zone
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _big(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A data table, spread over the cores when its scan has few partitions."""
-    return spread(read_table(spark, root, name))
-
-
 def load_rules(spark: SparkSession, root: str) -> DataFrame:
     """The saved rule set with a person's edits applied."""
     return rl.apply_catalog_edits(read_table(spark, root, "column_rules"), read_table(spark, root, "rule_edits"))
@@ -85,7 +82,7 @@ def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_duplicate_columns(spark: SparkSession, root: str) -> DataFrame:
     """stock_lines with cleaned headers and only the first of colliding columns."""
-    return chk.drop_duplicate_columns(_big(spark, root, "stock_lines"))
+    return chk.drop_duplicate_columns(read_table(spark, root, "stock_lines"))
 
 
 def flagged_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -152,12 +149,12 @@ def normalize_null_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def currency_format_valid(spark: SparkSession, root: str) -> DataFrame:
     """Validity of each distinct claim amount text as grouped-thousands money."""
-    return chk.currency_format_valid(_big(spark, root, "dispense_events"), "claim_amount")
+    return chk.currency_format_valid(read_table(spark, root, "dispense_events"), "claim_amount")
 
 
 def currency_check(spark: SparkSession, root: str) -> DataFrame:
     """Invalid, negative and zero claim amounts with their shares of all rows."""
-    return chk.currency_check(_big(spark, root, "dispense_events"), "claim_amount")
+    return chk.currency_check(read_table(spark, root, "dispense_events"), "claim_amount")
 
 
 # ---------------------------------------------------------------- statistics
@@ -200,7 +197,8 @@ def profile_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _raw_profile(spark: SparkSession, root: str) -> pf.ZoneProfile:
-    return pf.profile_zone(spark, raw_zone(spark, root), load_rules(spark, root), "raw")
+    datasets, failed = pf.open_zone(spark, root)
+    return pf.profile_zone(spark, datasets, load_rules(spark, root), "raw", failed)
 
 
 def quality_score(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +216,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     out = new_output_dir(spark, "quality_report")
     paths = pf.write_profile(_raw_profile(spark, root), out)
     return spark.read.parquet(paths["report"]).select(
-        "zone", "dataset", "section", "column_name", "item", "metric", "num_value", "text_value")
+        "zone", "dataset", "section", "column_name", "item", "other_column", "metric", "num_value", "text_value")
 
 
 def profile_raw_zone(spark: SparkSession, root: str) -> DataFrame:
@@ -231,7 +229,7 @@ def profile_raw_zone(spark: SparkSession, root: str) -> DataFrame:
 def quality_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Dataset scores rolled up to the source that delivers them."""
     rules = load_rules(spark, root)
-    score = pf.profile_zone(spark, raw_zone(spark, root), rules, "raw").score
+    score = _raw_profile(spark, root).score
     names = rl.dataset_names_df(spark, RAW_DATASETS)
     source = (rl.bind_rules(rules, names).groupBy("dataset")
               .agg(F.min(F.trim(F.col("source_name"))).alias("source_name")))
@@ -384,14 +382,13 @@ def similar_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_catalog_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the inferred catalog into the saved rules; writes the merged rule table."""
+    """Merge the inferred catalog into the stored rule table; returns each rule's key, status and main flags."""
     from .operators import catalog as cg
 
     saved = load_rules(spark, root)
-    merged = cg.upsert_catalog(saved, inferred_catalog(spark, root))
-    out = new_output_dir(spark, "upsert_catalog_rows")
-    merged.write.mode("overwrite").parquet(f"{out}/rules")
-    return spark.read.parquet(f"{out}/rules")
+    inferred = stored(inferred_catalog(spark, root), "catalog")
+    replace(cg.merged_rules(saved, inferred), lasting_dir(spark, "rules", root))
+    return cg.upsert_catalog(saved, inferred)
 
 
 # ---------------------------------------------------------------- repair
@@ -408,15 +405,15 @@ def fuzzy_correct_names(spark: SparkSession, root: str) -> DataFrame:
     """Best dictionary match of every distinct stock product name, and the corrected name."""
     from .operators import matching as mt
 
-    return mt.corrections(_big(spark, root, "stock_lines"), read_table(spark, root, "drug_dictionary"),
-                          "product_name")
+    return mt.corrections(read_table(spark, root, "stock_lines"), read_table(spark, root, "drug_dictionary"),
+                          "product_name", least=0)
 
 
 def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct stock expiry date rewritten as MM/DD/YYYY where a format reads it."""
     from .operators import repair as rp
 
-    return rp.normalize_dates(_big(spark, root, "stock_lines"), "expiry_date")
+    return rp.normalize_dates(read_table(spark, root, "stock_lines"), "expiry_date")
 
 
 def cap_outliers(spark: SparkSession, root: str) -> DataFrame:
@@ -455,8 +452,8 @@ def fill_missing_dates(spark: SparkSession, root: str) -> DataFrame:
     """Dispense rows with missing encounter dates filled by a date in 2010 to 2023."""
     from .operators import repair as rp
 
-    df = _big(spark, root, "dispense_events")
-    filled = rp.fill_missing_dates(df, "encounter_date")
+    df = read_table(spark, root, "dispense_events")
+    filled = rp.fill_missing_dates(df, "encounter_date", seed_cols=["dispence_id", "loaded_at"])
     return df.select("dispence_id", "loaded_at", filled.alias("encounter_date"))
 
 
@@ -481,22 +478,24 @@ def _repair(spark: SparkSession, root: str, rules: DataFrame, out: str) -> dict:
 
 def repair_raw_zone(spark: SparkSession, root: str) -> DataFrame:
     """Repair every raw dataset into the curated zone; returns the manifest."""
-    out = new_output_dir(spark, "repair_raw_zone")
+    out = next_version(spark, lasting_dir(spark, "curated_zone", root))
     paths = _repair(spark, root, load_rules(spark, root), out)
     return spark.read.parquet(paths["manifest"])
 
 
-def _curated_profile(spark: SparkSession, root: str, rules: DataFrame, out: str):
-    paths = _repair(spark, root, rules, out)
-    zone = read_zone(spark, paths["curated"], RAW_DATASETS)
-    return pf.profile_zone(spark, zone, rules, "curated")
+def _profile_curated(spark: SparkSession, folder: str, rules: DataFrame) -> pf.ZoneProfile:
+    datasets, failed = pf.open_zone(spark, folder)
+    return pf.profile_zone(spark, datasets, rules, "curated", failed)
 
 
 def profile_curated_zone(spark: SparkSession, root: str) -> DataFrame:
-    """Profile the curated zone written by the repair job; returns its scores."""
-    out = new_output_dir(spark, "profile_curated_zone")
-    profile = _curated_profile(spark, root, load_rules(spark, root), out)
-    paths = pf.write_profile(profile, f"{out}/report")
+    """Profile the curated zone as the last repair left it (repairing first if none has run); returns its scores."""
+    zone = lasting_dir(spark, "curated_zone", root)
+    if latest_version(spark, zone, "manifest/_SUCCESS") is None:
+        repair_raw_zone(spark, root)
+    latest = latest_version(spark, zone, "manifest/_SUCCESS")
+    profile = _profile_curated(spark, f"{latest}/curated", load_rules(spark, root))
+    paths = pf.write_profile(profile, new_output_dir(spark, "profile_curated_zone"))
     return spark.read.parquet(paths["score"])
 
 
@@ -511,10 +510,10 @@ def curate_and_rescore(spark: SparkSession, root: str) -> DataFrame:
     rules = rl.apply_catalog_edits(as_rules, read_table(spark, root, "rule_edits"))
     rules.write.mode("overwrite").parquet(f"{out}/rules")
     rules = spark.read.parquet(f"{out}/rules")
-    known = [d for d in raw_zone(spark, root)]
-    raw = pf.profile_zone(spark, known, rules, "raw")
+    datasets, failed = pf.open_zone(spark, root)
+    raw = pf.profile_zone(spark, datasets, rules, "raw", failed)
     raw_paths = pf.write_profile(raw, f"{out}/report")
-    cur = _curated_profile(spark, root, rules, f"{out}/repair")
+    cur = _profile_curated(spark, _repair(spark, root, rules, f"{out}/repair")["curated"], rules)
     cur_paths = pf.write_profile(cur, f"{out}/report")
     r = spark.read.parquet(raw_paths["score"]).select("dataset", F.col("overall_score").alias("raw_score"))
     c = spark.read.parquet(cur_paths["score"]).select("dataset", F.col("overall_score").alias("curated_score"))
@@ -540,7 +539,7 @@ def dictionary_coverage(spark: SparkSession, root: str) -> DataFrame:
              .join(fixes, F.col("_v") == F.col("_k"), "left"))
         null_name = F.col("_v").isNull() | (F.col("_norm") == "")
         exact = ~null_name & F.col("_exact").isNotNull()
-        fuzzy = ~null_name & ~exact & (F.col("best_score") > mt.ACCEPT_ABOVE)
+        fuzzy = ~null_name & ~exact & F.col("best_score").isNotNull()
         frames.append(j.agg(
             F.count(F.lit(1)).alias("rows"), F.count_if(exact).alias("exact"), F.count_if(fuzzy).alias("fuzzy"),
             F.count_if(~null_name & ~exact & ~fuzzy).alias("unmatched"), F.count_if(null_name).alias("null_name"),
@@ -554,14 +553,19 @@ def dictionary_coverage(spark: SparkSession, root: str) -> DataFrame:
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
     from .operators import pages as pg
 
-    return pg.parse_pages(pg.stored_pages(_big(spark, root, "drug_pages")))
+    return pg.parse_pages(pg.stored_pages(read_table(spark, root, "drug_pages")))
+
+
+def _parsed_once(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed pages for jobs that read them several times."""
+    return stored(_parsed(spark, root), "parsed_pages")
 
 
 def latest_page_fetch(spark: SparkSession, root: str) -> DataFrame:
     """One row per url: its latest fetch, the number of fetches, and whether it failed."""
     from .operators import pages as pg
 
-    return pg.latest_page_fetch(_big(spark, root, "drug_pages"))
+    return pg.latest_page_fetch(read_table(spark, root, "drug_pages"))
 
 
 def extract_nav_links(spark: SparkSession, root: str) -> DataFrame:
@@ -575,7 +579,7 @@ def expand_nav_links(spark: SparkSession, root: str) -> DataFrame:
     """Secondary paging links found one hop from each first-level paging link."""
     from .operators import pages as pg
 
-    parsed = _parsed(spark, root)
+    parsed = _parsed_once(spark, root)
     level1 = pg.nav_links(parsed).select("link")
     return pg.expand_links(level1, parsed).select(F.col("link").alias("source_url"), "position",
                                                   F.col("found").alias("link"))
@@ -610,7 +614,7 @@ def combine_link_lists(spark: SparkSession, root: str) -> DataFrame:
     """First- and second-level paging links as one ordered list, repeats kept."""
     from .operators import pages as pg
 
-    parsed = _parsed(spark, root)
+    parsed = _parsed_once(spark, root)
     l1, l2 = _two_levels(parsed, pg.nav_links(parsed))
     return (l1.select(F.col("l1_seq").alias("seq"), F.lit(1).alias("level"), "link")
             .unionByName(l2.select(F.col("l2_seq").alias("seq"), F.lit(2).alias("level"),
@@ -620,7 +624,7 @@ def combine_link_lists(spark: SparkSession, root: str) -> DataFrame:
 def _collected_links(spark: SparkSession, root: str):
     from .operators import pages as pg
 
-    parsed = _parsed(spark, root)
+    parsed = _parsed_once(spark, root)
     starts = pg.start_pages(parsed)
     l1, l2 = _two_levels(parsed, pg.nav_links(starts))
     links = (l1.select(F.col("l1_seq").alias("seq"), F.lit(1).alias("level"), F.col("url").alias("source_url"),
@@ -647,7 +651,7 @@ def _harvest(spark: SparkSession, root: str) -> DataFrame:
     lists = pg.list_links(parsed).select(F.col("url").alias("_page"), F.col("position").alias("d_pos"),
                                          F.col("link").alias("detail"))
     details = links.select(F.col("seq").alias("c_seq"), "link").join(lists, F.col("link") == F.col("_page"))
-    latest = pg.latest_page_fetch(_big(spark, root, "drug_pages")).where(~F.col("failed"))
+    latest = pg.latest_page_fetch(read_table(spark, root, "drug_pages")).where(~F.col("failed"))
     found = details.join(latest.select(F.col("url").alias("detail")), "detail", "left_semi")
     found = found.join(pg.drug_records(parsed).withColumnRenamed("url", "detail"), "detail")
     return pg.number_rows(found, ["c_seq"], ["d_pos"], "n")
@@ -660,17 +664,14 @@ def harvest_drug_dictionary(spark: SparkSession, root: str) -> DataFrame:
     top = dictionary.agg(F.coalesce(F.max("entry_no"), F.lit(0))).first()[0]
     new = _harvest(spark, root).select((F.col("n") + F.lit(top)).alias("entry_no"), "drug_name",
                                        "generic_name", "drug_class")
-    out = new_output_dir(spark, "harvest_drug_dictionary")
-    dictionary.write.mode("overwrite").parquet(f"{out}/dictionary")
-    new.write.mode("append").parquet(f"{out}/dictionary")
-    return spark.read.parquet(f"{out}/dictionary")
+    return replace(dictionary.unionByName(new), lasting_dir(spark, "drug_dictionary", root))
 
 
 def reachable_drug_pages(spark: SparkSession, root: str) -> DataFrame:
     """Stored pages reachable from the index pages, with their hop distance."""
     from .operators import pages as pg
 
-    return pg.reachable(_parsed(spark, root))
+    return pg.reachable(_parsed_once(spark, root))
 
 
 # ---------------------------------------------------------------- graph
@@ -708,7 +709,7 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Per pharmacy, dispense rows that arrived more than 30 days after their encounter."""
     from .operators import audits as au
 
-    return au.late_arrivals(_big(spark, root, "dispense_events"))
+    return au.late_arrivals(read_table(spark, root, "dispense_events"))
 
 
 def sensitive_data_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -726,7 +727,7 @@ def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
 
     rx = read_table(spark, root, "prescriptions")
     patients = read_table(spark, root, "patients")
-    stock = _big(spark, root, "stock_lines")
+    stock = read_table(spark, root, "stock_lines")
     cust = au.orphans(rx, F.col("customer_id"), is_missing(F.col("customer_id"), T.StringType()),
                       patients, present(F.col("customer_id"), T.StringType()), "customer")
     med = au.orphans(rx, F.col("medication_id").cast("double"),
@@ -779,22 +780,22 @@ def stream_dedup_dispense(spark: SparkSession, root: str) -> DataFrame:
     """Current version per dispense id, kept by a checkpointed stream in an upserted table."""
     from .streaming import dispense as sd
 
-    out = new_output_dir(spark, "stream_dedup_dispense")
+    out = lasting_dir(spark, "stream_dedup_dispense", root)
     agg = sd.dispense_versions(_stream(spark, root, "dispense_events"))
-    sd.run_available(agg.writeStream.outputMode("update").foreachBatch(sd.batch_log_writer(f"{out}/table")),
+    sd.run_available(agg.writeStream.outputMode("update").foreachBatch(sd.batch_log_writer(f"{out}/log")),
                      f"{out}/checkpoint")
-    return sd.dedup_result(spark.read.parquet(f"{out}/table"))
+    return upsert_log(spark, f"{out}/log", f"{out}/table", "dispence_id").select("dispence_id", *sd.DEDUP_COLUMNS, "versions")
 
 
 def stream_quality_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Rows and defects per arrival day, updated as dispense rows stream in."""
     from .streaming import dispense as sd
 
-    out = new_output_dir(spark, "stream_quality_by_day")
+    out = lasting_dir(spark, "stream_quality_by_day", root)
     agg = sd.day_quality(_stream(spark, root, "dispense_events"))
-    sd.run_available(agg.writeStream.outputMode("update").foreachBatch(sd.batch_log_writer(f"{out}/table")),
+    sd.run_available(agg.writeStream.outputMode("update").foreachBatch(sd.batch_log_writer(f"{out}/log")),
                      f"{out}/checkpoint")
-    cur = sd.current_rows(spark.read.parquet(f"{out}/table"), "day")
+    cur = upsert_log(spark, f"{out}/log", f"{out}/table", "day")
     return cur.select("day", *[F.col(c).cast("bigint") for c in
                                ("rows", "missing_status", "bad_date", "email_rows", "missing_hash")])
 
@@ -803,7 +804,7 @@ def stream_curate_dispense(spark: SparkSession, root: str) -> DataFrame:
     """Arriving dispense rows repaired into a curated folder partitioned by arrival day."""
     from .streaming import dispense as sd
 
-    out = new_output_dir(spark, "stream_curate_dispense")
+    out = lasting_dir(spark, "stream_curate_dispense", root)
     dictionary = read_table(spark, root, "drug_dictionary")
     stream = _stream(spark, root, "dispense_events")
     sd.run_available(stream.writeStream.foreachBatch(sd.curate_writer(f"{out}/curated", dictionary)),
@@ -817,7 +818,7 @@ def stream_harvest_dictionary(spark: SparkSession, root: str) -> DataFrame:
     from .streaming import dispense as sd
     from .streaming import pages as sp
 
-    out = new_output_dir(spark, "stream_harvest_dictionary")
+    out = lasting_dir(spark, "stream_harvest_dictionary", root)
     records = sp.detail_records(_stream(spark, root, "drug_pages"))
     sd.run_available(records.writeStream.format("parquet").option("path", f"{out}/records").outputMode("append"),
                      f"{out}/checkpoint")

@@ -21,8 +21,9 @@ from ..functions.dates import CATALOG_FORMATS, first_format, parse_with
 from ..functions.quantiles import numeric_value
 from ..functions.text import (
     CATALOG_EMAIL, CATALOG_ENCODED, CATALOG_PHONE, CATALOG_SSN, CATALOG_UNITS, CURRENCY_VALUE,
-    as_text, has_match, is_fractional, is_integral, is_missing, is_number, is_text, present, qcol,
+    as_text, clean_name_expr, has_match, is_fractional, is_integral, is_missing, is_number, is_text, present, qcol,
 )
+from ..session import stored
 from ..sources.tables import ORDER_FILE, ORDER_ROW, Dataset
 
 ALL_FACTS = frozenset({
@@ -101,6 +102,15 @@ def sequence_steps(ds: Dataset, columns: list[str]) -> dict[str, bool]:
     return {c: bool(r[f"n{i}"] > 0 and r[f"bad{i}"] == 0) for i, c in enumerate(columns)}
 
 
+def _key(c: F.Column, dtype: T.DataType) -> F.Column:
+    """A fixed-size stand-in for a value, equal for equal values only.
+
+    Numbers keep their shortest exact text; texts become a 256-bit digest, so that long ones are not shuffled.
+    """
+    value = present(c, dtype)
+    return F.unhex(F.sha2(value.cast("binary"), 256)) if is_text(dtype) else value.cast("string").cast("binary")
+
+
 def _cells(ds: Dataset, cols: list[str], with_order: bool) -> DataFrame:
     """One row per (column, cell): column index, kind, text form, numeric form, missing flag."""
     entries = []
@@ -111,7 +121,7 @@ def _cells(ds: Dataset, cols: list[str], with_order: bool) -> DataFrame:
         entries.append(F.struct(
             F.lit(i).alias("i"), F.lit(kind).alias("kind"),
             as_text(c, dtype).alias("t"),
-            as_text(present(c, dtype), dtype).alias("key"),
+            _key(c, dtype).alias("key"),
             (numeric_value(name) if kind == "num" else F.lit(None).cast("double")).alias("x"),
             is_missing(c, dtype).alias("miss"),
         ))
@@ -217,8 +227,13 @@ def facts_table(spark: SparkSession, datasets: list[Dataset], facts=ALL_FACTS) -
 
 
 def head_sample(ds: Dataset, n: int = 100) -> Dataset:
-    """The first n rows in stored order (a top-k, not a sort of the whole table)."""
-    return Dataset(ds.name, ds.df.orderBy(F.col(ORDER_FILE), F.col(ORDER_ROW)).limit(n))
+    """The first n rows in stored order, from the first files that hold them.
+
+    Only row numbers below n are read, so the top-k sorts n rows a file instead of the whole table.
+    The sample is stored, since several facts are taken from it.
+    """
+    first = ds.df.where(F.col(ORDER_ROW) < n).orderBy(ORDER_FILE, ORDER_ROW).limit(n)
+    return Dataset(ds.name, stored(first, "head"))
 
 
 def foreign_key_overlaps(ds: Dataset) -> DataFrame:
@@ -307,6 +322,18 @@ def build_catalog(facts: DataFrame, dataset_sources: DataFrame, master: DataFram
     return similar_columns(cat).select(*CATALOG_COLUMNS)
 
 
+def merged_rules(saved: DataFrame, inferred: DataFrame) -> DataFrame:
+    """Saved rules as they are, and a rule with all its flags for every inferred column they lack."""
+    from .rules import FLAGS
+
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.withColumn("_file", F.lower(F.trim("file_name"))).withColumn("_column", clean_name_expr(F.col("column_name")))
+
+    new = keyed(inferred.withColumnRenamed("is_default", "default_flag")).join(
+        keyed(saved).select("_file", "_column"), ["_file", "_column"], "left_anti")
+    return saved.unionByName(new.select("source_name", "file_name", F.col("_column").alias("column_name"), "column_sequence", *FLAGS))
+
+
 MERGE_FLAGS = ("is_mandatory", "is_unique", "sensitive", "encrypted")
 
 
@@ -319,10 +346,11 @@ def upsert_catalog(saved: DataFrame, inferred: DataFrame, flags=MERGE_FLAGS) ->
     """
     from ..functions.text import strip_ws
 
-    s = (saved.select(F.lower(strip_ws(F.col("file_name"))).alias("file_name"), "column_name", *flags)
+    clean = clean_name_expr(F.col("column_name")).alias("column_name")
+    s = (saved.select(F.lower(strip_ws(F.col("file_name"))).alias("file_name"), clean, *flags)
          .groupBy("file_name", "column_name").agg(*[F.bool_or(f).alias(f"s_{f}") for f in flags])
          .withColumn("_s", F.lit(True)))
-    i = (inferred.select(F.lower(strip_ws(F.col("file_name"))).alias("file_name"), "column_name", *flags)
+    i = (inferred.select(F.lower(strip_ws(F.col("file_name"))).alias("file_name"), clean, *flags)
          .groupBy("file_name", "column_name").agg(*[F.bool_or(f).alias(f"i_{f}") for f in flags])
          .withColumn("_i", F.lit(True)))
     j = s.join(i, ["file_name", "column_name"], "full_outer")

@@ -11,13 +11,13 @@ other than ASCII letters and digits made one space, trimmed):
 the largest of these, rounded half up. A name is corrected when its best score
 is above 80; ties go to the smallest dictionary entry number.
 
-Scoring every name against every entry does not scale, so candidates are
-blocked by shared padded trigrams of the plain and word-sorted forms. The
-q-gram lemma makes this exact: strings with edit distance ``k`` share at least
-``L + 2 - 3k`` padded trigrams, so any pair scoring above 66.67 shares one.
-Names whose best blocked score is below 68 (or that have no candidate) are
-compared with the whole dictionary, whose size is checked before it is
-broadcast.
+Scoring every name against every entry does not scale, so candidates come from
+shared trigrams. The q-gram lemma makes this exact: padded texts of up to L
+characters with edit distance k share at least L + 2 - 3k trigrams, counting repeats.
+The score wanted limits k, so pairs that share fewer are never scored. A text inside a longer
+one shares all its inner trigrams. Trigrams find every match from ``BLOCKED_SCORE`` up; where lower scores
+are asked for as well, names without such a match are compared with all entries that
+their length allows.
 """
 
 from __future__ import annotations
@@ -26,11 +26,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import qcol
+from ..session import stored
 
-# Largest dictionary (distinct normalised names) that is broadcast to every task.
-MAX_BROADCAST_ENTRIES = 2_000_000
-# Blocked scores at or above this are provably the global best.
-EXACT_BLOCKED_SCORE = 68
+# The lowest score at which two names are sure to share a trigram.
+BLOCKED_SCORE = 68
 ACCEPT_ABOVE = 80
 
 
@@ -43,10 +42,10 @@ def sorted_words(c: Column) -> Column:
 
 
 def trigrams(c: Column) -> Column:
-    """Distinct padded trigrams of a normalised name."""
+    """Padded trigrams of a normalised name; a repeated one carries its number, so that sets count repeats."""
     padded = F.concat(F.lit("##"), c, F.lit("##"))
-    n = F.length(padded) - 2
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(padded, i, 3)))
+    grams = F.transform(F.sequence(F.lit(1), F.length(c) + 2), lambda i: F.substring(padded, i, 3))
+    return F.transform(grams, lambda g, i: F.concat(g, F.size(F.filter(F.slice(grams, 1, i + 1), lambda x: x == g)).cast("string")))
 
 
 def score(a: Column, b: Column, sa: Column, sb: Column) -> Column:
@@ -72,110 +71,89 @@ def dictionary_lookup_names(dictionary: DataFrame, name_col: str = "drug_name")
             .select("norm_name", F.col("e.entry_no").alias("entry_no"), F.col("e.drug_name").alias("drug_name")))
 
 
-_ENTRY_BITS = 40
+def _grams(df: DataFrame, plain: str, words: str, *keep: str) -> DataFrame:
+    """One row per trigram of the plain (0) and the word-sorted (1) form."""
+    return df.select(*keep, F.explode(F.array(F.struct(F.lit(0).alias("form"), trigrams(F.col(plain)).alias("gs")),
+                                              F.struct(F.lit(1).alias("form"), trigrams(F.col(words)).alias("gs")))).alias("f")
+                     ).select(*keep, "f.form", F.explode("f.gs").alias("g"))
 
 
-def _packed(score_col: Column, entry: Column) -> Column:
-    """Score and entry number in one long whose maximum is the best score, smallest entry on ties."""
-    return score_col.cast("long") * F.lit(1 << _ENTRY_BITS) + (F.lit((1 << _ENTRY_BITS) - 1) - entry)
+def _candidates(names: DataFrame, lookup: DataFrame, least: int) -> DataFrame:
+    """(norm, d_norm) of all pairs that can score ``least`` or more, which must be ``BLOCKED_SCORE`` at least."""
+    shared = (_grams(names, "norm", "sorted", "norm").join(_grams(lookup, "d_norm", "d_sorted", "d_norm"), ["form", "g"])
+              .groupBy("norm", "d_norm").agg(F.count_if(F.col("form") == 0).alias("plain"), F.count_if(F.col("form") == 1).alias("words")))
+    longer = F.greatest(F.length("norm"), F.length("d_norm"))
+    shorter = F.least(F.length("norm"), F.length("d_norm"))
 
+    def enough(n: str, top: float) -> Column:
+        edits = F.floor(longer * F.lit(1 - (least - 0.5) / top) + 1e-9)
+        return F.col(n) >= longer + 2 - 3 * edits
 
-def _unpacked(packed: Column) -> list[Column]:
-    return [F.shiftright(packed, _ENTRY_BITS).cast("int").alias("best_score"),
-            (F.lit((1 << _ENTRY_BITS) - 1) - F.col("b").bitwiseAND(F.lit((1 << _ENTRY_BITS) - 1))).alias("best_entry_no")]
+    inside = (F.col("plain") >= shorter - 2) & (longer >= shorter * 1.5) & (longer <= shorter * 8)
+    return shared.where(enough("plain", 100) | enough("words", 95) | inside).select("norm", "d_norm")
 
 
-def best_matches(names: DataFrame, dictionary: DataFrame, name_col: str = "drug_name",
-                 max_entries: int = MAX_BROADCAST_ENTRIES) -> DataFrame:
-    """Best dictionary entry per distinct name.
+def _best(pairs: DataFrame) -> DataFrame:
+    """The best entry per norm; the smallest entry number wins ties."""
+    s = score(F.col("norm"), F.col("d_norm"), F.col("sorted"), F.col("d_sorted"))
+    best = F.max(F.struct(s.alias("s"), (-F.col("d_entry")).alias("e"), F.col("d_name").alias("n")))
+    return (pairs.groupBy("norm").agg(best.alias("b"))
+            .select("norm", F.col("b.s").alias("best_score"), (-F.col("b.e")).alias("best_entry_no"), F.col("b.n").alias("best_name")))
+
+
+def best_matches(names: DataFrame, dictionary: DataFrame, name_col: str = "drug_name", least: int = 0) -> DataFrame:
+    """Best dictionary entry per distinct name that scores ``least`` or more.
 
     ``names`` has one column ``name``. Returns name, norm, best_entry_no,
-    best_score, best_name for names whose normalised form is not empty. The
-    distinct names and the blocked bests are checkpointed once, since both
-    the proven and the remaining names are read from them.
+    best_score, best_name for names whose normalised form is not empty. Tables are stored
+    where several joins read them, which also lets Spark choose each join by their true size.
     """
     lookup = dictionary_lookup_names(dictionary, name_col).select(
-        F.col("norm_name").alias("d_norm"), F.col("entry_no").alias("d_entry"),
-        F.col("drug_name").alias("d_name"))
-    lookup = lookup.withColumn("d_sorted", sorted_words(F.col("d_norm"))).checkpoint(eager=True)
-    size = lookup.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("d_norm")).alias("len")).first()
-    if size["n"] > max_entries:
-        raise ValueError(f"dictionary of {size['n']} names exceeds the broadcast bound {max_entries}")
-    max_len = size["len"] or 0
-    lookup_b = F.broadcast(lookup)
-    # Entries per trigram of the dictionary (plain and word-sorted forms).
-    gram_lists = F.broadcast(
-        lookup.select("d_entry", F.explode(F.array_distinct(F.concat(trigrams(F.col("d_norm")),
-                                                                     trigrams(F.col("d_sorted"))))).alias("g"))
-        .groupBy("g").agg(F.collect_set("d_entry").alias("es")))
-
-    n = (names.where(F.col("name").isNotNull()).distinct()
-         .select("name", normalize_name(F.col("name")).alias("norm"))
-         .where(F.col("norm") != "")
-         .withColumn("sorted", sorted_words(F.col("norm")))).checkpoint(eager=True)
-    # A name equal to a dictionary name scores 100 with that name's earliest entry,
-    # and no other entry can reach 100 (sorted words give at most 95, containment
-    # 90), so exact names are settled by an equi-join and skip candidate search.
-    exact = n.join(lookup_b.select(F.col("d_norm").alias("norm"), "d_entry", "d_name"), "norm").select(
-        "name", "norm", F.lit(100).alias("best_score"), F.col("d_entry").alias("best_entry_no"),
-        F.col("d_name").alias("best_name"))
-    n = n.join(exact.select("name"), "name", "left_anti")
-    keys = ["name", "norm", "sorted"]
-    n_grams = n.select(*keys, F.explode(F.array_distinct(F.concat(trigrams(F.col("norm")),
-                                                                  trigrams(F.col("sorted"))))).alias("g"))
-    # One shuffle of name trigrams gathers each name's candidate set; exploding,
-    # scoring and keeping the best then stay within the name's partition.
-    cand = (n_grams.join(gram_lists, "g").groupBy(*keys)
-            .agg(F.array_distinct(F.flatten(F.collect_list("es"))).alias("cands"))
-            .select(*keys, F.explode("cands").alias("d_entry")))
-    scored = (cand.join(lookup_b, "d_entry")
-              .select(*keys, "d_entry", "d_name",
-                      score(F.col("norm"), F.col("d_norm"), F.col("sorted"), F.col("d_sorted")).alias("s")))
-    names_of = F.broadcast(lookup.select(F.col("d_entry").alias("best_entry_no"), F.col("d_name").alias("best_name")))
-    blocked = (scored.groupBy(*keys).agg(F.max(_packed(F.col("s"), F.col("d_entry"))).alias("b"))
-               .select("name", "norm", *_unpacked(F.col("b"))).join(names_of, "best_entry_no")
-               .select("name", "norm", "best_score", "best_entry_no", "best_name")).checkpoint(eager=True)
-
-    sure = blocked.where(F.col("best_score") >= EXACT_BLOCKED_SCORE)
-    # Remaining names are compared with every entry that their length allows:
-    # a score s needs 100 * shorter / longer >= s - 0.5, since the edit distance
-    # is at least the length difference.
-    floor = F.coalesce(F.col("best_score"), F.lit(0)).cast("double") - 0.5
-    length = F.length("norm")
-    lo = F.when(floor > 0, F.ceil(length * floor / 100.0)).otherwise(F.lit(1))
-    hi = F.when(floor > 0, F.floor(length * 100.0 / floor)).otherwise(F.lit(max_len))
-    rest = (n.join(blocked.select("name", "best_score"), "name", "left")
-            .where(F.col("best_score").isNull() | (F.col("best_score") < EXACT_BLOCKED_SCORE))
-            .select("name", "norm", "sorted",
-                    F.explode(F.sequence(F.greatest(lo, F.lit(1)).cast("int"),
-                                         F.least(hi, F.lit(max_len)).cast("int"))).alias("d_len")))
-    by_length = F.broadcast(lookup.withColumn("d_len", F.length("d_norm")))
-    full = (rest.join(by_length, "d_len")
-            .select("name", "norm", "d_entry",
-                    score(F.col("norm"), F.col("d_norm"), F.col("sorted"), F.col("d_sorted")).alias("s"))
-            .groupBy("name", "norm").agg(F.max(_packed(F.col("s"), F.col("d_entry"))).alias("b"))
-            .select("name", "norm", *_unpacked(F.col("b"))).join(names_of, "best_entry_no")
-            .select("name", "norm", "best_score", "best_entry_no", "best_name"))
-    return exact.unionByName(sure).unionByName(full)
-
-
-def corrections(values: DataFrame, dictionary: DataFrame, column: str) -> DataFrame:
-    """One row per distinct non-null value of ``column`` with a non-empty normalised form:
+        F.col("norm_name").alias("d_norm"), F.col("entry_no").alias("d_entry"), F.col("drug_name").alias("d_name"))
+    lookup = stored(lookup.withColumn("d_sorted", sorted_words(F.col("d_norm"))), "dictionary")
+    raw = stored(names.where(F.col("name").isNotNull()).distinct().select("name", normalize_name(F.col("name")).alias("norm"))
+                 .where(F.col("norm") != ""), "names")
+    norms = raw.select("norm").distinct().withColumn("sorted", sorted_words(F.col("norm")))
+    # A name equal to a dictionary name scores 100 with that name's earliest entry. From 200 characters on,
+    # other entries can round to 100 too, so only shorter names are settled by an equi-join.
+    same = norms.join(lookup, (F.col("norm") == F.col("d_norm")) & (F.length("norm") < 200))
+    exact = same.select("norm", F.lit(100).alias("best_score"), F.col("d_entry").alias("best_entry_no"), F.col("d_name").alias("best_name"))
+    rest = stored(norms.join(exact.select("norm"), "norm", "left_anti"), "names")
+    near = _candidates(rest, lookup, max(least, BLOCKED_SCORE))
+    found = _best(near.join(rest, "norm").join(lookup, "d_norm"))
+    if least < BLOCKED_SCORE:
+        found = stored(found, "matches")
+        poor = rest.join(found.select("norm", "best_score"), "norm", "left").where("best_score IS NULL OR best_score < %d" % BLOCKED_SCORE)
+        found = found.where(F.col("best_score") >= BLOCKED_SCORE).unionByName(_full_search(poor, lookup))
+    found = found.where(F.col("best_score") >= least)
+    return raw.join(exact.unionByName(found), "norm").select("name", "norm", "best_entry_no", "best_score", "best_name")
+
+
+def _full_search(names: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The best entry of names that score below ``BLOCKED_SCORE`` with all of them.
+
+    ``names`` has the best score so far, or null. An edit distance is at least the difference in length, so a better
+    score s needs 100 * shorter / longer >= s - 0.5, and names are joined to the entries of such lengths.
+    """
+    sized = lookup.withColumn("d_len", F.length("d_norm"))
+    longest = sized.agg(F.max("d_len")).first()[0] or 0
+    length, floor = F.length("norm"), F.greatest(F.coalesce("best_score", F.lit(0)) - 0.5, F.lit(0.5))
+    first = F.greatest(F.ceil(length * floor / 100), F.lit(1)).cast("int")
+    last = F.least(F.floor(length * 100 / floor), F.lit(longest)).cast("int")
+    lengths = F.when(first <= last, F.sequence(first, last))
+    return _best(names.select("norm", "sorted", F.explode(lengths).alias("d_len")).join(sized, "d_len"))
+
+
+def corrections(values: DataFrame, dictionary: DataFrame, column: str, least: int = ACCEPT_ABOVE + 1) -> DataFrame:
+    """One row per distinct non-null value of ``column`` whose best match scores ``least`` or more:
     product_name, best_entry_no, best_score and corrected_name."""
     names = values.select(qcol(column).alias("name"))
-    best = best_matches(names, dictionary)
+    best = best_matches(names, dictionary, least=least)
     corrected = F.when(F.col("best_score") > ACCEPT_ABOVE, F.col("best_name")).otherwise(F.col("name"))
     return best.select(F.col("name").alias("product_name"), F.col("best_entry_no").cast("bigint"),
                        F.col("best_score").cast("int"), corrected.alias("corrected_name"))
 
 
-def apply_corrections(df: DataFrame, column: str, fixes: DataFrame) -> DataFrame:
-    """Replace ``column`` with its corrected name; values without a correction stay as they are."""
-    f = fixes.select(F.col("product_name").alias("_k"), F.col("corrected_name").alias("_fix"))
-    joined = df.join(f, qcol(column) == F.col("_k"), "left")
-    return joined.withColumn(column, F.coalesce(F.col("_fix"), qcol(column))).drop("_k", "_fix")
-
-
 # Reference SQL (DuckDB, tables as views).
 DICTIONARY_LOOKUP_NAMES_SQL = """
 WITH d AS (SELECT trim(regexp_replace(lower(drug_name), '[^a-z0-9]+', ' ', 'g')) AS norm_name, entry_no, drug_name

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import html as hx
+from ..session import stored
 
 SITE_ROOT = "https://www.medindex.example/"
 SITE_ORIGIN = "https://www.medindex.example"
@@ -104,12 +105,11 @@ def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[str], nam
     Rows are range-partitioned on the ordering keys and numbered within their
     partition; each partition's offset is the running total of the partition
     row counts, a table with one row per partition. The partitioned rows are
-    checkpointed so the counts and the numbers see the same partitions.
+    stored so the counts and the numbers see the same partitions.
     """
     keys = [*group_cols, *order_cols]
     parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    placed = (df.repartitionByRange(parts, *keys).withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+    placed = stored(df.repartitionByRange(parts, *keys).withColumn("_pid", F.spark_partition_id()), "numbered")
     local = placed.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*keys)))
     sizes = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     ow = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -118,17 +118,18 @@ def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[str], nam
             .withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint")).drop("_off", "_local", "_pid"))
 
 
-def start_pages(stored: DataFrame) -> DataFrame:
+def start_pages(pages: DataFrame) -> DataFrame:
     """Index pages: url path of a part prefix followed by /alpha/."""
     path = F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*(/[^?#]*)", 1)
-    return stored.where(path.rlike(r"^/[^/]+/alpha/"))
+    return pages.where(path.rlike(r"^/[^/]+/alpha/"))
 
 
-def reachable(parsed: DataFrame, checkpoint: bool = True) -> DataFrame:
+def reachable(parsed: DataFrame) -> DataFrame:
     """Every stored page reachable from the index pages, with the fewest hops."""
     edges = (nav_links(parsed).select("url", "link")
              .unionByName(secondary_links(parsed).select("url", "link"))
              .unionByName(list_links(parsed).select("url", "link"))).distinct()
+    edges = stored(edges, "page_links")
     valid = parsed.select("url").distinct()
     reached = start_pages(parsed).select("url").distinct().withColumn("hops", F.lit(0))
     frontier = reached.select("url")
@@ -137,13 +138,11 @@ def reachable(parsed: DataFrame, checkpoint: bool = True) -> DataFrame:
         hop += 1
         nxt = (frontier.join(edges, "url").select(F.col("link").alias("url")).distinct()
                .join(valid, "url", "left_semi").join(reached.select("url"), "url", "left_anti"))
-        if checkpoint:
-            nxt = nxt.checkpoint(eager=True)
+        nxt = stored(nxt, "frontier")
         if nxt.isEmpty():
             break
         reached = reached.unionByName(nxt.withColumn("hops", F.lit(hop)))
-        if checkpoint:
-            reached = reached.checkpoint(eager=True)
+        reached = stored(reached, "reached")
         frontier = nxt
     return reached
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import REPAIR_FORMATS, us_date
 from ..functions.quantiles import numeric_value
 from ..functions.text import NULL_TOKENS, is_number, present, qcol
+from ..session import stored
 from ..sources.tables import ORDER_FILE, ORDER_ROW, Dataset
 from .stats import quartile_fences
 
@@ -83,7 +84,7 @@ def dedup_unique_columns(ds: Dataset, columns: list[str], cut_lineage: bool = Tr
     for i, c in enumerate(columns, start=1):
         nxt = keep_first(current, c)
         if cut_lineage and i < len(columns):
-            nxt = Dataset(nxt.name, nxt.df.checkpoint(eager=True))
+            nxt = Dataset(nxt.name, stored(nxt.df, "kept"))
         after = nxt.df.count()
         steps.append((c, i, before, before - after))
         before, current = after, nxt

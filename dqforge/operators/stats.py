@@ -69,10 +69,20 @@ def measure_screen(ds: Dataset) -> DataFrame:
 
 
 def analyzable_columns(ds: Dataset) -> list[str]:
-    """Measure columns of a dataset, in schema order."""
-    rows = measure_screen(ds).where("analyzable").select("column_name").collect()
-    names = {r[0] for r in rows}
-    return [c for c in numeric_columns(ds) if c in names]
+    """Measure columns of a dataset, in schema order.
+
+    A column of values that all differ is no measure. Distinct values are counted exactly only where a
+    sketch does not settle that.
+    """
+    cols = [c for c in numeric_columns(ds) if not id_like(c)]
+    if not cols:
+        return []
+    value = {c: present(qcol(c), ds.dtype(c)) for c in cols}
+    rough = ds.df.agg(F.count(F.lit(1)), *[F.approx_count_distinct(value[c], 0.02) for c in cols]).first()
+    close = [c for c, d in zip(cols, rough[1:]) if d >= 0.8 * rough[0]]
+    exact = ds.df.agg(*[F.count_distinct(value[c]) for c in close]).first() if close else []
+    keys = {c for c, d in zip(close, exact) if d == rough[0]}
+    return [c for c in cols if c not in keys]
 
 
 @dataclass
@@ -128,7 +138,7 @@ def numeric_profile(ds: Dataset, columns: list[str] | None = None) -> NumericPro
         v = numeric_value(c)
         aggs += [F.count(v).alias(f"cnt{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
                  F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}")]
-        if columns is None:
+        if columns is None and not id_like(c):
             aggs.append(F.count_distinct(present(qcol(c), ds.dtype(c))).alias(f"d{i}"))
     first = df.agg(*aggs).first()
     total = int(first["_n"])
@@ -142,7 +152,8 @@ def numeric_profile(ds: Dataset, columns: list[str] | None = None) -> NumericPro
         prof.moments[numeric[i]] = {k: first[f"{k}{i}"] for k in ("mean", "std", "min", "max")}
     if not cols:
         return prof
-    _, prof.quartiles = exact_quantiles(df, cols, counts={numeric[i]: int(first[f"cnt{i}"]) for i in keep})
+    _, prof.quartiles = exact_quantiles(df, cols, extent={
+        numeric[i]: (int(first[f"cnt{i}"]), first[f"min{i}"], first[f"max{i}"]) for i in keep})
 
     aggs = []
     for i, c in enumerate(cols):

@@ -19,7 +19,8 @@ from ..operators import checks as chk
 from ..operators import rules as rl
 from ..operators import scoring as sc
 from ..operators import stats as st
-from ..sources.tables import Dataset
+from ..session import stored
+from ..sources.tables import RAW_DATASETS, Dataset, read_zone
 
 
 def union_all(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
@@ -92,24 +93,44 @@ class ZoneProfile:
         }
 
 
-def profile_zone(spark: SparkSession, datasets: list[Dataset], rules: DataFrame, zone: str = "raw") -> ZoneProfile:
-    """Profile every dataset that has rules; others are recorded as skipped."""
+def open_zone(spark: SparkSession, root: str, names=RAW_DATASETS) -> tuple[list[Dataset], dict[str, str]]:
+    """The datasets of a zone that can be opened, and the error of each that cannot."""
+    found, failed = [], {}
+    for name in names:
+        try:
+            found += read_zone(spark, root, [name])
+        except Exception as exc:  # recorded in the status table
+            failed[name] = str(exc)
+    return found, failed
+
+
+def profile_zone(spark: SparkSession, datasets: list[Dataset], rules: DataFrame, zone: str = "raw",
+                 failed: dict[str, str] | None = None) -> ZoneProfile:
+    """Profile every dataset that has rules; others are recorded as skipped.
+
+    A dataset that cannot be read or checked gets a status of failed, with the error, and
+    does not stop the others. ``failed`` names datasets that could not even be opened.
+    """
     names = rl.dataset_names_df(spark, [d.name for d in datasets])
     headers = rl.headers_df(spark, datasets)
     profiled = set(profiled_names(rules, names))
     flags = flagged_lists(rules, headers)
-    status_rows, numeric, ok = [], [], []
+    status_rows = [(zone, name, "failed", error) for name, error in (failed or {}).items()]
+    numeric, ok, checked = [], [], []
     for ds in datasets:
         if ds.name not in profiled:
             status_rows.append((zone, ds.name, "skipped", "no rules for this dataset"))
             continue
         try:
             clean = cleaned(ds)
-            numeric.append(st.numeric_profile(clean))
+            profile = st.numeric_profile(clean)
+            checks = stored(chk.rule_checks(clean, flags.get(clean.name, {})), "checks")
+            numeric.append(profile)
+            checked.append(checks)
             ok.append(clean)
             status_rows.append((zone, ds.name, "profiled", None))
-        except Exception as exc:  # a failing dataset must not stop the zone
-            status_rows.append((zone, ds.name, "failed", str(exc)[:2000]))
+        except Exception as exc:  # recorded in the status table
+            status_rows.append((zone, ds.name, "failed", str(exc)))
     status = spark.createDataFrame(status_rows, "zone string, dataset string, status string, error string")
     ok_names = rl.dataset_names_df(spark, [d.name for d in ok])
 
@@ -121,8 +142,7 @@ def profile_zone(spark: SparkSession, datasets: list[Dataset], rules: DataFrame,
         "dataset string, total_rows bigint, total_columns int, unique_columns int")
     bound = rl.bind_rules(rules, ok_names)
     drift = chk.schema_drift(bound, headers.join(ok_names, "dataset", "left_semi"))
-    checks = union_all([chk.rule_checks(d, flags.get(d.name, {})) for d in ok],
-                       spark.createDataFrame([], chk.CHECK_SCHEMA))
+    checks = union_all(checked, spark.createDataFrame([], chk.CHECK_SCHEMA))
     stats = st.stats_table(spark, numeric)
     outliers = st.outliers_table(spark, numeric)
     corr = st.correlations_table(spark, numeric)
@@ -147,14 +167,10 @@ _REPORT_KEYS = {
     "flagged": ("column_name", "check_type"),
 }
 
-REPORT_SCHEMA = ("zone string, dataset string, section string, column_name string, item string, "
-                 "metric string, num_value double, text_value string")
-
-
 def long_section(df: DataFrame, zone: str, section: str) -> DataFrame:
     """One row per source row and per non-key field of a section table."""
     col_key, item_key = _REPORT_KEYS[section]
-    keys = {"dataset", col_key, item_key} - {None}
+    keys = {"dataset", "other_column", col_key, item_key} - {None}
     fields = [f for f in df.schema.fields if f.name not in keys]
     if section == "drift":
         fields = [f for f in df.schema.fields if f.name == "status"]
@@ -167,11 +183,12 @@ def long_section(df: DataFrame, zone: str, section: str) -> DataFrame:
             (F.lit(None).cast("string") if numeric else F.col(f.name).cast("string")).alias("text_value"),
         ))
     col_expr = F.col(col_key).cast("string") if col_key else F.lit(None).cast("string")
+    other = F.col("other_column") if "other_column" in df.columns else F.lit(None).cast("string")
     item_expr = F.col(item_key).cast("string") if item_key else F.lit(None).cast("string")
     return df.select(
         F.lit(zone).alias("zone"), "dataset", F.lit(section).alias("section"),
-        col_expr.alias("column_name"), item_expr.alias("item"), F.explode(F.array(*entries)).alias("e"),
-    ).select("zone", "dataset", "section", "column_name", "item", "e.metric", "e.num_value", "e.text_value")
+        col_expr.alias("column_name"), item_expr.alias("item"), other.alias("other_column"), F.explode(F.array(*entries)).alias("e"),
+    ).select("zone", "dataset", "section", "column_name", "item", "other_column", "e.metric", "e.num_value", "e.text_value")
 
 
 def quality_report(profile: ZoneProfile) -> DataFrame:

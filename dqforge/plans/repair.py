@@ -1,7 +1,7 @@
 """Repair a zone: fix names, normalise dates, cap outliers, drop repeats, write curated tables.
 
 Per dataset the plan is one lazy chain of narrow steps plus the name-correction
-join; it is checkpointed once before the row-removing step so the counts of
+join; it is stored once before the row-removing step so the counts of
 the manifest and the write reuse it instead of recomputing the chain.
 """
 
@@ -18,6 +18,7 @@ from ..functions.text import is_number, qcol
 from ..operators import matching as mt
 from ..operators import repair as rp
 from ..operators import rules as rl
+from ..session import stored
 from ..sources.tables import ORDER_COLUMNS, Dataset
 from .profile import cleaned, flagged_lists
 
@@ -37,7 +38,7 @@ def repair_dataset(ds: Dataset, dictionary: DataFrame, unique_columns: list[str]
     numeric = [c for c in cols if is_number(ds.dtype(c))]
     fences = rp.numeric_fences(ds, numeric)
     if name_column in cols:
-        fixes = mt.corrections(df, dictionary, name_column).checkpoint(eager=True)
+        fixes = stored(mt.corrections(df, dictionary, name_column), "corrections")
         f = fixes.select(F.col("product_name").alias("_k"), F.col("corrected_name").alias("_fix"))
         df = (df.join(f, qcol(name_column) == F.col("_k"), "left")
               .withColumn("_name_changed", F.coalesce(F.col("_fix") != qcol(name_column), F.lit(False)))
@@ -59,7 +60,7 @@ def repair_dataset(ds: Dataset, dictionary: DataFrame, unique_columns: list[str]
         df = df.withColumn(f"_cap{i}", F.coalesce((v < F.lit(lo)) | (v > F.lit(hi)), F.lit(False)))
         capped_marks.append(f"_cap{i}")
     df = rp.cap_columns(Dataset(ds.name, df), fences).df
-    df = df.checkpoint(eager=True)
+    df = stored(df, "repaired")
 
     counts = df.agg(
         F.count(F.lit(1)).alias("rows_in"),
@@ -97,11 +98,12 @@ def repair_zone(spark: SparkSession, datasets: list[Dataset], rules: DataFrame,
         if changes is not None:
             logs.append(changes)
         dedup += [(ds.name, c, o, b, r) for c, o, b, r in steps]
-    spark.createDataFrame(manifest, MANIFEST_SCHEMA).write.mode("overwrite").parquet(f"{out_dir}/manifest")
     schema = "dataset string, column_name string, old string, new string, rows bigint"
     log = reduce(lambda a, b: a.unionByName(b), logs) if logs else spark.createDataFrame([], schema)
     log.write.mode("overwrite").parquet(f"{out_dir}/date_changes")
     spark.createDataFrame(dedup, "dataset string, column_name string, ord int, rows_before bigint, "
                                  "rows_removed bigint").write.mode("overwrite").parquet(f"{out_dir}/dedup_steps")
+    # The manifest comes last: its presence marks the zone as complete.
+    spark.createDataFrame(manifest, MANIFEST_SCHEMA).write.mode("overwrite").parquet(f"{out_dir}/manifest")
     return {"curated": f"{out_dir}/curated", "manifest": f"{out_dir}/manifest",
             "date_changes": f"{out_dir}/date_changes", "dedup_steps": f"{out_dir}/dedup_steps"}

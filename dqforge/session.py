@@ -7,9 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
+def shared_dir(spark: SparkSession, lasting: bool = False) -> str:
+    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+
+    Spark gives each application a folder of its own in there; ``lasting`` asks for the one that all share.
+    """
     d = spark.sparkContext.getCheckpointDir()
+    if d and lasting:
+        d = d.rstrip("/").rpartition("/")[0]
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:

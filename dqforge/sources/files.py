@@ -20,16 +20,21 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
 
 
+def _plain_path() -> Column:
+    """The path of the file being read, as readers take it; the metadata column has it percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def file_encodings(spark: SparkSession, paths: list[str]) -> DataFrame:
     """(path, encoding) per file: UTF-8 when every line is valid UTF-8, else Latin-1."""
-    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"),
+    lines = spark.read.text(paths).select(_plain_path().alias("path"),
                                           F.is_valid_utf8("value").alias("ok"))
     return (lines.groupBy("path").agg(F.bool_and("ok").alias("ok"))
             .select("path", F.when(F.col("ok"), F.lit(UTF8)).otherwise(F.lit(LATIN1)).alias("encoding")))
@@ -47,7 +52,7 @@ def read_csv_with_fallback(spark: SparkSession, paths: list[str]) -> DataFrame:
         if group:
             df = (spark.read.option("header", True).option("encoding", encoding).option("multiLine", True)
                   .option("escape", '"').csv(group))
-            frames.append(df.select("*", F.col("_metadata.file_path").alias("source_file"),
+            frames.append(df.select("*", _plain_path().alias("source_file"),
                                     F.lit(encoding).alias("encoding")))
     out = frames[0]
     for f in frames[1:]:

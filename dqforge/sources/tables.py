@@ -1,8 +1,8 @@
 """Datasets of a zone: a DataFrame plus its delivered column names and stored order.
 
-A dataset keeps two hidden columns, the source file name and the row position in
+A dataset keeps two hidden columns, the source file's path and the row position in
 that file, so jobs that depend on row order (first-row deduplication, sampling,
-sequence detection) can sort by "files by name, then rows by position" without a
+sequence detection) can sort by "files by path, then rows by position" without a
 global sort of the data.
 """
 
@@ -48,32 +48,19 @@ class Dataset:
     def dtype(self, column: str):
         return self.df.schema[column].dataType
 
-    def order(self):
-        return [F.col(ORDER_FILE), F.col(ORDER_ROW)]
-
 
 def with_stored_order(df: DataFrame) -> DataFrame:
-    """Attach file name and row position of a file-based scan."""
+    """Attach file path and row position of a file-based scan.
+
+    The whole path, since files of different partition folders can share a name.
+    """
     return df.select(
         "*",
-        F.col("_metadata.file_name").alias(ORDER_FILE),
+        F.col("_metadata.file_path").alias(ORDER_FILE),
         F.col("_metadata.row_index").alias(ORDER_ROW),
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it has fewer partitions than cores.
-
-    A table stored as one row group is read by one task; CPU-heavy checks on it
-    would then run on one core. Large tables already have many splits and are
-    left as they are, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -85,7 +72,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_dataset(spark: SparkSession, path: str, name: str) -> Dataset:
     """A Parquet dataset with its stored order attached."""
-    return Dataset(name, spread(with_stored_order(spark.read.parquet(path))))
+    return Dataset(name, with_stored_order(spark.read.parquet(path)))
 
 
 def read_zone(spark: SparkSession, root: str, names=RAW_DATASETS) -> list[Dataset]:

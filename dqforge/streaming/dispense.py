@@ -4,8 +4,8 @@ Stateful results (current version per dispense id, counts per arrival day) are
 Structured Streaming aggregations whose state lives in the checkpointed state
 store. Each micro-batch's updated keys are written by ``foreachBatch`` into an
 upsert log partitioned by batch id, overwriting only that batch's partition, so
-a batch replayed after a failure replaces itself instead of adding rows. The
-current table is the latest logged row per key (merge on read).
+a batch replayed after a failure replaces itself instead of adding rows. After
+a run, the new batches are merged into the stored table, which has one row per key.
 """
 
 from __future__ import annotations
@@ -26,9 +26,10 @@ def single_file_stream_path(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet file stream; each micro-batch takes at most ``files_per_batch`` new files."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file stream; each micro-batch takes all new files, or at most ``files_per_batch``."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 def utc_day(ts: Column) -> Column:
@@ -44,13 +45,6 @@ def batch_log_writer(table: str, partition_cols=()):
     return write
 
 
-def current_rows(log: DataFrame, key: str) -> DataFrame:
-    """Latest logged row per key of an upsert log."""
-    cols = [c for c in log.columns if c != "batch_id"]
-    latest = F.max_by(F.struct(*cols), F.col("batch_id"))
-    return log.groupBy(key).agg(latest.alias("r")).select("r.*")
-
-
 def run_available(query_builder, checkpoint: str):
     """Run a stream over everything available now, then stop (restartable from its checkpoint)."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -66,33 +60,20 @@ DEDUP_COLUMNS = ("pharmacy_code", "encounter_number", "drug_name", "quantity", "
 def dispense_versions(stream: DataFrame) -> DataFrame:
     """Streaming aggregation: the current version of each dispense id and its number of distinct rows.
 
-    The latest loaded_at wins; among ties the greatest claim_status wins, null last.
+    The latest loaded_at wins; among ties the greatest claim_status, then the greatest of the other fields.
     ``versions`` counts distinct full rows (by a 64-bit hash of the row).
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in stream.columns])
-    # Rows still tied after loaded_at and claim_status: the greatest output fields
-    # win (null as empty), so the kept version does not depend on arrival order.
-    order = F.struct(
-        F.col("loaded_at").alias("o_loaded"), F.col("claim_status").isNotNull().alias("o_has"),
-        F.coalesce(F.col("claim_status"), F.lit("")).alias("o_status"),
-        F.coalesce(F.col("drug_name"), F.lit("")).alias("o_drug"),
-        F.coalesce(F.col("encounter_number"), F.lit("")).alias("o_enc"),
-        F.coalesce(F.col("pharmacy_code"), F.lit(-1)).alias("o_pharmacy"),
-        F.coalesce(F.col("quantity"), F.lit(-1)).alias("o_qty"),
-        *[F.col(c).alias(f"v_{c}") for c in DEDUP_COLUMNS],
-    )
+    # Hashes skip nulls, so which columns are null is hashed as well.
+    row_hash = F.xxhash64(*[F.col(c) for c in stream.columns], *[F.col(c).isNull() for c in stream.columns])
+    # Rows still tied after loaded_at go by the output fields, nulls last, so the kept version does not depend on
+    # the order of arrival. Structs compare field by field with nulls smallest, and text by code point.
+    order = F.struct("loaded_at", "claim_status", "drug_name", "encounter_number", "pharmacy_code", "quantity")
     return (stream.where(F.col("dispence_id").isNotNull()).groupBy("dispence_id")
             .agg(F.max(order).alias("m"), F.size(F.collect_set(row_hash)).alias("versions"))
-            .select("dispence_id", *[F.col(f"m.v_{c}").alias(c) for c in DEDUP_COLUMNS],
+            .select("dispence_id", *[F.col(f"m.{c}").alias(c) for c in DEDUP_COLUMNS],
                     F.col("versions").cast("bigint")))
 
 
-def dedup_result(log: DataFrame) -> DataFrame:
-    cur = current_rows(log, "dispence_id")
-    return cur.select("dispence_id", "pharmacy_code", "encounter_number", "drug_name",
-                      F.col("quantity").alias("Quantity"), "claim_status", "loaded_at", "versions")
-
-
 # ------------------------------------------------------------ counts per arrival day
 
 
@@ -156,15 +137,12 @@ FROM dispense_events GROUP BY 1
 
 STREAM_DEDUP_DISPENSE_SQL = """
 WITH rows AS (SELECT DISTINCT * FROM dispense_events WHERE dispence_id IS NOT NULL),
-best AS (
-  SELECT dispence_id,
-         arg_max({'p': pharmacy_code, 'e': encounter_number, 'd': drug_name, 'q': quantity, 's': claim_status,
-                  'l': loaded_at},
-                 (loaded_at, claim_status IS NOT NULL, coalesce(claim_status, ''), coalesce(drug_name, ''),
-                  coalesce(encounter_number, ''), coalesce(pharmacy_code, -1), coalesce(quantity, -1))) AS r,
-         count(*) AS versions
-  FROM rows GROUP BY dispence_id)
-SELECT dispence_id, r.p AS pharmacy_code, r.e AS encounter_number, r.d AS drug_name, r.q AS "Quantity",
-       r.s AS claim_status, r.l AS loaded_at, versions
-FROM best
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY dispence_id) AS versions,
+         row_number() OVER (PARTITION BY dispence_id ORDER BY loaded_at DESC, claim_status DESC NULLS LAST,
+           drug_name DESC NULLS LAST, encounter_number DESC NULLS LAST, pharmacy_code DESC NULLS LAST,
+           quantity DESC NULLS LAST) AS n
+  FROM rows)
+SELECT dispence_id, pharmacy_code, encounter_number, drug_name, quantity, claim_status, loaded_at, versions
+FROM ranked WHERE n = 1
 """

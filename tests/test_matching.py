@@ -47,7 +47,7 @@ def test_blocked_matches_equal_brute_force(spark):
     dictionary = spark.createDataFrame(DICTIONARY, "entry_no bigint, drug_name string")
     values = spark.createDataFrame([(n,) for n in NAMES], "product_name string")
     got = {r["product_name"]: (r["best_entry_no"], r["best_score"], r["corrected_name"])
-           for r in mt.corrections(values, dictionary, "product_name").collect()}
+           for r in mt.corrections(values, dictionary, "product_name", least=0).collect()}
     entries = [(no, name, _norm(name)) for no, name in DICTIONARY if name is not None and _norm(name)]
     want = {}
     for name in {n for n in NAMES if n is not None and _norm(n)}:
@@ -64,7 +64,9 @@ def test_real_stock_names_equal_brute_force(spark, data_root):
     dictionary = spark.read.parquet(os.path.join(root, "drug_dictionary.parquet"))
     stock = spark.read.parquet(os.path.join(root, "stock_lines.parquet"))
     got = {r["product_name"]: (r["best_entry_no"], r["best_score"])
-           for r in mt.corrections(stock, dictionary, "product_name").collect()}
+           for r in mt.corrections(stock, dictionary, "product_name", least=0).collect()}
+    good = {r["product_name"]: (r["best_entry_no"], r["best_score"])
+            for r in mt.corrections(stock, dictionary, "product_name").collect()}
     entries = [(r["entry_no"], _norm(r["drug_name"])) for r in dictionary.collect()
                if r["drug_name"] is not None and _norm(r["drug_name"])]
     names = {r[0] for r in stock.select("product_name").collect() if r[0] is not None and _norm(r[0])}
@@ -73,3 +75,12 @@ def test_real_stock_names_equal_brute_force(spark, data_root):
         score, neg = max((_score(_norm(name), norm), -no) for no, norm in entries)
         want[name] = (-neg, score)
     assert got == want
+    assert good == {n: w for n, w in want.items() if w[1] > mt.ACCEPT_ABOVE}
+
+
+def test_ties_go_to_the_smallest_entry_whatever_their_size(spark):
+    long = "".join("abcdefghij"[(i * i + i // 7) % 10] for i in range(250))
+    dictionary = spark.createDataFrame([(2**50, "Zorxa"), (2**45, "Zorxb"), (9, long), (4, long[:-1] + "z")], "entry_no bigint, drug_name string")
+    values = spark.createDataFrame([("Zorxi",), (long,)], "product_name string")
+    got = {r["product_name"]: (r["best_entry_no"], r["best_score"]) for r in mt.corrections(values, dictionary, "product_name", least=0).collect()}
+    assert got == {"Zorxi": (2**45, 80), long: (4, 100)}

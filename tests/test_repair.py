@@ -45,14 +45,13 @@ def test_sequential_dedup_is_not_a_composite_key(spark):
 
 
 def test_capping_keeps_nulls_and_stays_in_fences(spark):
-    rows = [(float(v),) for v in [50, 30, 100, 200, 70, 30, 100, 100, 200, 70, 30, 1000, 20000000, 79999999,
-                                  88888888888]] + [(None,)]
+    rows = [(float(v),) for v in [24, 10, 1000, 12, 20, 14, 22, 16, 18]] + [(None,)]
     ds = _dataset(spark, rows, "q double")
     fences = rp.numeric_fences(ds)
-    assert fences["q"] == (-750.0, 1410.0)
+    assert fences["q"] == (2.0, 34.0)  # quartiles 14 and 22
     capped = [r["q"] for r in rp.cap_columns(ds, fences).df.collect()]
-    assert None in capped and max(v for v in capped if v is not None) == 1410.0
-    assert rp.capped_counts(ds, fences).first()["values_capped"] == 3
+    assert None in capped and max(v for v in capped if v is not None) == 34.0
+    assert rp.capped_counts(ds, fences).first()["values_capped"] == 1
 
 
 def test_null_and_duplicate_checks_on_odd_values(spark):

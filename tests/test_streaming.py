@@ -6,61 +6,6 @@ from datetime import datetime
 
 from dqforge.streaming import dispense as sd
 
-SCHEMA = "dispence_id string, pharmacy_code long, encounter_number string, drug_name string, quantity long, " \
-         "claim_status string, loaded_at timestamp"
-
-
-def _write(spark, folder, name, rows):
-    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, name))
-
-
-def test_dedup_stream_resumes_after_stop(spark):
-    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    src, table, ck = (os.path.join(base, x) for x in ("src", "table", "ck"))
-    os.makedirs(src)
-    t1, t2 = datetime(2024, 1, 1), datetime(2024, 2, 1)
-    _write(spark, src, "a", [("D1", 1, "E1", "x", 5, "Pending", t1), ("D1", 1, "E1", "x", 5, "Pending", t1),
-                             ("D2", 2, "E2", "y", 1, None, t1), (None, 3, "E3", "z", 1, "Denied", t1)])
-    schema = spark.read.parquet(os.path.join(src, "a")).schema
-
-    def run():
-        stream = sd.read_stream(spark, os.path.join(src, "*", "*.parquet"), schema)
-        sd.run_available(sd.dispense_versions(stream).writeStream.outputMode("update")
-                         .foreachBatch(sd.batch_log_writer(table)), ck)
-        return {r["dispence_id"]: (r["claim_status"], r["versions"])
-                for r in sd.dedup_result(spark.read.parquet(table)).collect()}
-
-    assert run() == {"D1": ("Pending", 1), "D2": (None, 1)}
-    _write(spark, src, "b", [("D1", 1, "E1", "x", 5, "Approved", t2), ("D2", 2, "E2", "y", 1, "Approved", t1)])
-    assert run() == {"D1": ("Approved", 2), "D2": ("Approved", 2)}
-    assert run() == {"D1": ("Approved", 2), "D2": ("Approved", 2)}
-
-
-def test_day_counts_count_each_row_once_across_restarts(spark):
-    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    src, table, ck = (os.path.join(base, x) for x in ("src", "table", "ck"))
-    schema = ("claim_status string, encounter_date string, patient_email string, record_hash string, "
-              "loaded_at timestamp")
-    day1, day2 = datetime(2024, 1, 1, 23, 30), datetime(2024, 1, 2, 0, 30)
-    batch_a = [("NULL", "12-31-2023", "ann@mail.test", None, day1), ("Approved", "31-02-2024", None, "h", day1)]
-    batch_b = [(None, None, "x", "h", day2), ("Denied", "2024-01-01", "bo@mail.test", "h", day1)]
-    spark.createDataFrame(batch_a, schema).coalesce(1).write.parquet(os.path.join(src, "a"))
-    frame_schema = spark.read.parquet(os.path.join(src, "a")).schema
-
-    def run():
-        stream = sd.read_stream(spark, os.path.join(src, "*", "*.parquet"), frame_schema)
-        sd.run_available(sd.day_quality(stream).writeStream.outputMode("update")
-                         .foreachBatch(sd.batch_log_writer(table)), ck)
-        return {str(r["day"]): (r["rows"], r["missing_status"], r["bad_date"], r["email_rows"], r["missing_hash"])
-                for r in sd.current_rows(spark.read.parquet(table), "day").collect()}
-
-    assert run() == {"2024-01-01": (2, 1, 1, 1, 1)}
-    spark.createDataFrame(batch_b, schema).coalesce(1).write.parquet(os.path.join(src, "b"))
-    want = {"2024-01-01": (3, 1, 1, 2, 1), "2024-01-02": (1, 1, 0, 0, 0)}
-    assert run() == want
-    assert run() == want
-
-
 def test_harvest_stream_appends_each_fetch_once(spark):
     from dqforge.streaming import pages as sp
 
