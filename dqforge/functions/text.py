@@ -43,7 +43,7 @@ CATALOG_EMAIL = ascii_pattern(r"\b[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}
 CATALOG_PHONE = ascii_pattern(r"\(?\d{3}\)?[\s.-]?\d{3}[\s.-]?\d{4}")
 CATALOG_SSN = _NOT_AFTER_WORD + r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + _NOT_BEFORE_WORD
 CATALOG_ENCODED = r"^[A-Za-z0-9+/=]{8,}\z"
-CATALOG_UNITS = ascii_pattern(r"\b(kg|lbs|m|cm|inches|ft|meter|km|mile)\b")
+CATALOG_UNITS = f"{_NOT_AFTER_WORD}(?:kg|lbs|m|cm|inches|ft|meter|km|mile){_NOT_BEFORE_WORD}"
 
 # Patterns of the profile checks on flagged columns.
 CHECK_EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Z|a-z]{2,}"
@@ -70,9 +70,11 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 def has_match(c: Column, pattern: str) -> Column:
     """``c rlike pattern``, skipping the regex when a cheap necessary condition fails.
 
-    Email patterns need an '@'; the other personal-data patterns need a digit.
+    Email patterns need an '@', money a symbol or a digit, the other personal-data patterns a digit.
     Long free-text values rarely pass the guard, so most never reach the regex.
     """
+    if pattern == CURRENCY_VALUE:
+        return c.rlike(f"[{CURRENCY_SYMBOLS}0-9]") & c.rlike(pattern)
     if "@" in pattern:
         return c.contains("@") & c.rlike(pattern)
     if "[0-9]" in pattern:

@@ -348,6 +348,20 @@ def assign_catalog_ids(spark: SparkSession, root: str) -> DataFrame:
     return ld.assign_catalog_ids(files, read_table(spark, root, "source_master"))
 
 
+def read_with_encoding_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every delivered CSV file, read as UTF-8 or, where that fails, as Latin-1."""
+    from .sources.delivered import read_csv_files
+
+    return read_csv_files(read_table(spark, root, "delivered_files"))
+
+
+def read_xlsx_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the first sheet of every delivered workbook, named by its header row."""
+    from .sources.delivered import read_workbooks
+
+    return read_workbooks(read_table(spark, root, "delivered_files"))
+
+
 def _dataset_sources(spark: SparkSession, datasets) -> DataFrame:
     from .sources.tables import DATASET_FOLDERS
 

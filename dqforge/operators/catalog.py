@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from ..functions.dates import CATALOG_FORMATS, first_format, parse_with
 from ..functions.quantiles import numeric_value
 from ..functions.text import (
-    CATALOG_EMAIL, CATALOG_ENCODED, CATALOG_PHONE, CATALOG_SSN, CATALOG_UNITS, CURRENCY_VALUE,
+    CATALOG_EMAIL, CATALOG_ENCODED, CATALOG_PHONE, CATALOG_SSN, CATALOG_UNITS, CURRENCY_VALUE, NULL_TOKENS,
     as_text, clean_name_expr, has_match, is_fractional, is_integral, is_missing, is_number, is_text, present, qcol,
 )
 from ..session import stored
@@ -102,17 +102,26 @@ def sequence_steps(ds: Dataset, columns: list[str]) -> dict[str, bool]:
     return {c: bool(r[f"n{i}"] > 0 and r[f"bad{i}"] == 0) for i, c in enumerate(columns)}
 
 
-def _key(c: F.Column, dtype: T.DataType) -> F.Column:
-    """A fixed-size stand-in for a value, equal for equal values only.
+def _distinct_values(ds: Dataset, cols: list[str]) -> DataFrame:
+    """(i, d): how many different values, missing ones aside, each column holds.
 
-    Numbers keep their shortest exact text; texts become a 256-bit digest, so that long ones are not shuffled.
+    Values are told apart by their exact text. Long texts are replaced by a 256-bit digest, so that they are
+    not shuffled.
     """
-    value = present(c, dtype)
-    return F.unhex(F.sha2(value.cast("binary"), 256)) if is_text(dtype) else value.cast("string").cast("binary")
+    entries = []
+    for i, name in enumerate(cols):
+        dtype = ds.dtype(name)
+        value = qcol(name) if is_text(dtype) else present(qcol(name), dtype)
+        entries.append(F.struct(F.lit(i).alias("i"), F.lit(is_text(dtype)).alias("text"), value.cast("string").alias("v")))
+    v = F.col("v")
+    key = F.when(F.length(v) > 40, F.concat(F.lit("#"), F.sha2(v.cast("binary"), 256))).otherwise(F.concat(F.lit("="), v))
+    return (ds.df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+            .where(v.isNotNull() & ~(F.col("text") & v.isin(*NULL_TOKENS)))
+            .select("i", key.alias("key")).distinct().groupBy("i").agg(F.count(F.lit(1)).alias("d")))
 
 
-def _cells(ds: Dataset, cols: list[str], with_order: bool) -> DataFrame:
-    """One row per (column, cell): column index, kind, text form, numeric form, missing flag."""
+def _cells(ds: Dataset, cols: list[str], with_order: bool = False, with_text: bool = True) -> DataFrame:
+    """One row per (column, cell): column index, kind, numeric form, missing flag, and the text form if asked for."""
     entries = []
     for i, name in enumerate(cols):
         dtype = ds.dtype(name)
@@ -120,8 +129,7 @@ def _cells(ds: Dataset, cols: list[str], with_order: bool) -> DataFrame:
         kind = "text" if is_text(dtype) else ("num" if is_number(dtype) else "other")
         entries.append(F.struct(
             F.lit(i).alias("i"), F.lit(kind).alias("kind"),
-            as_text(c, dtype).alias("t"),
-            _key(c, dtype).alias("key"),
+            *([as_text(c, dtype).alias("t")] if with_text else []),
             (numeric_value(name) if kind == "num" else F.lit(None).cast("double")).alias("x"),
             is_missing(c, dtype).alias("miss"),
         ))
@@ -163,19 +171,18 @@ def column_facts(ds: Dataset, facts=ALL_FACTS) -> list[dict]:
     if "encrypted" in facts:
         aggs.append(_bool(t.rlike(CATALOG_ENCODED)).alias("enc"))
     if "currency" in facts:
-        aggs.append(_bool(text & t.rlike(CURRENCY_VALUE)).alias("cur"))
+        aggs.append(_bool(text & has_match(t, CURRENCY_VALUE)).alias("cur"))
     if "measurement" in facts:
         aggs.append(_bool(text & F.lower(t).rlike(CATALOG_UNITS)).alias("meas"))
     if "extent" in facts:
         aggs += [F.max(F.when(text, F.length(t))).alias("len"), F.max(F.when(num, F.col("x"))).alias("max")]
     if "types" in facts:
         aggs.append(F.min_by(F.when(text, t), F.when(text, F.col("o"))).alias("first"))
-    cells = _cells(ds, cols, with_order="types" in facts)
+    cells = _cells(ds, cols, with_order="types" in facts, with_text=bool(facts - {"missing", "distinct", "auto_gen"}))
     per = {r["i"]: r.asDict() for r in cells.groupBy("i").agg(*aggs).collect()}
     total = next(iter(per.values()))["_total"] if per else ds.df.count()
     if "distinct" in facts:
-        distinct = (cells.where(~F.col("miss")).groupBy("i", "key").count()
-                    .groupBy("i").agg(F.count(F.lit(1)).alias("d")).collect())
+        distinct = _distinct_values(ds, cols).collect()
         for r in distinct:
             per[r["i"]]["dist"] = r["d"]
 

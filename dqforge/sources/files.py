@@ -1,25 +1,14 @@
-"""Delivered files: CSV with an encoding fallback, and the first sheet of XLSX workbooks.
+"""Files in folders: CSV with an encoding fallback, dictionaries, link lists and catalog files.
 
-CSV: each file is checked for valid UTF-8 by reading its lines as raw text
+Each CSV file is checked for valid UTF-8 by reading its lines as raw text
 (Spark keeps the bytes) and aggregating ``is_valid_utf8`` per file. Files that
 pass are read as UTF-8; the others are reread whole as Latin-1. Files of one
-encoding are read by one ``read.csv`` call, so the read stays parallel.
-
-XLSX: workbooks are read with the ``binaryFile`` source and unpacked on the
-executors with ``zipfile`` and ElementTree inside ``mapInPandas``; each
-workbook is one task. The first sheet comes out as long rows
-(path, row_number, column_number, value) and becomes a table by its header row.
+encoding are read by one ``read.csv`` call, so the read stays parallel. Files whose
+bytes lie in a table, and workbooks, are read by ``delivered``.
 """
 
 from __future__ import annotations
 
-import io
-import re
-import zipfile
-from collections.abc import Iterator
-from xml.etree import ElementTree
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,70 +49,10 @@ def read_csv_with_fallback(spark: SparkSession, paths: list[str]) -> DataFrame:
     return out
 
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
-
-
-def _column_number(ref: str) -> int:
-    n = 0
-    for ch in re.match(r"[A-Z]+", ref).group(0):
-        n = n * 26 + (ord(ch) - 64)
-    return n
-
-
-def _first_sheet_cells(content: bytes):
-    """(row, column, text) of every non-empty cell of a workbook's first sheet."""
-    zf = zipfile.ZipFile(io.BytesIO(content))
-    book = ElementTree.fromstring(zf.read("xl/workbook.xml"))
-    first = book.find("m:sheets/m:sheet", _NS)
-    rid = first.get(f"{{{_NS['r']}}}id")
-    rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-    target = next(r.get("Target") for r in rels.findall("rel:Relationship", _NS) if r.get("Id") == rid)
-    target = target.lstrip("/")
-    sheet_path = target if target.startswith("xl/") else f"xl/{target}"
-    shared = []
-    if "xl/sharedStrings.xml" in zf.namelist():
-        for si in ElementTree.fromstring(zf.read("xl/sharedStrings.xml")).findall("m:si", _NS):
-            shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-    sheet = ElementTree.fromstring(zf.read(sheet_path))
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        r = int(row.get("r"))
-        for c in row.findall("m:c", _NS):
-            kind = c.get("t")
-            if kind == "inlineStr":
-                text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-            else:
-                v = c.find("m:v", _NS)
-                if v is None or v.text is None:
-                    continue
-                text = shared[int(v.text)] if kind == "s" else v.text
-            yield r, _column_number(c.get("r")), text
-
-
-def _cells_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for b in batches:
-        rows = []
-        for path, content in zip(b["path"], b["content"]):
-            rows += [(path, r, c, v) for r, c, v in _first_sheet_cells(bytes(content))]
-        yield pd.DataFrame(rows, columns=["path", "row_number", "column_number", "value"])
-
-
-def read_xlsx_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Cells of the first sheet of every .xlsx workbook under a folder, as long rows."""
-    books = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", True).load(folder).select("path", "content"))
-    return books.mapInPandas(_cells_batches, "path string, row_number int, column_number int, value string")
-
-
-def sheet_table(cells: DataFrame) -> DataFrame:
-    """One workbook's cells as a table: row 1 names the columns, later rows are data (text)."""
-    header = {r["column_number"]: r["value"] for r in cells.where("row_number = 1").collect()}
-    cols = [header[k] for k in sorted(header)]
-    wide = (cells.where("row_number > 1").groupBy("path", "row_number")
-            .pivot("column_number", sorted(header)).agg(F.first("value")))
-    return wide.select("path", "row_number", *[F.col(str(k)).alias(name) for k, name in
-                                               zip(sorted(header), cols)])
+def read_file_bytes(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """(path, content) of the files below a folder, for the readers of ``delivered``."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", True).load(folder))
+    return files.select("path", "content")
 
 
 # ------------------------------------------------------------ dictionary, link lists, catalog files

@@ -40,7 +40,9 @@ def utc_day(ts: Column) -> Column:
 def batch_log_writer(table: str, partition_cols=()):
     """foreachBatch function writing a batch to its own partition(s), replacing any earlier attempt."""
     def write(df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        # Rows of a partition come together first, so that each gets a few files instead of one per task.
+        rows = df.hint("rebalance", *partition_cols) if partition_cols else df
+        (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols, "batch_id").parquet(table))
     return write
 
