@@ -484,6 +484,24 @@ def quarantine_outlier_rows(spark: SparkSession, root: str) -> DataFrame:
     return rp.outlier_rows(ds, fences, ["dispence_id", "loaded_at"])
 
 
+def quarantine_rule_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each dataset by the mandatory and unique rules they break; writes clean and quarantined rows apart."""
+    from .operators import repair as rp
+
+    zone = clean_zone(spark, root)
+    flags = _flags(spark, root, zone)
+    out = new_output_dir(spark, "quarantine_rule_violations")
+    counts = []
+    for ds in zone:
+        rules = flags.get(ds.name, {})
+        rows = stored(rp.rule_violations(ds, rules.get("mandatory", []), rules.get("unique", [])), "violations")
+        rows.where("violations = ''").drop("violations").write.parquet(f"{out}/clean/{ds.name}.parquet")
+        rows.where("violations <> ''").write.parquet(f"{out}/quarantine/{ds.name}.parquet")
+        counts.append(rows.groupBy("violations").agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(ds.name).alias("dataset"), "violations", "row_count"))
+    return _union(counts)
+
+
 def _repair(spark: SparkSession, root: str, rules: DataFrame, out: str) -> dict:
     from .plans import repair as rz
 
@@ -681,6 +699,31 @@ def harvest_drug_dictionary(spark: SparkSession, root: str) -> DataFrame:
     return replace(dictionary.unionByName(new), lasting_dir(spark, "drug_dictionary", root))
 
 
+def harvest_and_correct_names(spark: SparkSession, root: str) -> DataFrame:
+    """Corrections of stock and dispense names before and after the dictionary grows by the harvested records.
+
+    Writes the grown dictionary to its store, and both datasets with names corrected by it.
+    """
+    from .operators import matching as mt
+
+    old, grown = read_table(spark, root, "drug_dictionary"), harvest_drug_dictionary(spark, root)
+    out = new_output_dir(spark, "harvest_and_correct_names")
+    frames = []
+    for dataset, column in (("stock_lines", "product_name"), ("dispense_events", "drug_name")):
+        df = read_table(spark, root, dataset)
+        names = (df.where(mt.normalize_name(qcol(column)) != "").groupBy(qcol(column).alias("name"))
+                 .agg(F.count(F.lit(1)).alias("row_count")))
+        for label, dictionary in (("old_correction", old), ("new_correction", grown)):
+            fixes = stored(mt.corrections(df, dictionary, column), label)
+            fixes = fixes.select(F.col("product_name").alias("name"), F.col("corrected_name").alias(label))
+            names = names.join(fixes, "name", "left").withColumn(label, F.coalesce(label, "name"))
+        fixes = fixes.withColumnRenamed("name", "_name")  # by the grown dictionary
+        (df.join(fixes, qcol(column) == F.col("_name"), "left").withColumn(column, F.coalesce("new_correction", qcol(column)))
+         .select(*[qcol(c) for c in df.columns]).write.parquet(f"{out}/{dataset}.parquet"))
+        frames.append(names.select(F.lit(dataset).alias("dataset"), "name", "row_count", "old_correction", "new_correction"))
+    return _union(frames)
+
+
 def reachable_drug_pages(spark: SparkSession, root: str) -> DataFrame:
     """Stored pages reachable from the index pages, with their hop distance."""
     from .operators import pages as pg

@@ -16,6 +16,7 @@ from ..functions.dates import REPAIR_FORMATS, us_date
 from ..functions.quantiles import numeric_value
 from ..functions.text import NULL_TOKENS, is_number, present, qcol
 from ..session import stored
+from .checks import null_like
 from ..sources.tables import ORDER_FILE, ORDER_ROW, Dataset
 from .stats import quartile_fences
 
@@ -76,6 +77,23 @@ def keep_first(ds: Dataset, column: str) -> Dataset:
     return Dataset(ds.name, kept)
 
 
+def rule_violations(ds: Dataset, mandatory: list[str], unique: list[str]) -> DataFrame:
+    """The data columns with ``violations``: the rules that a row breaks, sorted and joined by '; '.
+
+    Every row of a repeated value breaks its unique rule, the first included; missing values are one value.
+    """
+    df = ds.df
+    broken = [F.when(null_like(qcol(c), ds.dtype(c)), F.lit(f"mandatory:{c}")) for c in mandatory]
+    for i, c in enumerate(unique):
+        value = present(qcol(c), ds.dtype(c)).cast("string")
+        key = F.coalesce(F.concat(F.lit("="), value), F.lit("missing"))
+        repeated = ds.df.groupBy(key.alias(f"_k{i}")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(f"_k{i}")
+        df = df.join(repeated, key == F.col(f"_k{i}"), "left")
+        broken.append(F.when(F.col(f"_k{i}").isNotNull(), F.lit(f"unique:{c}")))
+    rules = F.array_sort(F.array_compact(F.array(*broken))) if broken else F.array().cast("array<string>")
+    return df.select(*[qcol(c) for c in ds.columns], F.array_join(rules, "; ").alias("violations"))
+
+
 def dedup_unique_columns(ds: Dataset, columns: list[str], cut_lineage: bool = True):
     """Keep first rows per value of each column in turn; returns (dataset, [(column, ord, before, removed)])."""
     steps = []
