@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,16 @@ def shared_dir(spark: SparkSession, lasting: bool = False) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Spark gives each application a folder of its own in there; ``lasting`` asks for the one that all share.
+    In local mode, where one machine does everything, a temporary folder stands in for a missing setting.
     """
     d = spark.sparkContext.getCheckpointDir()
     if d and lasting:
         d = d.rstrip("/").rpartition("/")[0]
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d and spark.sparkContext.master.partition("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dqforge-"))
+        return shared_dir(spark, lasting)
     if not d:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for job outputs")
     return d.rstrip("/")
