@@ -3,9 +3,11 @@
 Texts are compared as lower-case words joined by single spaces, without
 punctuation. An item of m characters may differ by ``m * EDIT_RATE`` edits, rounded down
 to k. It is split into k + 1 pieces: by the pigeonhole principle any passage within
-k edits holds at least one piece unchanged. One automaton finds all pieces of all
-items in a single pass over a document, and Myers' bit-parallel algorithm measures
-the edit distance between the item and the text around the pieces found.
+k edits holds at least one piece unchanged. By the same principle, if the pieces are halved again and again,
+one unchanged piece lies in parts that all have fewer edits than pieces.
+Rolling hashes find all pieces of all items in a single pass over the documents, the parts of up to
+two, four and eight pieces around them are compared for many places at once, and where all are near enough, Myers'
+bit-parallel algorithm measures the edit distance between the whole item and the text.
 
 Documents are never shuffled. Test items go to the tasks in blocks of
 at most ``BLOCK_CHARS`` characters, and documents are read once per block, so a
@@ -18,19 +20,29 @@ left out, as are null and empty ones. Items of equal text count once, under the
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EDIT_RATE = 0.05
+EDIT_RATE = 0.15
 LEAST_WORDS = 5
 BLOCK_CHARS = 20_000_000
 
+#: Characters of a piece that are hashed, and the odd factor of the hash.
+KEY = 8
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Most characters of a part of two, four and eight pieces that is compared before the whole item.
+WIDTHS = (16, 32, 64)
+#: Characters of text searched at once, parts compared at once, and room around a text for parts that reach beyond it.
+SLICE = 1 << 20
+CHUNK = 1 << 12
+MARGIN = 256
+
 _GAPS = re.compile(r"[\W_]+")
 
 
@@ -66,47 +78,168 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def _hashes(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(n, hashes of the n characters from each place on) for n up to ``KEY``."""
+    found = np.zeros(len(codes) + 1, np.uint64)
+    for n in range(1, KEY + 1):
+        found = found[:-1] * FACTOR + codes[n - 1:]
+        yield n, found
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def _parts(piece: int, count: int) -> list[tuple[int, int]]:
+    """The parts of up to two, four and eight pieces around a piece, when ``count`` pieces are halved again and again."""
+    begin, end, found = 0, count, []
+    for most in (8, 4, 2):
+        while end - begin > most:
+            middle = (begin + end + 2) // 4 * 2  # even, so that all pieces but the last have a partner
+            begin, end = (begin, middle) if piece < middle else (middle, end)
+        found.insert(0, (begin, end))
+    return found
+
+
+def _fours(low: np.ndarray) -> np.ndarray:
+    """The four characters from each place on, as one number."""
+    found = low.astype(np.uint32)
+    for n in range(1, 4):
+        found[:-n] |= low[n:].astype(np.uint32) << np.uint32(8 * n)
+    return found
+
+
+def _near(text: np.ndarray, at: np.ndarray, items: np.ndarray, begin: np.ndarray, length: np.ndarray, edits: np.ndarray,
+          bits: int) -> np.ndarray:
+    """Whether the part of an item is within its edits of the text around ``at``: ``best_match`` for many parts of up to ``bits`` characters."""
+    window = int((length + 2 * edits).max())
+    same = items[begin[:, None] + np.arange(bits)][None] == text[(at - edits) + np.arange(window)[:, None]][:, :, None]
+    same = np.packbits(same, axis=2, bitorder="little").view(f"u{bits // 8}")[:, :, 0]
+    top = (length - 1).astype(same.dtype)
+    up, down = np.full_like(same[0], -1 % 2**bits), np.zeros_like(same[0])
+    score = length.astype(np.int16)
+    best = score.copy()
+    for s in same:
+        diagonal = s | down
+        level = (((s & up) + up) ^ up) | s
+        more, less = down | ~(level | up), up & level
+        score += (more >> top & 1).astype(np.int16)
+        score -= (less >> top & 1).astype(np.int16)
+        np.minimum(best, score, out=best)
+        more, less = more << 1, less << 1
+        up, down = less | ~(diagonal | more), more & diagonal
+    return best <= edits
+
+
 @dataclass
 class Index:
-    """The pieces of a block of items; the automaton is built once in each process that uses it."""
+    """The pieces of a block of items; their tables are built once in each process that uses them."""
 
     items: list[tuple[int, str]]
     rate: float = EDIT_RATE
-    _automaton: object = field(default=None, repr=False)
+    _tables: dict | None = field(default=None, repr=False)
 
     def __getstate__(self):
-        return {"items": self.items, "rate": self.rate, "_automaton": None}
+        return {"items": self.items, "rate": self.rate, "_tables": None}
 
     def edits(self, item: str) -> int:
         return int(len(item) * self.rate)
 
-    def _built(self):
-        if self._automaton is None:
-            pieces: dict[str, list[tuple[int, int]]] = {}
+    def _built(self) -> dict:
+        """Pieces by hash, for each hashed length, and the parts of their items that they belong to."""
+        if self._tables is None:
+            base, pieces, parts, halves = 0, [], [], []
             for n, (_, item) in enumerate(self.items):
-                parts = self.edits(item) + 1
-                cuts = [len(item) * i // parts for i in range(parts + 1)]
-                for s, e in zip(cuts, cuts[1:]):
-                    pieces.setdefault(item[s:e], []).append((n, s))
-            found = ahocorasick.Automaton()
-            for piece, where in pieces.items():
-                found.add_word(piece, (len(piece), where))
-            if pieces:
-                found.make_automaton()
-            self._automaton = found
-        return self._automaton
-
-    def matches(self, text: str | None) -> Iterator[tuple[int, int, int, str]]:
-        """(item_id, distance, places, passage) for every item in the text; the passage is the closest one's end."""
-        line, automaton = plain(text), self._built()
-        if not len(automaton):
+                count = self.edits(item) + 1
+                cuts = [base + len(item) * i // count for i in range(count + 1)]
+                for i in range(count):
+                    pieces.append((n, cuts[i], cuts[i] - base, min(KEY, cuts[i + 1] - cuts[i])))
+                    # The other piece of the pair keeps its nearer half with one edit, or its farther half, moved by one at most.
+                    spans = _parts(i, count)
+                    other = sum(spans[0]) - 1 - i
+                    half = min(4, (cuts[other + 1] - cuts[other]) // 2) if other != i else 0
+                    ends = (cuts[other], cuts[other + 1] - half)
+                    halves.append((*(ends if other > i else ends[::-1]), (1 << 8 * half) - 1))
+                    parts.append([(cuts[s], cuts[e] - cuts[s], e - s - 1) for s, e in spans])
+                base += len(item) + 1
+            codes = _codes("\n".join(item for _, item in self.items))
+            pieces = np.array(pieces, np.int64).reshape(-1, 4)
+            shift = np.uint64(64 - max(16, len(pieces).bit_length() + 4))
+            by_length = {}
+            for length, hashes in _hashes(codes):
+                own = np.flatnonzero(pieces[:, 3] == length)
+                if len(own):
+                    found = hashes[pieces[own, 1]]
+                    order = np.argsort(found, kind="stable")
+                    seen = np.zeros(1 << 64 - int(shift), bool)
+                    seen[found * FACTOR >> shift] = True
+                    by_length[length] = (seen, own[order], *np.unique(found[order], return_index=True, return_counts=True))
+            low = np.pad(codes.astype(np.uint8), (0, MARGIN))
+            self._tables = {"pieces": pieces, "halves": np.array(halves, np.int64).reshape(-1, 3), "fours": _fours(low), "parts": np.array(parts, np.int64).reshape(-1, len(WIDTHS), 3), "shift": shift,
+                            "by_length": by_length, "codes": low}
+        return self._tables
+
+    def _candidates(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(places, pieces) where a piece stands in the text and the larger parts around it are near enough, too."""
+        t = self._built()
+        codes = _codes(text)
+        low = np.pad(codes.astype(np.uint8), MARGIN)  # other characters of equal low bits only add candidates
+        fours = _fours(low)
+        for begin in range(0, len(codes), SLICE):
+            for length, hashes in _hashes(codes[begin:begin + SLICE + KEY - 1]):
+                if length not in t["by_length"]:
+                    continue
+                seen, own, keys, first, count = t["by_length"][length]
+                hashes = hashes[:SLICE]
+                at = np.flatnonzero(seen[hashes * FACTOR >> t["shift"]])
+                key = np.minimum(np.searchsorted(keys, hashes[at]), len(keys) - 1)
+                equal = keys[key] == hashes[at]
+                at, key = at[equal], key[equal]
+                n = count[key]
+                piece = own[np.repeat(first[key] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+                at = np.repeat(at, n) + begin
+                near, far, mask = t["halves"][piece].T
+                move = at + MARGIN - t["pieces"][piece, 1]
+                mask = mask.astype(np.uint32)
+                keep = (fours[move + near] ^ t["fours"][near]) & mask == 0
+                for by in (-1, 0, 1):
+                    keep |= (fours[move + far + by] ^ t["fours"][far]) & mask == 0
+                at, piece = at[keep], piece[keep]
+                for level, bits in enumerate(WIDTHS):
+                    start, size, edits = t["parts"][piece, level].T
+                    keep = size > bits
+                    small = np.flatnonzero(~keep)
+                    place = at + MARGIN - t["pieces"][piece, 1] + start
+                    for some in np.split(small, range(CHUNK, len(small), CHUNK)):
+                        if len(some):
+                            keep[some] = _near(low, place[some], t["codes"], start[some], size[some], edits[some], bits)
+                    at, piece = at[keep], piece[keep]
+                yield at, piece
+
+    def matches(self, texts: Iterable[str | None]) -> Iterator[tuple[int, int, int, int, str]]:
+        """(row, item_id, distance, places, passage) for every item in each text; the passage is the closest one's end."""
+        lines: list[str] = []
+        first = chars = 0
+        for text in texts:
+            lines.append(plain(text))
+            chars += len(lines[-1])
+            if chars >= SLICE:
+                yield from self._matches(lines, first)
+                first, lines, chars = first + len(lines), [], 0
+        yield from self._matches(lines, first)
+
+    def _matches(self, lines: list[str], first: int) -> Iterator[tuple[int, int, int, int, str]]:
+        if not self.items or not lines:
             return
-        starts: dict[int, list[int]] = {}
-        for end, (length, where) in automaton.iter(line):
-            for n, offset in where:
-                starts.setdefault(n, []).append(end + 1 - length - offset)
-        for n, begins in starts.items():
-            item_id, item = self.items[n]
+        line_starts = np.cumsum([0, *(len(line) + 1 for line in lines)])
+        starts: dict[tuple[int, int], list[int]] = {}
+        for at, piece in self._candidates("\n".join(lines)):
+            rows = np.searchsorted(line_starts, at, "right") - 1
+            numbers, _, offsets, _ = self._built()["pieces"][piece].T
+            for row, n, b in zip(rows.tolist(), numbers.tolist(), (at - line_starts[rows] - offsets).tolist()):
+                starts.setdefault((row, n), []).append(b)
+        for (row, n), begins in sorted(starts.items()):
+            line, (item_id, item) = lines[row], self.items[n]
             k = self.edits(item)
             found = []
             begins.sort()
@@ -115,14 +248,14 @@ class Index:
                 if b is not None and b <= high + len(item):
                     high = b
                     continue
-                part = line[max(0, low - k):high + len(item) + k]
+                part = line[max(0, low - k):max(0, high + len(item) + k)]
                 distance, end = best_match(item, part)
                 if distance <= k:
                     found.append((distance, part[max(0, end - len(item)):end]))
                 low = high = b
             if found:
                 distance, passage = min(found, key=lambda f: f[0])
-                yield item_id, distance, len(found), passage
+                yield first + row, item_id, distance, len(found), passage
 
 
 def indexes(benchmark: DataFrame, rate: float = EDIT_RATE, block_chars: int = BLOCK_CHARS) -> Iterator[Broadcast]:
@@ -151,8 +284,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, rate: float = EDIT_RATE, block_
     for index in indexes(benchmark, rate, block_chars):
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = [(d.as_py(), *m) for d, t in zip(batch.column(0), batch.column(1))
-                        for m in index.value.matches(t.as_py())]
+                rows = [(batch.column(0)[row].as_py(), *m)
+                        for row, *m in index.value.matches(t.as_py() for t in batch.column(1))]
                 kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.string())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
@@ -167,8 +300,8 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, rate: float = EDIT_RATE
     for index in indexes(benchmark, rate):
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array([next(index.value.matches(t.as_py()), None) is None
-                                             for t in batch.column(at)], pa.bool_()))
+                leaked = {row for row, *_ in index.value.matches(t.as_py() for t in batch.column(at))}
+                yield batch.filter(pa.array([row not in leaked for row in range(len(batch))], pa.bool_()))
         docs = docs.mapInArrow(run, docs.schema)
     return docs
 

@@ -57,6 +57,17 @@ def test_all_matches_equal_brute_force(spark, made_up):
         assert {(r.doc_id, r.item_id, r.distance) for r in found} == want and len(found) == len(want)
 
 
+def test_items_with_one_or_two_other_words_are_found(spark):
+    item = "which of these seven old ships was first to sail around the cape of storms"
+    assert len(item.split()) == 15
+    one, two = item.replace("ships", "boats"), item.replace("ships", "boats").replace("storms", "winds")
+    docs = spark.createDataFrame([(1, f"He asked {one} and left"), (2, f"She asked {two} and left"), (3, "which of these ships left")],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert {r.doc_id for r in dc.leaks(docs, benchmark).collect()} == {1, 2}
+    assert [r.doc_id for r in dc.without_leaks(docs, benchmark).collect()] == [3]
+
+
 def test_odd_rows(spark, made_up):
     items, _ = made_up
     benchmark = spark.createDataFrame([(5, items[0]), (3, items[0]), (4, items[0].upper() + "!"), (6, None), (7, ""),
