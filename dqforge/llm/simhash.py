@@ -245,11 +245,13 @@ def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_first_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without near copies: of each group, the rows with its smallest doc_id stay, once each.
+    """``docs`` without near copies: one row of each group stays, the one with the smallest doc_id.
 
-    Rows with a null doc_id stay only if no row of their group has one; then one of them does.
+    Rows with a null doc_id come last. Rows are told apart by numbers of their own, so different texts with equal
+    or null doc_ids all stay.
     """
-    groups = near_duplicates(docs).select("doc_id", "component_id").distinct()
-    first = groups.where("doc_id <=> component_id").select("doc_id")
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicates(numbered.select(order.alias("order"), "text"), key="order")
+    first = groups.where("order = component_id").select("order._row")
+    return numbered.join(first, "_row", "left_semi").drop("_row")

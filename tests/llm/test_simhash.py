@@ -82,6 +82,13 @@ def test_first_copies_stay(spark):
     assert kept == [(False, i) for i in sorted(firsts)] + [(True, None)]
 
 
+def test_different_texts_with_null_or_equal_ids_stay(spark):
+    texts = ["red boats sail far out at sea", "nobody knows how old this tower is", "seven cooks bake bread before dawn", "rain fell on the empty road"]
+    rows = [(None, texts[0]), (None, texts[1]), (4, texts[2]), (4, texts[3]), (None, texts[3]), (9, texts[2]), (None, texts[0])]
+    kept = simhash.keep_first_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted(rows[:4], key=str)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).collect() == []
