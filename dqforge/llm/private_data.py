@@ -7,12 +7,12 @@ pattern and checked (byte ranges, Luhn checksum, number of digits).
 has the information content -log p(e), where p(e) is its share of all texts. A term t gives away log(p(e|t) / p(e)) of
 it, where p(e|t) is the share of the texts with t that have it next to e. Both are estimated from the
 whole corpus. A term that gives away ``DISCLOSURE`` of the content or more, and stood next to the value in at least ``SUPPORT``
-different contexts, is a span of kind ``term`` wherever it stands next to that value. Words that are common elsewhere give away
-little, and copies of one text count as one context.
+different texts, is a span of kind ``term`` wherever it stands next to that value. Words that are common elsewhere give away
+little, and exact copies of a text count once.
 
 ``masked`` generalises values to their kind and removes the terms.
 
-Everything runs in Spark's own functions. Only values, their contexts and counts are shuffled, never whole texts.
+Everything runs in Spark's own functions. Only values, their surroundings and counts are shuffled, never whole texts.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def _matches(kind: int, pattern: str) -> Column:
 
 
 def values(docs: DataFrame) -> DataFrame:
-    """Protected values in (doc_id, text) with their places and surroundings.
+    """Protected values in (doc_id, text) with their places, surroundings and a hash of the whole text (``content``).
 
     Every row of ``docs`` is numbered (``row``) and has at least one row here; ``value`` is null where there is none.
     """
@@ -73,8 +73,8 @@ def values(docs: DataFrame) -> DataFrame:
     gap = F.col("m.gap")
     # A space stands for the start and the end of the text, so that words there are whole.
     rows = (docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-            .select("doc_id", "row", F.explode_outer(F.concat(*found)).alias("m"))
-            .select("doc_id", "row", "m.kind", "m.i", "m.value", F.length(gap).alias("gap"),
+            .select("doc_id", "row", F.xxhash64("text").alias("content"), F.explode_outer(F.concat(*found)).alias("m"))
+            .select("doc_id", "row", "content", "m.kind", "m.i", "m.value", F.length(gap).alias("gap"),
                     F.concat(F.when((F.col("m.i") == 0) & (F.length(gap) <= CONTEXT), " ").otherwise(""),
                              F.right(gap, F.lit(CONTEXT))).alias("before"),
                     F.concat(F.left(gap, F.lit(CONTEXT)), F.when(F.length(gap) <= CONTEXT, " ").otherwise("")).alias("next")))
@@ -82,7 +82,7 @@ def values(docs: DataFrame) -> DataFrame:
     end = F.sum(F.col("gap") + F.coalesce(F.length("value"), F.lit(0))).over(order).cast("int")
     return (rows.withColumn("end", end).withColumn("after", F.lead("next").over(order))
             .select("doc_id", "row", "kind", F.when(_valid(F.col("kind"), F.col("value")), F.col("value")).alias("value"),
-                    (F.col("end") - F.length("value")).alias("start"), "end", "before", "after"))
+                    (F.col("end") - F.length("value")).alias("start"), "end", "before", "after", "content"))
 
 
 def _terms(text: str, at: Column) -> Column:
@@ -100,10 +100,9 @@ def _terms(text: str, at: Column) -> Column:
 
 def revealing_terms(near: DataFrame, docs: DataFrame) -> DataFrame:
     """(entity, term) pairs whose term gives the entity away; ``near`` has a row for each term next to a value."""
-    contexts = F.countDistinct(F.xxhash64("before", "after"))
     of_entity = near.groupBy("entity").agg(F.countDistinct("row").alias("n_entity"))
-    together = (near.groupBy("entity", "term").agg(F.countDistinct("row").alias("n_together"), contexts.alias("contexts"))
-                .where(F.col("contexts") >= SUPPORT).join(of_entity, "entity"))
+    together = (near.groupBy("entity", "term").agg(F.countDistinct("row").alias("n_together"), F.countDistinct("content").alias("texts"))
+                .where(F.col("texts") >= SUPPORT).join(of_entity, "entity"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}+"), F.lit(0)))
     in_texts = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     share = F.col("n_entity") / F.greatest(F.lit(docs.count()), "n_entity")
@@ -120,7 +119,7 @@ def find_private(docs: DataFrame) -> DataFrame:
     rows = stored(values(docs), "values")
     near = (rows.where("value IS NOT NULL").withColumn("entity", F.concat("kind", F.lit(":"), "value"))
             .withColumn("near", F.explode(F.concat(_terms("before", F.col("start") - F.length("before")), _terms("after", F.col("end")))))
-            .select("doc_id", "row", "entity", "before", "after", "near.*"))
+            .select("doc_id", "row", "entity", "content", "near.*"))
     near = stored(near, "near")
     terms = near.join(revealing_terms(near, docs), ["entity", "term"]).select(
         "doc_id", "row", F.lit(TERM).alias("kind"), F.lit("").alias("value"), "start", "end")

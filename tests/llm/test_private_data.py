@@ -58,12 +58,20 @@ def test_terms_that_name_a_value_are_found_and_masked(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: [rows[[x[0] for x in rows].index(r.doc_id)][1][s.start:s.end] for s in r.found] for r in pd.find_private(docs).collect()}
     assert found[0] == ["zeb@mail.example", "Zebulon"] and found[100] == [] and found[950] == []
-    assert found[900] == ["quixotic@mail.example"]  # one context, however many copies
+    assert found[900] == ["quixotic@mail.example"]  # one text, however many copies
     clean = {r.doc_id: r.text for r in pd.masked(docs).collect()}
     assert clean[0] == "Today you can ask  at [EMAIL] about number 0"
     assert clean[950] == "Zebulon was here" and clean[951] is None and len(clean) == len(rows)
 
 
+def test_a_name_in_the_same_signature_of_different_texts_is_found(spark):
+    signed = "With kind regards from the old office at the harbour, yours ever, Zebulon zeb@mail.example"
+    rows = [(i, f"Letter {i} is about boats. {signed}") for i in range(5)] + [(100 + i, f"Letter {i} is about trees.") for i in range(200)]
+    found = {r.doc_id: r.found for r in pd.find_private(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows[:5]:
+        assert "Zebulon" in [text[s.start:s.end] for s in found[i] if s.kind == pd.TERM]
+
+
 def test_query_columns(spark, tmp_path):
     docs = spark.createDataFrame([(1, "é a@b.c +1 212 555 0100"), (2, None)], "doc_id long, text string")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
