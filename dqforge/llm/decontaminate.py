@@ -13,8 +13,8 @@ Documents are never shuffled. Test items go to the tasks in blocks of
 at most ``BLOCK_CHARS`` characters, and documents are read once per block, so a
 benchmark of any size fits into memory.
 
-Items of fewer than ``LEAST_WORDS`` words say too little to count as leaked and are
-left out, as are null and empty ones. Items of equal text count once, under the smallest item_id.
+Items of fewer than ``LEAST_WORDS`` words are found only without edits and as whole words; each Chinese or
+Japanese character counts as a word. Null and empty items are left out. Items of equal text count once, under the smallest item_id.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ CHUNK = 1 << 12
 MARGIN = 256
 
 _GAPS = re.compile(r"[\W_]+")
+#: Characters of scripts that put no spaces between words.
+_UNSPACED = re.compile("[\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def plain(text: str | None) -> str:
@@ -51,6 +53,19 @@ def plain(text: str | None) -> str:
     return _GAPS.sub(" ", (text or "").lower()).strip()
 
 
+def is_short(item: str) -> bool:
+    """Whether an item has too few words to be found with edits."""
+    return len(_UNSPACED.sub(" x ", item).split()) < LEAST_WORDS
+
+
+def _stands_alone(item: str, line: str, begin: int) -> bool:
+    """Whether the item stands in the line from ``begin`` on, and no word goes on beyond its ends."""
+    end = begin + len(item)
+    return begin >= 0 and line[begin:end] == item and all(
+        " " in pair or len(pair) < 2 or _UNSPACED.search(pair) is not None
+        for pair in (line[max(0, begin - 1):begin + 1], line[end - 1:end + 1]))
+
+
 def best_match(item: str, text: str) -> tuple[int, int]:
     """(distance, end): the smallest edit distance between ``item`` and a part of ``text``, and where that part ends first."""
     m = len(item)
@@ -143,7 +158,7 @@ class Index:
         return {"items": self.items, "rate": self.rate, "_tables": None}
 
     def edits(self, item: str) -> int:
-        return int(len(item) * self.rate)
+        return 0 if is_short(item) else int(len(item) * self.rate)
 
     def _built(self) -> dict:
         """Pieces by hash, for each hashed length, and the parts of their items that they belong to."""
@@ -242,6 +257,10 @@ class Index:
             line, (item_id, item) = lines[row], self.items[n]
             k = self.edits(item)
             found = []
+            if is_short(item):
+                begins = [b for b in begins if _stands_alone(item, line, b)]
+                if not begins:
+                    continue
             begins.sort()
             low = high = begins[0]
             for b in [*begins[1:], None]:
@@ -268,7 +287,7 @@ def indexes(benchmark: DataFrame, rate: float = EDIT_RATE, block_chars: int = BL
         known: dict[str, int] = {}
         for r in rows:
             item = plain(r.text)
-            if len(item.split()) >= LEAST_WORDS:
+            if item:
                 known[item] = min(r.item_id, known.get(item, r.item_id), key=lambda i: (i is None, i))
         yield benchmark.sparkSession.sparkContext.broadcast(Index(sorted((i, t) for t, i in known.items()), rate))
 

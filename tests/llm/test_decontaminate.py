@@ -68,6 +68,13 @@ def test_items_with_one_or_two_other_words_are_found(spark):
     assert [r.doc_id for r in dc.without_leaks(docs, benchmark).collect()] == [3]
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    benchmark = spark.createDataFrame([(1, "What is 17 * 23?"), (2, "水在多少度时会沸腾？"), (3, "日本の首都")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Say, what is 17 * 23?"), (2, "请问水在多少度时会沸腾，谢谢"), (3, "what is 17 * 235"), (4, "somewhat is 17 * 23"),
+                                  (5, "これは日本の首都です")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in dc.leaks(docs, benchmark).collect()} == {(1, 1), (2, 2), (5, 3)}
+
+
 def test_odd_rows(spark, made_up):
     items, _ = made_up
     benchmark = spark.createDataFrame([(5, items[0]), (3, items[0]), (4, items[0].upper() + "!"), (6, None), (7, ""),
@@ -77,9 +84,9 @@ def test_odd_rows(spark, made_up):
                                   (4, f"{'word ' * 200_000}{line} {'w ' * 500}{line}", 1)],
                                  "doc_id long, text string, item_id int")
     found = {(r.doc_id, r.item_id, r.distance, r.places, r.passage) for r in dc.leaks(docs, benchmark).collect()}
-    assert found == {(None, 3, 0, 1, items[0]), (4, 3, 0, 2, items[0])}
+    assert found == {(None, 3, 0, 1, items[0]), (4, 3, 0, 2, items[0]), (3, 8, 0, 1, "the end")}
     kept = dc.without_leaks(docs, benchmark)
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 1, 2, 3]
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 1, 2]
     assert dc.leaks(docs.limit(0), benchmark).count() == 0
     assert dc.leaks(docs, benchmark.limit(0)).count() == 0
     assert dc.without_leaks(docs, benchmark.limit(0)).count() == 6
