@@ -362,6 +362,31 @@ def read_xlsx_sheet(spark: SparkSession, root: str) -> DataFrame:
     return read_workbooks(read_table(spark, root, "delivered_files"))
 
 
+def _deliveries(spark: SparkSession, root: str):
+    from .plans.deliveries import open_deliveries
+
+    return open_deliveries(read_table(spark, root, "delivered_files"))
+
+
+def profile_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of every delivered CSV file that has rules; writes all profile tables and a status per file."""
+    from .plans.deliveries import profile_files
+
+    deliveries = _deliveries(spark, root)
+    paths = pf.write_profile(profile_files(deliveries, load_rules(spark, root)), new_output_dir(spark, "profile_landing_files"), ["zone"])
+    names = deliveries.files.select("path", F.col("file_name").alias("dataset"), "total_rows")
+    return names.join(spark.read.parquet(paths["score"]).withColumnRenamed("dataset", "path"), "path")
+
+
+def catalog_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """The column catalog of every delivered file of a known source; writes it to the rule store, and a status per file."""
+    from .plans.deliveries import catalog_files
+
+    catalog, status = catalog_files(_deliveries(spark, root), read_table(spark, root, "source_master"))
+    status.write.parquet(f"{new_output_dir(spark, 'catalog_landing_files')}/status")
+    return replace(catalog, lasting_dir(spark, "landing_rules", root)).drop("file_name")
+
+
 def _dataset_sources(spark: SparkSession, datasets) -> DataFrame:
     from .sources.tables import DATASET_FOLDERS
 

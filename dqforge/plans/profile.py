@@ -19,6 +19,7 @@ from ..operators import checks as chk
 from ..operators import rules as rl
 from ..operators import scoring as sc
 from ..operators import stats as st
+from ..operators import table_sets as ts
 from ..session import stored
 from ..sources.tables import RAW_DATASETS, Dataset, read_zone
 
@@ -154,6 +155,31 @@ def profile_zone(spark: SparkSession, datasets: list[Dataset], rules: DataFrame,
                        flagged, status, numeric)
 
 
+def profile_tables(cells: DataFrame, columns: DataFrame, tables: DataFrame, rules: DataFrame, zone: str, status: DataFrame) -> ZoneProfile:
+    """Profile many tables at once, with as many Spark jobs for a thousand tables as for one.
+
+    ``cells`` and ``columns`` are as in :mod:`dqforge.operators.table_sets`. ``tables`` has (dataset, file_name, total_rows, total_columns,
+    unique_columns); rules are those of the file name. Tables without rules are left out.
+    """
+    bound = stored(ts.bound_rules(rules, tables), "rules")
+    tables = stored(tables.join(bound.select("dataset").distinct(), "dataset", "left_semi"), "tables")
+    columns = stored(columns.join(tables, "dataset", "left_semi"), "columns")
+    flags = stored(ts.flagged(bound, columns), "flags")
+    numeric = columns.where("numeric").select(*ts.KEY, F.lit(True).alias("_numeric"))
+    flat = cells.join(tables.select("dataset"), "dataset", "left_semi").join(numeric, ts.KEY, "left")
+    cells = stored(flat.withColumn("number", F.when(F.col("_numeric"), F.col("number"))).drop("_numeric"), "cells")
+    checks = stored(ts.rule_checks(cells, flags, tables), "checks")
+    stats, outliers = (stored(df, "measures") for df in ts.measures(cells, columns, tables))
+    corr = stored(ts.correlations(cells, stats), "correlations")
+    stats = stats.drop("position")
+    recs = sc.recommendations(stats, outliers, corr)
+    components = sc.score_components(tables, checks, outliers, corr, recs)
+    headers = columns.select("dataset", F.col("column_name").alias("clean_name"), F.lit(True).alias("kept"))
+    drift = chk.schema_drift(bound.select(*ts.KEY), headers)
+    shape = tables.select("dataset", "total_rows", "total_columns", "unique_columns")
+    return ZoneProfile(zone, shape, drift, checks, stats, outliers, corr, recs, components, sc.quality_score(components), flags, status)
+
+
 # Report layout: the column and item of each section, and its fields.
 _REPORT_KEYS = {
     "shape": (None, None),
@@ -197,8 +223,8 @@ def quality_report(profile: ZoneProfile) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def write_profile(profile: ZoneProfile, out_dir: str) -> dict[str, str]:
-    """Write each section table, the status table and the long report; returns their paths.
+def write_profile(profile: ZoneProfile, out_dir: str, partitions=("zone", "dataset")) -> dict[str, str]:
+    """Write each section table, the status table and the long report (in ``partitions``); returns their paths.
 
     The score is computed from the written check, outlier, correlation and
     advice tables, so the checks run once.
@@ -221,5 +247,5 @@ def write_profile(profile: ZoneProfile, out_dir: str) -> dict[str, str]:
         long_section(spark.read.parquet(paths[n]), profile.zone, n) for n in profile.sections()])
     paths["report"] = f"{out_dir}/report"
     (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("zone", "dataset").parquet(paths["report"]))
+     .partitionBy(*partitions).parquet(paths["report"]))
     return paths
