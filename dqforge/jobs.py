@@ -22,7 +22,8 @@ from .operators import stats as st
 from .plans import profile as pf
 from .session import new_output_dir, stored
 from .functions.text import qcol
-from .sources.store import lasting_dir, latest_version, next_version, replace, upsert_log
+from .sources.store import (input_state, is_current, lasting_dir, latest_version, mark_inputs, next_version, replace,
+                            upsert_log)
 from .sources.tables import RAW_DATASETS, Dataset, read_table, read_zone
 
 
@@ -404,10 +405,32 @@ def inferred_catalog(spark: SparkSession, root: str, datasets=None) -> DataFrame
 
 
 def build_column_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Infer the catalog of every raw dataset and write it."""
-    out = new_output_dir(spark, "build_column_catalog")
-    inferred_catalog(spark, root).write.mode("overwrite").parquet(f"{out}/catalog")
-    return spark.read.parquet(f"{out}/catalog")
+    """Infer the catalog of every raw dataset and write it to the catalog's lasting table."""
+    table, state = lasting_dir(spark, "catalog", root), input_state(spark, root, ["source_master", *RAW_DATASETS])
+    catalog = replace(inferred_catalog(spark, root), table)
+    mark_inputs(spark, latest_version(spark, table), state)
+    return catalog
+
+
+def infer_lookup_columns(spark: SparkSession, root: str) -> DataFrame:
+    """For each column, the key column of another dataset that its values refer to; fills the catalog's lookup column.
+
+    The stored catalog is inferred anew only if the tables have changed since.
+    """
+    from .operators import catalog as cg
+
+    zone = raw_zone(spark, root)
+    flags = _flags(spark, root, clean_zone(spark, root))
+    found = stored(cg.lookup_columns(zone, {d.name: flags.get(d.name, {}).get("unique", []) for d in zone}), "lookups")
+    table, state = lasting_dir(spark, "catalog", root), input_state(spark, root, ["source_master", *RAW_DATASETS])
+    if not is_current(spark, latest_version(spark, table), state):
+        build_column_catalog(spark, root)
+    catalog = spark.read.parquet(latest_version(spark, table))
+    names = found.select(F.col("dataset").alias("file_name"), "column_name", F.concat_ws(".", "lookup_dataset", "lookup_column").alias("_found"))
+    filled = catalog.join(names, ["file_name", "column_name"], "left").withColumn("lookup_column", F.nullif("_found", F.lit("")))
+    replace(filled.select(*catalog.columns), table)
+    mark_inputs(spark, latest_version(spark, table), state)
+    return found
 
 
 def similar_columns(spark: SparkSession, root: str) -> DataFrame:

@@ -5,14 +5,18 @@ computing only the facts asked for. Two facts need more than one pass:
 
 * date labels need the format of a column's first stored value, then a check
   that every value fits it (a second pass over candidate text columns only);
-* sequence detection compares each row with the previous one in stored order.
-  Instead of a window over the whole table (one task), rows get a global
-  position from per-file row counts and are equi-joined with their predecessor,
-  which shuffles evenly whatever the data.
+* sequence detection compares each row with the previous one in stored order. Each task
+  sums up the rows it reads as runs, and the few runs are then compared where
+  they meet, so no row is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,27 +83,57 @@ def _bool(c: F.Column) -> F.Column:
     return F.coalesce(F.bool_or(c), F.lit(False))
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Summaries of rows that follow each other in a file: where a run begins, each column's first and last value (NaN: none), how many
+    steps it has between two values, and how many of those are not 1. A task that reads a file in order returns one run per file."""
+    run = None  # file, first row, next row, first values, last values, steps, other steps
+
+    def summary() -> pa.RecordBatch:
+        file, start, _, first, last, steps, other = run
+        columns = [pa.array([file]), pa.array([start], pa.int64()), *(pa.array([x.tolist()], pa.list_(t)) for x, t in (
+            (first, pa.float64()), (last, pa.float64()), (steps, pa.int64()), (other, pa.int64())))]
+        return pa.RecordBatch.from_arrays(columns, names=["file", "start", "first", "last", "steps", "other"])
+
+    for batch in batches:
+        files, rows = batch.column(0).to_pylist(), batch.column(1).to_numpy()
+        values = np.stack([c.to_numpy(zero_copy_only=False).astype(np.float64) for c in batch.columns[2:]], axis=1)
+        cuts = [i for i in range(1, len(rows)) if rows[i] != rows[i - 1] + 1 or files[i] != files[i - 1]]
+        for s, e in zip([0, *cuts], [*cuts, len(rows)]):
+            if s == e:
+                continue
+            part = values[s:e]
+            if run and (run[0], run[2]) == (files[s], rows[s]):
+                part = np.concatenate([run[4][None], part])
+            else:
+                if run:
+                    yield summary()
+                none = np.zeros(values.shape[1], np.int64)
+                run = [files[s], int(rows[s]), 0, part[0], part[0], none, none]
+            both = ~np.isnan(part[1:]) & ~np.isnan(part[:-1])
+            with np.errstate(invalid="ignore"):
+                other = both & (np.diff(part, axis=0) != 1)
+            run = [*run[:2], int(rows[e - 1]) + 1, run[3], part[-1], run[5] + both.sum(axis=0), run[6] + other.sum(axis=0)]
+    if run:
+        yield summary()
+
+
 def sequence_steps(ds: Dataset, columns: list[str]) -> dict[str, bool]:
     """auto_gen per numeric column: every step to the next stored row (both present) is +1."""
     if not columns:
         return {}
     vals = [numeric_value(c).alias(f"v{i}") for i, c in enumerate(columns)]
-    rows = ds.df.select(F.col(ORDER_FILE), F.col(ORDER_ROW), *vals)
-    files = rows.groupBy(ORDER_FILE).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(ORDER_FILE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select(ORDER_FILE, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    placed = rows.join(F.broadcast(offsets), ORDER_FILE).select(
-        (F.col("_off") + F.col(ORDER_ROW)).alias("_pos"), *[F.col(f"v{i}") for i in range(len(columns))])
-    prev = placed.select((F.col("_pos") + 1).alias("_pos"),
-                         *[F.col(f"v{i}").alias(f"p{i}") for i in range(len(columns))])
-    pairs = placed.join(prev, "_pos")
+    runs = ds.df.select(F.col(ORDER_FILE), F.col(ORDER_ROW), *vals).mapInArrow(
+        _runs, "file string, start long, first array<double>, last array<double>, steps array<long>, other array<long>")
+    order = Window.orderBy("file", "start")
+    seams = runs.withColumn("before", F.lag("last").over(order))
     aggs = []
     for i in range(len(columns)):
-        both = F.col(f"v{i}").isNotNull() & F.col(f"p{i}").isNotNull()
-        aggs += [F.count_if(both).alias(f"n{i}"),
-                 F.count_if(both & ((F.col(f"v{i}") - F.col(f"p{i}")) != 1)).alias(f"bad{i}")]
-    r = pairs.agg(*aggs).first()
-    return {c: bool(r[f"n{i}"] > 0 and r[f"bad{i}"] == 0) for i, c in enumerate(columns)}
+        a, b = F.get("before", F.lit(i)), F.get("first", F.lit(i))
+        both = F.coalesce(~F.isnan(a) & ~F.isnan(b), F.lit(False)) & a.isNotNull()
+        aggs += [(F.sum(F.get("steps", F.lit(i))) + F.count_if(both)).alias(f"n{i}"),
+                 (F.sum(F.get("other", F.lit(i))) + F.count_if(both & (b - a != 1))).alias(f"bad{i}")]
+    r = seams.agg(*aggs).first()
+    return {c: bool(r[f"n{i}"] and r[f"bad{i}"] == 0) for i, c in enumerate(columns)}
 
 
 def _distinct_values(ds: Dataset, cols: list[str]) -> DataFrame:
@@ -243,35 +277,65 @@ def head_sample(ds: Dataset, n: int = 100) -> Dataset:
     return Dataset(ds.name, stored(first, "head"))
 
 
-def foreign_key_overlaps(ds: Dataset) -> DataFrame:
-    """Per column: the sorted other columns sharing at least one non-missing value with it.
+def comparable_values(ds: Dataset, columns: list[str] | None = None) -> DataFrame:
+    """(f, k, c): every non-missing value k of column c; values are equal when k and their family f are.
 
-    Numbers compare by value, texts by exact text, timestamps with timestamps.
-    Partial aggregation keeps each shared value's column set small, so hot
-    values never gather in one task.
+    Numbers compare by value, texts by exact text (long ones by a 256-bit digest), timestamps with timestamps. Columns of other types have no rows.
     """
-    spark = ds.df.sparkSession
     entries = []
-    for name in ds.columns:
-        dtype = ds.dtype(name)
-        c = qcol(name)
+    for name in ds.columns if columns is None else columns:
+        dtype, c = ds.dtype(name), qcol(name)
         if is_number(dtype):
-            fam, key = "num", numeric_value(name).cast("string")
-            key = F.when(numeric_value(name) == 0, F.lit("0.0")).otherwise(key)
+            family, key = "num", F.when(numeric_value(name) == 0, F.lit("0.0")).otherwise(numeric_value(name).cast("string"))
         elif is_text(dtype):
-            fam, key = "text", present(c, dtype)
+            text = present(c, dtype)
+            family, key = "text", F.when(F.length(text) > 40, F.concat(F.lit("#"), F.sha2(text.cast("binary"), 256))).otherwise(F.concat(F.lit("="), text))
         elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-            fam, key = "ts", F.unix_micros(c.cast("timestamp")).cast("string")
+            family, key = "ts", F.unix_micros(c.cast("timestamp")).cast("string")
         else:
             continue
-        entries.append(F.struct(F.lit(fam).alias("f"), key.alias("k"), F.lit(name).alias("c")))
+        entries.append(F.struct(F.lit(family).alias("f"), key.alias("k"), F.lit(name).alias("c")))
+    if not entries:
+        return ds.df.sparkSession.createDataFrame([], "f string, k string, c string")
+    return ds.df.select(F.inline(F.array(*entries))).where(F.col("k").isNotNull())
+
+
+def lookup_columns(datasets: list[Dataset], keys: dict[str, list[str]]) -> DataFrame:
+    """For each column, the key column of another dataset that holds the largest share of its values.
+
+    ``keys`` lists the key columns per dataset. An index from each value to the columns that hold it finds all inclusions in one
+    shuffle: a value brings its columns together with the key columns that have it, which are no more than the datasets have.
+    Ties go to the smallest dataset name, then column name.
+    """
+    spark = datasets[0].df.sparkSession
+    values = reduce(lambda a, b: a.unionByName(b), [
+        comparable_values(d).select("f", "k", F.struct(F.lit(d.name).alias("dataset"), F.col("c").alias("column_name"),
+                                                       F.col("c").isin(keys.get(d.name, [])).alias("is_key")).alias("c")) for d in datasets])
+    index = stored(values.groupBy("f", "k").agg(F.collect_set("c").alias("holders")).groupBy("holders").agg(F.count(F.lit(1)).alias("n")), "index")
+    held = index.select("n", "holders", F.explode("holders").alias("c"))
+    sizes = held.groupBy("c.dataset", "c.column_name").agg(F.sum("n").alias("distinct"))
+    others = F.filter("holders", lambda h: h["is_key"] & (h["dataset"] != F.col("c.dataset")))
+    shared = (held.select("n", "c", F.explode(others).alias("key"))
+              .groupBy("c.dataset", "c.column_name", F.col("key.dataset").alias("lookup_dataset"), F.col("key.column_name").alias("lookup_column"))
+              .agg(F.sum("n").alias("shared")))
+    best = F.min(F.struct((-F.col("shared")).alias("s"), "lookup_dataset", "lookup_column")).alias("b")
+    names = spark.createDataFrame([(d.name, c) for d in datasets for c in d.columns], "dataset string, column_name string")
+    key = ["dataset", "column_name"]
+    return names.join(shared.groupBy(*key).agg(best), key, "left").join(sizes, key, "left").select(
+        *key, "b.lookup_dataset", "b.lookup_column", (-F.col("b.s") / F.col("distinct")).alias("share"))
+
+
+def foreign_key_overlaps(ds: Dataset) -> DataFrame:
+    """Per column: the sorted other columns sharing at least one non-missing value with it.
+
+    Numbers compare by value, texts by exact text, timestamps with timestamps.
+    Partial aggregation keeps each shared value's column set small, so hot
+    values never gather in one task.
+    """
+    spark = ds.df.sparkSession
     names = spark.createDataFrame([(c,) for c in ds.columns], "column_name string")
     empty = F.array().cast("array<string>")
-    if not entries:
-        return names.select(F.lit(ds.name).alias("dataset"), "column_name",
-                            empty.alias("overlaps"), F.lit(False).alias("is_foreign_key"))
-    long = ds.df.select(F.inline(F.array(*entries))).where(F.col("k").isNotNull())
-    shared = (long.groupBy("f", "k").agg(F.collect_set("c").alias("cs"))
+    shared = (comparable_values(ds).groupBy("f", "k").agg(F.collect_set("c").alias("cs"))
               .where(F.size("cs") > 1).select("cs").distinct())
     per = (shared.select(F.explode("cs").alias("column_name"), "cs")
            .groupBy("column_name").agg(F.array_distinct(F.flatten(F.collect_set("cs"))).alias("all")))

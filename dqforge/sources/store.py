@@ -9,11 +9,13 @@ versions stay for readers that still use them; removing them is left to the fold
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
+from .tables import table_path
 
 
 def lasting_dir(spark: SparkSession, job: str, root: str) -> str:
@@ -48,6 +50,32 @@ def replace(df: DataFrame, table: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def input_state(spark: SparkSession, root: str, tables: Iterable[str]) -> str:
+    """A digest of the tables' files (names, sizes and times of change), which tells whether a stored result is still theirs."""
+    seen = []
+    for name in tables:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append((name, f.getPath().getName(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha256(repr(sorted(seen)).encode()).hexdigest()[:16]
+
+
+def mark_inputs(spark: SparkSession, version: str, state: str) -> None:
+    """Note in a version's folder which inputs it was made from."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{version}/_inputs_{state}")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True).close()
+
+
+def is_current(spark: SparkSession, version: str | None, state: str) -> bool:
+    """Whether a version was made from inputs in that state."""
+    if version is None:
+        return False
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{version}/_inputs_{state}")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def upsert_log(spark: SparkSession, log: str, table: str, key: str) -> DataFrame:
     """Bring a table up to date with a log of changed rows and return it.
 

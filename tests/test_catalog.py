@@ -1,5 +1,9 @@
 """Catalog facts on small made-up rows, including odd values."""
 
+import random
+
+import pytest
+
 from dqforge.operators import catalog as cg
 from dqforge.sources.tables import ORDER_FILE, ORDER_ROW, Dataset
 
@@ -40,3 +44,31 @@ def test_foreign_key_overlaps_compare_numbers_by_value(spark):
     df = spark.createDataFrame([(12, 12.0, "12", "x"), (13, 1.5, "x", None)], "a long, b double, c string, d string")
     got = {r["column_name"]: r["overlaps"] for r in cg.foreign_key_overlaps(Dataset("t", df)).collect()}
     assert got == {"a": ["b"], "b": ["a"], "c": ["d"], "d": ["c"]}
+
+
+def test_lookup_columns_equal_brute_force(spark):
+    rng = random.Random(4)
+    tables = {name: [(rng.randrange(12), rng.choice(["a", "b", "c", "N/A", "7", None]), float(rng.randrange(5)) / 2, rng.choice(["x" * 50, "y" * 50]))
+                     for _ in range(n)] for name, n in (("one", 9), ("two", 5), ("three", 14))}
+    names = ("n", "t", "d", "long")
+    sets = [Dataset(name, spark.createDataFrame(rows, "n long, t string, d double, long string")) for name, rows in tables.items()]
+    keys = {"one": ["n", "t"], "two": ["d", "long"], "three": ["n"]}
+    found = {(r.dataset, r.column_name): (r.lookup_dataset, r.lookup_column, r.share) for r in cg.lookup_columns(sets, keys).collect()}
+    held = {(t, c): {v for v in (r[i] for r in rows) if v not in (None, "N/A")} for t, rows in tables.items() for i, c in enumerate(names)}
+    for (t, c), values in held.items():
+        shares = [(-len(values & held[k, x]) / len(values), k, x) for k, cols in keys.items() if k != t for x in cols if values & held[k, x]]
+        assert found.pop((t, c)) == ((lambda s, k, x: (k, x, -s))(*min(shares)) if shares else (None, None, None))
+    assert not found
+
+
+@pytest.mark.parametrize("dealt", [1, 4])
+def test_sequences_run_over_files_and_gaps(spark, dealt):
+    rng = random.Random(dealt)
+    rows, last = [], 0
+    for file in "abc":
+        for i in range(40):
+            last += 1
+            rows.append((f"{file}.parquet", i, float(last), None if rng.random() < .3 else last, last if last != 41 else 50, None if i % 2 else last))
+    df = spark.createDataFrame(rows, f"{ORDER_FILE} string, {ORDER_ROW} long, whole double, gaps long, seam long, alone long")
+    df = df.repartition(dealt) if dealt > 1 else df.coalesce(1)
+    assert cg.sequence_steps(Dataset("t", df), ["whole", "gaps", "seam", "alone"]) == {"whole": True, "gaps": True, "seam": False, "alone": False}
