@@ -388,6 +388,16 @@ def catalog_landing_files(spark: SparkSession, root: str) -> DataFrame:
     return replace(catalog, lasting_dir(spark, "landing_rules", root)).drop("file_name")
 
 
+def refresh_curated_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Repair new deliveries and let each replace the curated table of its source and dataset; returns the manifest."""
+    from .plans.deliveries import refresh_zone
+
+    manifest = refresh_zone(read_table(spark, root, "delivered_files"), read_table(spark, root, "drug_dictionary"), load_rules(spark, root),
+                            lasting_dir(spark, "delivered_zone", root))
+    return manifest.select("source_folder", "dataset", "path", "deliveries", "rows_in", "rows_out", "names_changed", "dates_changed",
+                           "values_capped", "rows_removed")
+
+
 def _dataset_sources(spark: SparkSession, datasets) -> DataFrame:
     from .sources.tables import DATASET_FOLDERS
 
