@@ -227,6 +227,14 @@ def profile_raw_zone(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths["score"])
 
 
+def score_monthly_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Score of the dispense rows that arrived in each month; keeps a history in which only changed months are scored again."""
+    from .plans.arrivals import score_months
+
+    events = pf.cleaned(read_zone(spark, root, ["dispense_events"])[0])
+    return score_months(events, "loaded_at", load_rules(spark, root), lasting_dir(spark, "monthly_scores", root))
+
+
 def quality_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Dataset scores rolled up to the source that delivers them."""
     rules = load_rules(spark, root)
