@@ -550,6 +550,29 @@ def quarantine_outlier_rows(spark: SparkSession, root: str) -> DataFrame:
     return rp.outlier_rows(ds, fences, ["dispence_id", "loaded_at"])
 
 
+def publish_masked_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct values of each masked column; writes a copy of every dataset with personal data in sensitive columns masked."""
+    from .functions.masking import masked
+    from .functions.text import clean_name, is_text
+
+    zone = raw_zone(spark, root)
+    flags = _flags(spark, root, clean_zone(spark, root))
+    out = new_output_dir(spark, "publish_masked_zone")
+    empty = spark.createDataFrame([], "dataset string, column_name string, masked_value string, row_count bigint")
+    counts = [empty]
+    for ds in zone:
+        names = [clean_name(c) for c in ds.columns]
+        hidden = {c: n for i, (c, n) in enumerate(zip(ds.columns, names))
+                  if n in flags.get(ds.name, {}).get("sensitive", []) and n not in names[:i] and is_text(ds.dtype(c))}
+        copy = ds.data.select(*[masked(qcol(c)).alias(c) if c in hidden else qcol(c) for c in ds.columns])
+        copy.write.parquet(f"{out}/{ds.name}.parquet")
+        if hidden:
+            values = F.array(*[F.struct(F.lit(n).alias("column_name"), qcol(c).alias("masked_value")) for c, n in hidden.items()])
+            counts.append(spark.read.parquet(f"{out}/{ds.name}.parquet").select(F.inline(values)).groupBy("column_name", "masked_value")
+                          .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(ds.name).alias("dataset"), "column_name", "masked_value", "row_count"))
+    return _union(counts)
+
+
 def quarantine_rule_violations(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each dataset by the mandatory and unique rules they break; writes clean and quarantined rows apart."""
     from .operators import repair as rp
