@@ -406,6 +406,13 @@ def refresh_curated_zone(spark: SparkSession, root: str) -> DataFrame:
                            "values_capped", "rows_removed")
 
 
+def maintain_delivery_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """A running profile of every delivered column; reads only files that have no summary yet."""
+    from .plans.delivery_profiles import maintain
+
+    return maintain(read_table(spark, root, "delivered_files"), lasting_dir(spark, "delivery_profiles", root))
+
+
 def _dataset_sources(spark: SparkSession, datasets) -> DataFrame:
     from .sources.tables import DATASET_FOLDERS
 

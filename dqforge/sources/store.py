@@ -36,6 +36,11 @@ def latest_version(spark: SparkSession, table: str, marker: str = "_SUCCESS") ->
     return f"{table}/{found[-1]}" if found else None
 
 
+def complete_versions(spark: SparkSession, table: str, marker: str = "_SUCCESS") -> list[str]:
+    """Folders of all complete versions, oldest first, for tables to which every version adds rows."""
+    return [f"{table}/{v}" for v in _versions(spark, table, marker)]
+
+
 def next_version(spark: SparkSession, table: str) -> str:
     """Folder for a new version; versions that were never completed are passed over."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/v*")
