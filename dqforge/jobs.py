@@ -31,11 +31,24 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def load_rules(spark: SparkSession, root: str) -> DataFrame:
-    """The saved rule set with a person's edits applied."""
+#: What the curated zone is made from.
+REPAIR_INPUTS = (*RAW_DATASETS, "column_rules", "rule_edits", "drug_dictionary")
+
+
+def load_rules(spark: SparkSession, root: str, merged: bool = False) -> DataFrame:
+    """The saved rule set with a person's edits applied; ``merged`` takes the rule table as ``upsert_catalog_rows`` left it, if it has run."""
+    latest = latest_version(spark, lasting_dir(spark, "rules", root)) if merged else None
+    if latest:
+        return spark.read.parquet(latest)
     return rl.apply_catalog_edits(read_table(spark, root, "column_rules"), read_table(spark, root, "rule_edits"))
 
 
+def load_dictionary(spark: SparkSession, root: str, grown: bool = False) -> DataFrame:
+    """The drug dictionary; ``grown`` takes it with all records harvested from stored pages so far."""
+    latest = latest_version(spark, lasting_dir(spark, "drug_dictionary", root)) if grown else None
+    return spark.read.parquet(latest) if latest else read_table(spark, root, "drug_dictionary")
+
+
 def raw_zone(spark: SparkSession, root: str) -> list[Dataset]:
     return read_zone(spark, root, RAW_DATASETS)
 
@@ -197,9 +210,9 @@ def profile_recommendations(spark: SparkSession, root: str) -> DataFrame:
                               st.correlations_table(spark, profiles))
 
 
-def _raw_profile(spark: SparkSession, root: str) -> pf.ZoneProfile:
+def _raw_profile(spark: SparkSession, root: str, merged: bool = False) -> pf.ZoneProfile:
     datasets, failed = pf.open_zone(spark, root)
-    return pf.profile_zone(spark, datasets, load_rules(spark, root), "raw", failed)
+    return pf.profile_zone(spark, datasets, load_rules(spark, root, merged), "raw", failed)
 
 
 def quality_score(spark: SparkSession, root: str) -> DataFrame:
@@ -220,10 +233,13 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
         "zone", "dataset", "section", "column_name", "item", "other_column", "metric", "num_value", "text_value")
 
 
-def profile_raw_zone(spark: SparkSession, root: str) -> DataFrame:
-    """Profile and score every raw dataset; writes all profile tables and the report."""
+def profile_raw_zone(spark: SparkSession, root: str, merged_rules: bool = False) -> DataFrame:
+    """Profile and score every raw dataset; writes all profile tables and the report.
+
+    ``merged_rules`` also checks columns that have rules only since ``upsert_catalog_rows`` inferred them.
+    """
     out = new_output_dir(spark, "profile_raw_zone")
-    paths = pf.write_profile(_raw_profile(spark, root), out)
+    paths = pf.write_profile(_raw_profile(spark, root, merged_rules), out)
     return spark.read.parquet(paths["score"])
 
 
@@ -474,7 +490,13 @@ def upsert_catalog_rows(spark: SparkSession, root: str) -> DataFrame:
 
     saved = load_rules(spark, root)
     inferred = stored(inferred_catalog(spark, root), "catalog")
-    replace(cg.merged_rules(saved, inferred), lasting_dir(spark, "rules", root))
+    table = lasting_dir(spark, "rules", root)
+    merged, latest = stored(cg.merged_rules(saved, inferred), "rules"), latest_version(spark, table)
+    if latest:  # rules of files that are not among these stay as they are
+        file = F.lower(F.trim("file_name")).alias("_file")
+        others = spark.read.parquet(latest).withColumn("_file", file).join(merged.select(file).distinct(), "_file", "left_anti")
+        merged = merged.unionByName(others.select(*merged.columns))
+    replace(merged, table)
     return cg.upsert_catalog(saved, inferred)
 
 
@@ -488,11 +510,11 @@ def dictionary_lookup_names(spark: SparkSession, root: str) -> DataFrame:
     return mt.dictionary_lookup_names(read_table(spark, root, "drug_dictionary"))
 
 
-def fuzzy_correct_names(spark: SparkSession, root: str) -> DataFrame:
-    """Best dictionary match of every distinct stock product name, and the corrected name."""
+def fuzzy_correct_names(spark: SparkSession, root: str, grown: bool = False) -> DataFrame:
+    """Best match of every distinct stock product name in the dictionary (the grown one, if asked for), and the corrected name."""
     from .operators import matching as mt
 
-    return mt.corrections(read_table(spark, root, "stock_lines"), read_table(spark, root, "drug_dictionary"),
+    return mt.corrections(read_table(spark, root, "stock_lines"), load_dictionary(spark, root, grown),
                           "product_name", least=0)
 
 
@@ -598,16 +620,18 @@ def quarantine_rule_violations(spark: SparkSession, root: str) -> DataFrame:
     return _union(counts)
 
 
-def _repair(spark: SparkSession, root: str, rules: DataFrame, out: str) -> dict:
+def _repair(spark: SparkSession, root: str, rules: DataFrame, out: str, grown: bool = False) -> dict:
     from .plans import repair as rz
 
-    return rz.repair_zone(spark, raw_zone(spark, root), rules, read_table(spark, root, "drug_dictionary"), out)
+    return rz.repair_zone(spark, raw_zone(spark, root), rules, load_dictionary(spark, root, grown), out)
 
 
-def repair_raw_zone(spark: SparkSession, root: str) -> DataFrame:
-    """Repair every raw dataset into the curated zone; returns the manifest."""
+def repair_raw_zone(spark: SparkSession, root: str, grown: bool = False) -> DataFrame:
+    """Repair every raw dataset into the curated zone; returns the manifest. ``grown`` corrects names by the grown dictionary."""
+    state = input_state(spark, root, REPAIR_INPUTS)
     out = next_version(spark, lasting_dir(spark, "curated_zone", root))
-    paths = _repair(spark, root, load_rules(spark, root), out)
+    paths = _repair(spark, root, load_rules(spark, root), out, grown)
+    mark_inputs(spark, out, state)
     return spark.read.parquet(paths["manifest"])
 
 
@@ -617,9 +641,12 @@ def _profile_curated(spark: SparkSession, folder: str, rules: DataFrame) -> pf.Z
 
 
 def profile_curated_zone(spark: SparkSession, root: str) -> DataFrame:
-    """Profile the curated zone as the last repair left it (repairing first if none has run); returns its scores."""
+    """Profile the curated zone as the last repair left it; returns its scores.
+
+    Repairs first if no repair has run since the raw data, the rules or the dictionary changed.
+    """
     zone = lasting_dir(spark, "curated_zone", root)
-    if latest_version(spark, zone, "manifest/_SUCCESS") is None:
+    if not is_current(spark, latest_version(spark, zone, "manifest/_SUCCESS"), input_state(spark, root, REPAIR_INPUTS)):
         repair_raw_zone(spark, root)
     latest = latest_version(spark, zone, "manifest/_SUCCESS")
     profile = _profile_curated(spark, f"{latest}/curated", load_rules(spark, root))
@@ -786,13 +813,25 @@ def _harvest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def harvest_drug_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    """Drug records of detail pages reached from the index pages, appended to the dictionary."""
+    """Drug records of detail pages reached from the index pages, appended to the dictionary.
+
+    The store also keeps records of earlier harvests whose pages are gone, numbered after these.
+    """
+    from .operators import pages as pg
+
     dictionary = read_table(spark, root, "drug_dictionary").select("entry_no", "drug_name", "generic_name",
                                                                    "drug_class")
     top = dictionary.agg(F.coalesce(F.max("entry_no"), F.lit(0))).first()[0]
     new = _harvest(spark, root).select((F.col("n") + F.lit(top)).alias("entry_no"), "drug_name",
                                        "generic_name", "drug_class")
-    return replace(dictionary.unionByName(new), lasting_dir(spark, "drug_dictionary", root))
+    table, fields = lasting_dir(spark, "drug_dictionary", root), ["drug_name", "generic_name", "drug_class"]
+    found, latest = stored(dictionary.unionByName(new), "dictionary"), latest_version(spark, table)
+    last = found.agg(F.coalesce(F.max("entry_no"), F.lit(0))).first()[0]
+    grown = found
+    if latest:
+        gone = spark.read.parquet(latest).select(*fields).subtract(found.select(*fields))
+        grown = found.unionByName(pg.number_rows(gone, fields, [], "n").select((F.col("n") + last).alias("entry_no"), *fields))
+    return replace(grown, table).where(F.col("entry_no") <= last)
 
 
 def harvest_and_correct_names(spark: SparkSession, root: str) -> DataFrame:
