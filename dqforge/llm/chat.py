@@ -2,7 +2,8 @@
 
 **Layouts.** A record is a JSON object. Its nested field paths, such as ``messages[].role``, are
 hashed to a fingerprint, and the fingerprint selects one of the declared ``LAYOUTS``, which says where the turns are.
-The choice is made once per fingerprint. Fields that a layout does not name are ignored.
+The choice is made once per fingerprint. A layout has to account for every field that holds text: as part of a turn, or as one that is left out on
+purpose. No text gets lost: a record that no layout accounts for is passed on as it is, for a person to look at.
 
 **Text.** Each turn becomes ``<turn role>``, a line break, its text, ``</turn>`` and a line break. Where a
 text itself holds ``<turn`` or ``</turn``, a backslash is put after the ``<``; where it already has backslashes there,
@@ -36,37 +37,65 @@ class Layout:
     """Where a layout keeps its turns.
 
     ``turns`` lists (role, texts): the role is a field path, or a fixed role after ``=``; texts are field paths, joined
-    by an empty line. With ``each``, the paths are those of the objects in that array. ``roles`` renames roles.
+    by an empty line. With ``each``, the paths are those of the objects in that array, and ``first`` lists turns of the record itself that
+    come before. ``roles`` renames roles. ``without`` names text that is no part of the conversation.
     """
 
     name: str
     turns: tuple[tuple[str, tuple[str, ...]], ...]
     each: str = ""
     roles: tuple[tuple[str, str], ...] = ()
+    first: tuple[tuple[str, tuple[str, ...]], ...] = ()
+    without: tuple[str, ...] = ()
 
     def paths(self) -> frozenset[str]:
         start = f"{self.each}[]." if self.each else ""
-        return frozenset(start + p for role, texts in self.turns for p in (role, *texts) if not p.startswith("="))
+        return frozenset(at + p for at, turns in ((start, self.turns), ("", self.first)) for role, texts in turns
+                         for p in (role, *texts) if not p.startswith("="))
+
+    def fits(self, fields: frozenset[tuple[str, bool]]) -> bool:
+        """Whether a record with these fields has all of the layout's, and no text beside them."""
+        mine, names = self.paths(), {p for p, _ in fields}
+        known = mine | set(self.without)
+        return (all(p in names or any(_below(n, p) for n in names) for p in mine)
+                and all(p in known or any(_below(p, k) for k in known) or not IGNORED.isdisjoint(re.split(r"\[\]\.?|\.", p))
+                        for p, has_text in fields if has_text))
+
+
+def _below(path: str, other: str) -> bool:
+    return path.startswith((f"{other}.", f"{other}["))
+
+
+#: Fields that describe a record; text in and below them is never part of a conversation.
+IGNORED = frozenset({"id", "lang", "language", "license", "meta", "metadata", "model", "source", "timestamp", "url"})
+_FROM_VALUE = (("from", ("value",)),)
+_NAMES = (("human", "user"), ("gpt", "assistant"))
 
 
 #: The first layout with the most fields in a record is used.
 LAYOUTS = (
     Layout("messages", (("role", ("content",)),), each="messages"),
-    Layout("from and value", (("from", ("value",)),), each="conversations", roles=(("human", "user"), ("gpt", "assistant"))),
-    Layout("single from and value", (("from", ("value",)),), roles=(("human", "user"), ("gpt", "assistant"))),
+    Layout("messages with tool calls", (("role", ("content", "tool_calls")),), each="messages"),
+    Layout("messages with system", (("role", ("content",)),), each="messages", first=(("=system", ("system",)),)),
+    Layout("from and value", _FROM_VALUE, each="conversations", roles=_NAMES),
+    Layout("from and value with system", _FROM_VALUE, each="conversations", roles=_NAMES, first=(("=system", ("system",)),)),
+    Layout("single from and value", _FROM_VALUE, roles=_NAMES),
     Layout("single turn", (("role", ("text",)),)),
     Layout("instruction with system", (("=system", ("system",)), ("=user", ("instruction", "input")), ("=assistant", ("output",)))),
     Layout("instruction with input", (("=user", ("instruction", "input")), ("=assistant", ("output",)))),
     Layout("instruction", (("=user", ("instruction",)), ("=assistant", ("output",)))),
     Layout("prompt and completion", (("=user", ("prompt",)), ("=assistant", ("completion",)))),
     Layout("prompt and response", (("=user", ("prompt",)), ("=assistant", ("response",)))),
+    Layout("prompt and answer", (("=user", ("prompt",)), ("=assistant", ("answer",)))),
+    Layout("question and answer", (("=user", ("question",)), ("=assistant", ("answer",)))),
+    Layout("preferred answer", (("=user", ("prompt",)), ("=assistant", ("chosen",))), without=("rejected",)),
     Layout("prompt", (("=user", ("prompt",)),)),
     Layout("completion", (("=assistant", ("completion",)),)),
 )
 
 
-def field_paths(value: object, at: str = "") -> Iterator[str]:
-    """Paths of all fields below ``value`` that hold neither an object nor an array of objects."""
+def field_paths(value: object, at: str = "") -> Iterator[tuple[str, bool]]:
+    """(path, whether it has text) of all fields below ``value`` that hold neither an object nor an array of objects."""
     waiting = [(value, at)]
     while waiting:
         value, at = waiting.pop()
@@ -75,17 +104,17 @@ def field_paths(value: object, at: str = "") -> Iterator[str]:
         elif isinstance(value, list) and value:
             waiting += [(v, f"{at}[]") for v in value]
         else:
-            yield at
+            yield at, isinstance(value, str) and bool(value.strip())
 
 
-def fingerprint(record: object) -> tuple[str, frozenset[str]]:
-    """The hash of a record's field paths, and the paths."""
-    paths = frozenset(field_paths(record))
-    return hashlib.md5("\n".join(sorted(paths)).encode("utf-8", "replace")).hexdigest(), paths
+def fingerprint(record: object) -> tuple[str, frozenset[tuple[str, bool]]]:
+    """The hash of a record's field paths and of which of them have text, and both."""
+    fields = frozenset(field_paths(record))
+    return hashlib.md5("\n".join(f"{p} {t:d}" for p, t in sorted(fields)).encode("utf-8", "replace")).hexdigest(), fields
 
 
-def choose(paths: frozenset[str]) -> Layout | None:
-    fitting = [x for x in LAYOUTS if x.paths() <= paths]
+def choose(fields: frozenset[tuple[str, bool]]) -> Layout | None:
+    fitting = [x for x in LAYOUTS if x.fits(fields)]
     return max(fitting, key=lambda x: len(x.paths()), default=None)
 
 
@@ -98,8 +127,9 @@ def _text(value: object) -> str:
 def turns_of(record: object, layout: Layout) -> Iterator[tuple[str, str]]:
     """(role, text) of every turn; missing and null fields are empty."""
     renamed = dict(layout.roles)
-    for item in (record.get(layout.each) or [] if layout.each else [record]):
-        for role, texts in layout.turns:
+    items = [(i, layout.turns) for i in (record.get(layout.each) or [] if layout.each else [record])]
+    for item, turns in [(record, layout.first), *items]:
+        for role, texts in turns:
             name = role[1:] if role.startswith("=") else _text(item.get(role))
             yield renamed.get(name, name), "\n\n".join(t for t in (_text(item.get(p)) for p in texts) if t)
 
@@ -121,9 +151,9 @@ def canonical_turns(records: DataFrame) -> DataFrame:
                     record = None
                 layout = None
                 if isinstance(record, dict):
-                    mark, paths = fingerprint(record)
+                    mark, fields = fingerprint(record)
                     if mark not in known:
-                        known[mark] = choose(paths)
+                        known[mark] = choose(fields)
                     layout = known[mark]
                 if layout is None:
                     rows.append((conv, part, 0, None, None, body))

@@ -35,6 +35,18 @@ def test_layouts_become_the_same_turns(spark):
     assert _turns(spark, *bodies) == [(i, n, *turn) for i in range(len(bodies)) for n, turn in enumerate(two)]
 
 
+def test_no_text_is_lost(spark):
+    call = {"role": "assistant", "content": None, "tool_calls": [{"function": {"name": "add", "arguments": "1, 2"}}]}
+    known = [{"prompt": "Hi", "answer": "Yes"}, {"prompt": "Hi", "chosen": "Yes", "rejected": "No"},
+             {"system": "Be kind", "messages": [{"role": "user", "content": "Hi"}]}, {"messages": [{"role": "user", "content": "Hi"}, call]}]
+    assert _turns(spark, *known) == [
+        (0, 0, "user", "Hi"), (0, 1, "assistant", "Yes"), (1, 0, "user", "Hi"), (1, 1, "assistant", "Yes"), (2, 0, "system", "Be kind"), (2, 1, "user", "Hi"),
+        (3, 0, "user", "Hi"), (3, 1, "assistant", json.dumps(call["tool_calls"]))]
+    unknown = [{"prompt": "Hi", "reply": "Yes"}, {"messages": [{"role": "user", "content": "Hi", "thought": "Hm"}]}, {"prompt": "Hi", "completion": "Yes", "notes": ["x"]}]
+    assert _turns(spark, *unknown) == [(i, 0, None, json.dumps(u)) for i, u in enumerate(unknown)]
+    assert _turns(spark, {"prompt": "Hi", "reply": " ", "model": "m", "metadata": {"by": "x"}}) == [(0, 0, "user", "Hi")]
+
+
 def test_odd_records_are_shown_as_they_are(spark):
     bodies = [None, "", "{broken", "[1]", {}, {"other": 1}, {"role": "user", "text": None},
               {"system": "Be kind", "instruction": "Add", "input": "1 2", "output": 3}]
