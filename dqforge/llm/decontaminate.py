@@ -13,12 +13,17 @@ Documents are never shuffled. Test items go to the tasks in blocks of
 at most ``BLOCK_CHARS`` characters, and documents are read once per block, so a
 benchmark of any size fits into memory.
 
-Items of fewer than ``LEAST_WORDS`` words are found only without edits and as whole words; each Chinese or
-Japanese character counts as a word. Null and empty items are left out. Items of equal text count once, under the smallest item_id.
+A passage near an item need not be a leak. Its numbers must be those of the item, and of every seven words after the first one may be another, so
+the same question about another country is not taken for the item. Nor does an item prove anything that
+texts hold by chance: word counts over all documents tell how many such passages to expect, and items that
+can be expected in some text are left out. Both rules are the same for items of any length.
+
+Null and empty items are left out. Items of equal text count once, under the smallest item_id.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -30,7 +35,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EDIT_RATE = 0.15
-LEAST_WORDS = 5
+#: An item may have one other word for so many words.
+WORDS_PER_CHANGE = 7
+#: Passages expected by chance in all documents from which on an item proves no leak.
+CHANCE = 0.5
 BLOCK_CHARS = 20_000_000
 
 #: Characters of a piece that are hashed, and the odd factor of the hash.
@@ -53,17 +61,32 @@ def plain(text: str | None) -> str:
     return _GAPS.sub(" ", (text or "").lower()).strip()
 
 
-def is_short(item: str) -> bool:
-    """Whether an item has too few words to be found with edits."""
-    return len(_UNSPACED.sub(" x ", item).split()) < LEAST_WORDS
+def words_of(line: str) -> list[str]:
+    """The words of a plain text; each Chinese or Japanese character is one."""
+    return _UNSPACED.sub(r" \g<0> ", line).split()
+
+
+def _same_word(a: str, b: str) -> bool:
+    """Equal, or with one typing error in four letters; numbers must be equal."""
+    if a == b or any(c.isdigit() for c in a + b) or abs(len(a) - len(b)) > len(a) // 4:
+        return a == b
+    return max(best_match(a, b)[0], best_match(b, a)[0]) <= len(a) // 4
 
 
-def _stands_alone(item: str, line: str, begin: int) -> bool:
-    """Whether the item stands in the line from ``begin`` on, and no word goes on beyond its ends."""
-    end = begin + len(item)
-    return begin >= 0 and line[begin:end] == item and all(
-        " " in pair or len(pair) < 2 or _UNSPACED.search(pair) is not None
-        for pair in (line[max(0, begin - 1):begin + 1], line[end - 1:end + 1]))
+def says_the_same(item: str, passage: str) -> bool:
+    """Whether a passage has the item's numbers, in order, and no more other words than its length allows."""
+    words, found = words_of(item), words_of(passage)
+    numbers = iter(w for w in found if any(c.isdigit() for c in w))
+    if not all(w in numbers for w in words if any(c.isdigit() for c in w)):
+        return False
+    row = [0] * (len(found) + 1)  # the most words of the item in the order of the passage
+    for a in words:
+        new = [0]
+        for j, b in enumerate(found, 1):
+            new.append(max(row[j], new[-1], row[j - 1] + 1 if _same_word(a, b) else 0))
+        row = new
+    length = sum(0.5 if _UNSPACED.match(w) else 1 for w in words)
+    return len(words) - row[-1] <= max(0, int(length - 1) // WORDS_PER_CHANGE)
 
 
 def best_match(item: str, text: str) -> tuple[int, int]:
@@ -146,19 +169,27 @@ def _near(text: np.ndarray, at: np.ndarray, items: np.ndarray, begin: np.ndarray
     return best <= edits
 
 
+def _whole_words(line: str, begin: int, end: int) -> str:
+    """The part of a line, with the words at both ends whole."""
+    begin = max(0, begin)
+    right = line.find(" ", end)
+    return line[line.rfind(" ", 0, begin + 1) + 1:right if right >= 0 else len(line)]
+
+
 @dataclass
 class Index:
     """The pieces of a block of items; their tables are built once in each process that uses them."""
 
     items: list[tuple[int, str]]
     rate: float = EDIT_RATE
+    by_words: bool = True
     _tables: dict | None = field(default=None, repr=False)
 
     def __getstate__(self):
-        return {"items": self.items, "rate": self.rate, "_tables": None}
+        return {"items": self.items, "rate": self.rate, "by_words": self.by_words, "_tables": None}
 
     def edits(self, item: str) -> int:
-        return 0 if is_short(item) else int(len(item) * self.rate)
+        return int(len(item) * self.rate)
 
     def _built(self) -> dict:
         """Pieces by hash, for each hashed length, and the parts of their items that they belong to."""
@@ -257,19 +288,16 @@ class Index:
             line, (item_id, item) = lines[row], self.items[n]
             k = self.edits(item)
             found = []
-            if is_short(item):
-                begins = [b for b in begins if _stands_alone(item, line, b)]
-                if not begins:
-                    continue
             begins.sort()
             low = high = begins[0]
             for b in [*begins[1:], None]:
                 if b is not None and b <= high + len(item):
                     high = b
                     continue
-                part = line[max(0, low - k):max(0, high + len(item) + k)]
+                begin = max(0, low - k)
+                part = line[begin:max(0, high + len(item) + k)]
                 distance, end = best_match(item, part)
-                if distance <= k:
+                if distance <= k and (not self.by_words or says_the_same(item, _whole_words(line, begin + end - len(item) - k, begin + end))):
                     found.append((distance, part[max(0, end - len(item)):end]))
                 low = high = b
             if found:
@@ -277,7 +305,28 @@ class Index:
                 yield first + row, item_id, distance, len(found), passage
 
 
-def indexes(benchmark: DataFrame, rate: float = EDIT_RATE, block_chars: int = BLOCK_CHARS) -> Iterator[Broadcast]:
+def expected_by_chance(docs: DataFrame, items: list[str]) -> list[float]:
+    """How many passages with the words of each item all documents together should hold if words followed each other at random."""
+    known = docs.sparkSession.sparkContext.broadcast({w for item in items for w in words_of(item)})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, int] = {"": 0}
+        for batch in batches:
+            for text in batch.column(0):
+                words = words_of(plain(text.as_py()))
+                counts[""] += len(words)
+                for w in filter(known.value.__contains__, words):
+                    counts[w] = counts.get(w, 0) + 1
+        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+
+    rows = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
+    counts = {r.word: r.n for r in rows}
+    total = max(1, counts.get("", 0))
+    return [total * math.prod(counts.get(w, 0) / total for w in words_of(item)) for item in items]
+
+
+def indexes(benchmark: DataFrame, docs: DataFrame, rate: float = EDIT_RATE, block_chars: int = BLOCK_CHARS,
+            by_words: bool = True) -> Iterator[Broadcast]:
     """The benchmark's items in blocks, each sent to the executors."""
     items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -289,18 +338,20 @@ def indexes(benchmark: DataFrame, rate: float = EDIT_RATE, block_chars: int = BL
             item = plain(r.text)
             if item:
                 known[item] = min(r.item_id, known.get(item, r.item_id), key=lambda i: (i is None, i))
-        yield benchmark.sparkSession.sparkContext.broadcast(Index(sorted((i, t) for t, i in known.items()), rate))
+        if by_words:
+            known = {item: known[item] for item, chance in zip(known, expected_by_chance(docs, list(known))) if chance < CHANCE}
+        yield benchmark.sparkSession.sparkContext.broadcast(Index(sorted((i, t) for t, i in known.items()), rate, by_words))
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, rate: float = EDIT_RATE, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """One row per document row and test item found in it.
+def leaks(docs: DataFrame, benchmark: DataFrame, rate: float = EDIT_RATE, block_chars: int = BLOCK_CHARS, by_words: bool = True) -> DataFrame:
+    """One row per document row and test item found in it. Without ``by_words``, the share of edits alone decides.
 
     ``distance`` is the fewest edits between the item and a passage, ``places`` the number of separate
     stretches of text that hold one, ``passage`` the text of the closest. Null and empty documents have none.
     """
     schema = "doc_id long, item_id long, distance int, places int, passage string"
     found = docs.sparkSession.createDataFrame([], schema)
-    for index in indexes(benchmark, rate, block_chars):
+    for index in indexes(benchmark, docs, rate, block_chars, by_words):
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = [(batch.column(0)[row].as_py(), *m)
@@ -316,7 +367,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, rate: float = EDIT_RATE, block_
 def without_leaks(docs: DataFrame, benchmark: DataFrame, rate: float = EDIT_RATE) -> DataFrame:
     """The rows of ``docs`` that hold no test item; their columns stay as they are."""
     at = docs.columns.index("text")
-    for index in indexes(benchmark, rate):
+    for index in indexes(benchmark, docs, rate):
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 leaked = {row for row, *_ in index.value.matches(t.as_py() for t in batch.column(at))}

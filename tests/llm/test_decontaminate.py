@@ -53,7 +53,7 @@ def test_all_matches_equal_brute_force(spark, made_up):
     want = {w for w in want if w[2] <= int(len(dc.plain(items[w[1]])) * dc.EDIT_RATE)}
     assert len(want) > 50
     for block in (dc.BLOCK_CHARS, 500):
-        found = dc.leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark, block_chars=block).collect()
+        found = dc.leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark, block_chars=block, by_words=False).collect()
         assert {(r.doc_id, r.item_id, r.distance) for r in found} == want and len(found) == len(want)
 
 
@@ -68,6 +68,17 @@ def test_items_with_one_or_two_other_words_are_found(spark):
     assert [r.doc_id for r in dc.without_leaks(docs, benchmark).collect()] == [3]
 
 
+def test_other_questions_of_the_same_form_are_kept(spark):
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?"), (2, "What is 125 plus 312 minus 77?"), (3, "Paris"), (4, "水在多少度时会沸腾？")],
+                                      "item_id long, text string")
+    docs = [(1, "Tell me: what is the capital of France?"), (2, "Tell me: what is the capital of Greece?"), (3, "So what is 125 plus 312 minus 77, then"),
+            (4, "So what is 841 plus 312 minus 77, then"), (5, "In spring we went to Paris."), (6, "What is the capitol of France?"), (7, "油在多少度时会沸腾？"),
+            *((n, "many other words that stand in all kinds of texts") for n in range(8, 40))]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in dc.leaks(docs, benchmark).collect()} == {(1, 1), (3, 2), (6, 1)}
+    assert {r.doc_id for r in dc.without_leaks(docs, benchmark).collect()} == {2, 4, 5, *range(7, 40)}
+
+
 def test_short_items_and_items_without_spaces_are_found(spark):
     benchmark = spark.createDataFrame([(1, "What is 17 * 23?"), (2, "水在多少度时会沸腾？"), (3, "日本の首都")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "Say, what is 17 * 23?"), (2, "请问水在多少度时会沸腾，谢谢"), (3, "what is 17 * 235"), (4, "somewhat is 17 * 23"),
