@@ -171,10 +171,10 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell: in
 
     counts = found.where("n > 0").select(F.col("a").alias("node"), (F.col("n") - 1).alias("n_links"))
     groups = connected_components(found.where("a <> b")).select("node", F.col("component").alias("group"))
-    known = (points.select("node", "label", "embedding", "first").join(counts, "node").join(groups, "node", "left")
-             .withColumn("group", F.coalesce("group", "node")))
-    smallest = known.groupBy("group").agg(F.min("first").alias("smallest"))
-    known = known.join(smallest, "group").select("label", "embedding", "n_links", "smallest")
+    # Both sides of the join on groups are stored, so Spark can split a very large group among tasks.
+    known = stored(points.select("node", "first").join(counts, "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")), "grouped")
+    smallest = stored(known.groupBy("group").agg(F.min("first").alias("smallest")), "smallest")
+    known = points.select("node", "label", "embedding").join(known.join(smallest, "group").select("node", "n_links", "smallest"), "node").drop("node")
     linked = rows.where("usable").join(known, ["label", "embedding"]).select(
         "vec_id", "n_links", F.col("smallest").alias("component_id"))
     alone = rows.where("NOT usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))

@@ -232,8 +232,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     first = prints.groupBy("fingerprint").agg(F.min("key").alias("first"))
     groups = connected_components(near_links(prints, bits))
     in_group = groups.select(F.col("node").alias("fingerprint"), F.col("component").alias("group"))
-    found = first.join(in_group, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
-    smallest = found.groupBy("group").agg(F.min("first").alias("component_id"))
+    # Both sides of the join on groups are stored, so Spark can split a very large group among tasks.
+    found = stored(first.join(in_group, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint")), "grouped")
+    smallest = stored(found.groupBy("group").agg(F.min("first").alias("component_id")), "smallest")
     by_print = found.join(smallest, "group").select("fingerprint", "component_id")
     return prints.join(by_print, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
 
@@ -250,8 +251,11 @@ def keep_first_copies(docs: DataFrame) -> DataFrame:
     Rows with a null doc_id come last. Rows are told apart by numbers of their own, so different texts with equal
     or null doc_ids all stay.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    row = "_row"
+    while row in docs.columns:  # a name that no column of the caller has
+        row += "_"
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
     groups = near_duplicates(numbered.select(order.alias("order"), "text"), key="order")
-    first = groups.where("order = component_id").select("order._row")
-    return numbered.join(first, "_row", "left_semi").drop("_row")
+    first = groups.where("order = component_id").select(f"order.{row}")
+    return numbered.join(first, row, "left_semi").drop(row)

@@ -77,7 +77,7 @@ def test_first_copies_stay(spark):
     texts = _texts()
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(5, texts[5]), (None, "alone here now yes")],
                                  "doc_id long, text string")
-    kept = sorted((r.doc_id is None, r.doc_id) for r in simhash.keep_first_copies(docs).collect())
+    kept = sorted((r.doc_id is None, r.doc_id) for r in simhasimhash.keep_first_copies(docs).collect())
     firsts = set(_components(range(len(texts)), [_plain_fingerprint(t) for t in texts]))
     assert kept == [(False, i) for i in sorted(firsts)] + [(True, None)]
 
@@ -85,10 +85,15 @@ def test_first_copies_stay(spark):
 def test_different_texts_with_null_or_equal_ids_stay(spark):
     texts = ["red boats sail far out at sea", "nobody knows how old this tower is", "seven cooks bake bread before dawn", "rain fell on the empty road"]
     rows = [(None, texts[0]), (None, texts[1]), (4, texts[2]), (4, texts[3]), (None, texts[3]), (9, texts[2]), (None, texts[0])]
-    kept = simhash.keep_first_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = simhasimhash.keep_first_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted(rows[:4], key=str)
 
 
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).collect() == []
+
+
+def test_columns_of_the_caller_stay(spark):
+    docs = spark.createDataFrame([(1, "one text", "a"), (2, "one text", "b"), (3, "something else", "c")], "doc_id long, text string, _row string")
+    assert sorted(map(tuple, simhash.keep_first_copies(docs).collect())) == [(1, "one text", "a"), (3, "something else", "c")]
