@@ -225,6 +225,12 @@ def score_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return sc.score_recommendations(_raw_profile(spark, root).components)
 
 
+def explain_quality_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Points of the overall score that each dataset loses to each column and finding."""
+    profile = _raw_profile(spark, root)
+    return sc.quality_loss(stored(profile.checks, "checks"), profile.outliers, profile.correlations, profile.recommendations)
+
+
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The long report of the raw zone, written partitioned by zone and dataset."""
     out = new_output_dir(spark, "quality_report")
@@ -422,6 +428,13 @@ def refresh_curated_zone(spark: SparkSession, root: str) -> DataFrame:
                            "values_capped", "rows_removed")
 
 
+def track_delivery_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Columns that appear, vanish or change type from one delivery of a source's file to the next."""
+    from .plans.deliveries import schema_changes
+
+    return schema_changes(_deliveries(spark, root), read_table(spark, root, "delivered_files"))
+
+
 def maintain_delivery_profiles(spark: SparkSession, root: str) -> DataFrame:
     """A running profile of every delivered column; reads only files that have no summary yet."""
     from .plans.delivery_profiles import maintain

@@ -143,3 +143,26 @@ def score_recommendations(components: DataFrame) -> DataFrame:
         .alias("s"))
     return stacked.where(F.col("s.value") < 9).select(
         "dataset", F.col("s.component").alias("component"), advice[F.col("s.component")].alias("message"))
+
+
+def quality_loss(checks: DataFrame, outliers: DataFrame, corr: DataFrame, recs: DataFrame) -> DataFrame:
+    """What each finding takes from its dataset's unrounded overall score: dataset, finding, column_name, other_column, points.
+
+    Percentages are averaged over a dataset's rows of the same kind. Correlations and advice together take no more than the consistency component has.
+    """
+    weight = dict(WEIGHTS)
+
+    def by_share(df: DataFrame, finding: str, part: float) -> DataFrame:
+        rows = df.groupBy("dataset").agg(F.count(F.lit(1)).alias("_n"))
+        return df.join(rows, "dataset").select("dataset", F.lit(finding).alias("finding"), "column_name", F.lit(None).cast("string").alias("other_column"),
+                                               (F.col("percentage") * part / 10 / F.col("_n")).alias("points"))
+
+    advice = recs.select("dataset", F.col("rule").alias("finding"), "column_name", "other_column", F.lit(0.2 * weight["consistency"]).alias("points"))
+    pairs = corr.select("dataset", F.lit("correlation").alias("finding"), F.col("column1").alias("column_name"), F.col("column2").alias("other_column"),
+                        F.lit(0.5 * weight["consistency"]).alias("points"))
+    consistency = advice.unionByName(pairs)
+    taken, most = consistency.groupBy("dataset").agg(F.sum("points").alias("_all")), F.lit(10 * weight["consistency"])
+    consistency = consistency.join(taken, "dataset").withColumn("points", F.col("points") * F.least(F.lit(1.0), most / F.col("_all"))).drop("_all")
+    return (by_share(checks.where("check_type = 'mandatory'"), "nulls", weight["completeness"])
+            .unionByName(by_share(checks.where("check_type = 'unique'"), "duplicates", weight["uniqueness"]))
+            .unionByName(by_share(outliers, "outliers", weight["validity"] + weight["outliers"])).unionByName(consistency).where("points > 0"))

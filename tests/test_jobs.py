@@ -57,6 +57,9 @@ def test_profile_of_the_stock_lines(spark, zone):
     assert _rows(jobs.profile_raw_zone(spark, zone)) == [want]
     assert _rows(jobs.score_recommendations(spark, zone), "component") == [("consistency",), ("outliers",), ("uniqueness",), ("validity",)]
     assert _rows(jobs.quality_by_source(spark, zone)) == [("Larkspur Pharmacy", 1, 8.6, 8.6, "stock_lines")]
+    loss = {(r.finding, r.column_name, r.other_column): r.points for r in jobs.explain_quality_loss(spark, zone).collect()}
+    assert loss["duplicates", "supplier_id", None] == pytest.approx(0.02 * 22.22) and loss["correlation", "quantity", "price_usd"] == pytest.approx(0.1)
+    assert loss["nulls", "product_name", None] == pytest.approx(0.025 * 11.11 / 2) and round(10 - sum(loss.values()), 1) == want[1]
     report = jobs.quality_report(spark, zone)
     assert _rows(report.where("section = 'score' AND metric = 'overall_score'"), "zone", "num_value") == [("raw", 8.6)]
     assert _rows(report.where("section = 'drift'"), "column_name", "text_value")[0][0] == "category"
