@@ -948,6 +948,13 @@ def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     return _union([au.exact_duplicates(d) for d in raw_zone(spark, root)])
 
 
+def mine_column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns of each dataset determine others, with the rows that break it and the gaps it could fill."""
+    from .operators import dependencies as dp
+
+    return _union([dp.column_dependencies(d) for d in raw_zone(spark, root)])
+
+
 def date_format_mix(spark: SparkSession, root: str) -> DataFrame:
     """Values of each text date column by the format that reads them."""
     from .operators import audits as au
