@@ -696,22 +696,18 @@ def dictionary_coverage(spark: SparkSession, root: str) -> DataFrame:
     from .operators import matching as mt
 
     dictionary = read_table(spark, root, "drug_dictionary")
-    lookup = mt.dictionary_lookup_names(dictionary).select(F.col("norm_name").alias("_n"))
+    lookup = mt.dictionary_lookup_names(dictionary).select("norm_name", F.lit(True).alias("known"))
     frames = []
     for name, col in (("stock_lines", "product_name"), ("dispense_events", "drug_name")):
-        df = read_table(spark, root, name)
-        fixes = mt.corrections(df, dictionary, col).select(F.col("product_name").alias("_k"), "best_score")
-        norm = mt.normalize_name(qcol(col))
-        j = (df.select(qcol(col).alias("_v"), norm.alias("_norm"))
-             .join(F.broadcast(lookup).withColumn("_exact", F.lit(True)), F.col("_norm") == F.col("_n"), "left")
-             .join(fixes, F.col("_v") == F.col("_k"), "left"))
-        null_name = F.col("_v").isNull() | (F.col("_norm") == "")
-        exact = ~null_name & F.col("_exact").isNotNull()
-        fuzzy = ~null_name & ~exact & F.col("best_score").isNotNull()
-        frames.append(j.agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if(exact).alias("exact"), F.count_if(fuzzy).alias("fuzzy"),
-            F.count_if(~null_name & ~exact & ~fuzzy).alias("unmatched"), F.count_if(null_name).alias("null_name"),
-        ).select(F.lit(name).alias("dataset"), "*"))
+        # Rows are counted per name first, so a frequent name is one row in the joins.
+        names = stored(read_table(spark, root, name).groupBy(qcol(col).alias("name")).agg(F.count(F.lit(1)).alias("n")), "names")
+        fixes = mt.corrections(names, dictionary, "name").select(F.col("product_name").alias("name"), "best_score")
+        found = names.withColumn("norm_name", mt.normalize_name(F.col("name"))).join(lookup, "norm_name", "left").join(fixes, "name", "left")
+        kind = (F.when(F.coalesce("norm_name", F.lit("")) == "", "null_name").when(F.col("known"), "exact")
+                .when(F.col("best_score").isNotNull(), "fuzzy").otherwise("unmatched"))
+        rows = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("long")
+        frames.append(found.agg(rows(F.lit(True)).alias("rows"), *[rows(kind == k).alias(k) for k in ("exact", "fuzzy", "unmatched", "null_name")])
+                      .select(F.lit(name).alias("dataset"), "*"))
     return _union(frames)
 
 
@@ -855,19 +851,21 @@ def harvest_and_correct_names(spark: SparkSession, root: str) -> DataFrame:
     from .operators import matching as mt
 
     old, grown = read_table(spark, root, "drug_dictionary"), harvest_drug_dictionary(spark, root)
+    added = grown.where(F.col("entry_no") > old.agg(F.coalesce(F.max("entry_no"), F.lit(0))).first()[0])
     out = new_output_dir(spark, "harvest_and_correct_names")
     frames = []
     for dataset, column in (("stock_lines", "product_name"), ("dispense_events", "drug_name")):
         df = read_table(spark, root, dataset)
-        names = (df.where(mt.normalize_name(qcol(column)) != "").groupBy(qcol(column).alias("name"))
-                 .agg(F.count(F.lit(1)).alias("row_count")))
-        for label, dictionary in (("old_correction", old), ("new_correction", grown)):
-            fixes = stored(mt.corrections(df, dictionary, column), label)
-            fixes = fixes.select(F.col("product_name").alias("name"), F.col("corrected_name").alias(label))
-            names = names.join(fixes, "name", "left").withColumn(label, F.coalesce(label, "name"))
-        fixes = fixes.withColumnRenamed("name", "_name")  # by the grown dictionary
-        (df.join(fixes, qcol(column) == F.col("_name"), "left").withColumn(column, F.coalesce("new_correction", qcol(column)))
+        names = stored(df.where(mt.normalize_name(qcol(column)) != "").groupBy(qcol(column).alias("name"))
+                       .agg(F.count(F.lit(1)).alias("row_count")), "names")
+        before = stored(mt.corrections(names, old, "name"), "old_corrections")
+        after = stored(mt.with_new_entries(before, names, added, "name"), "new_corrections")
+        fixes = after.select(F.col("product_name").alias("_name"), F.col("corrected_name").alias("_fix"))
+        (df.join(fixes, qcol(column) == F.col("_name"), "left").withColumn(column, F.coalesce("_fix", qcol(column)))
          .select(*[qcol(c) for c in df.columns]).write.parquet(f"{out}/{dataset}.parquet"))
+        for label, found in (("old_correction", before), ("new_correction", after)):
+            found = found.select(F.col("product_name").alias("name"), F.col("corrected_name").alias(label))
+            names = names.join(found, "name", "left").withColumn(label, F.coalesce(label, "name"))
         frames.append(names.select(F.lit(dataset).alias("dataset"), "name", "row_count", "old_correction", "new_correction"))
     return _union(frames)
 

@@ -14,15 +14,16 @@ is above 80; ties go to the smallest dictionary entry number.
 Scoring every name against every entry does not scale, so candidates come from
 shared trigrams. The q-gram lemma makes this exact: padded texts of up to L
 characters with edit distance k share at least L + 2 - 3k trigrams, counting repeats.
-The score wanted limits k, so pairs that share fewer are never scored. A text inside a longer
-one shares all its inner trigrams. Trigrams find every match from ``BLOCKED_SCORE`` up; where lower scores
+The score wanted limits k. So if both names list their trigrams from the rarest on, near names already share one of the first few, and
+only those are joined: a trigram that most names have brings no pairs together. A text inside a longer
+one shares all its inner trigrams, so its rarest one finds it. Trigrams find every match from ``BLOCKED_SCORE`` up; where lower scores
 are asked for as well, names without such a match are compared with all entries that
 their length allows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import qcol
@@ -78,19 +79,42 @@ def _grams(df: DataFrame, plain: str, words: str, *keep: str) -> DataFrame:
                      ).select(*keep, "f.form", F.explode("f.gs").alias("g"))
 
 
-def _candidates(names: DataFrame, lookup: DataFrame, least: int) -> DataFrame:
-    """(norm, d_norm) of all pairs that can score ``least`` or more, which must be ``BLOCKED_SCORE`` at least."""
-    shared = (_grams(names, "norm", "sorted", "norm").join(_grams(lookup, "d_norm", "d_sorted", "d_norm"), ["form", "g"])
-              .groupBy("norm", "d_norm").agg(F.count_if(F.col("form") == 0).alias("plain"), F.count_if(F.col("form") == 1).alias("words")))
-    longer = F.greatest(F.length("norm"), F.length("d_norm"))
-    shorter = F.least(F.length("norm"), F.length("d_norm"))
+def _edits(length: Column, least: int, form: Column) -> Column:
+    """The most edits, not rounded, at which two names can score ``least``, the longer having ``length`` characters."""
+    return length * F.when(form == 0, 1 - (least - 0.5) / 100).otherwise(1 - (least - 0.5) / 95)
+
+
+def _keys(grams: DataFrame, name: str, common: DataFrame, least: int, own: str, other: str) -> DataFrame:
+    """(name, kind, g): the trigrams by which a name meets names of the other side.
+
+    Of each form, the rarest so many that two near names must have one of theirs in common. For texts inside longer ones, the rarest
+    inner trigram of the shorter (kind ``own``) meets all trigrams of the longer (kind ``other``).
+    """
+    rows = grams.join(F.broadcast(common), F.left("g", F.lit(3)) == F.col("gram"))
+    of_name = Window.partitionBy(name, "form")
+    rank, place = F.row_number().over(of_name.orderBy("n", "g")), F.struct("n", "g")
+    plain = F.col("form") == 0
+    rows = rows.select(name, "form", "g", rank.alias("rank"), place.alias("place"),
+                       F.min(F.when(plain & ~F.col("g").contains("#"), place)).over(of_name).alias("inner"))
+    near = F.col("rank") <= F.floor(3 * _edits(F.length(name), least, F.col("form")) + 1e-6) + 1
+    kinds = F.array(F.when(near, F.col("form").cast("string")), F.when(F.col("place") == F.col("inner"), own), F.when(plain, other))
+    return rows.select(name, "g", F.explode(F.array_compact(kinds)).alias("kind"))
 
-    def enough(n: str, top: float) -> Column:
-        edits = F.floor(longer * F.lit(1 - (least - 0.5) / top) + 1e-9)
-        return F.col(n) >= longer + 2 - 3 * edits
 
-    inside = (F.col("plain") >= shorter - 2) & (longer >= shorter * 1.5) & (longer <= shorter * 8)
-    return shared.where(enough("plain", 100) | enough("words", 95) | inside).select("norm", "d_norm")
+def _candidates(names: DataFrame, lookup: DataFrame, least: int) -> DataFrame:
+    """(norm, d_norm) of all pairs that can score ``least`` or more, which must be ``BLOCKED_SCORE`` at least."""
+    left, right = _grams(names, "norm", "sorted", "norm"), _grams(lookup, "d_norm", "d_sorted", "d_norm")
+    # Names have 37 different characters and the padding, so there are at most 38 ** 3 trigrams.
+    common = left.select("g").unionAll(right.select("g")).groupBy(F.left("g", F.lit(3)).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+    common = stored(common, "trigrams")
+    met = _keys(left, "norm", common, least, "inside", "around").join(_keys(right, "d_norm", common, least, "around", "inside"), ["kind", "g"])
+    a, b = F.length("norm"), F.length("d_norm")
+    longer, shorter = F.greatest(a, b), F.least(a, b)
+    fits = (longer >= shorter * 1.5) & (longer <= shorter * 8)
+    possible = (F.when(F.col("kind") == "inside", fits & F.col("d_norm").contains(F.col("norm")))
+                .when(F.col("kind") == "around", fits & F.col("norm").contains(F.col("d_norm")))
+                .otherwise(longer - shorter <= _edits(longer, least, F.col("kind").cast("int")) + 1e-6))
+    return met.where(possible).select("norm", "d_norm").distinct()
 
 
 def _best(pairs: DataFrame) -> DataFrame:
@@ -119,14 +143,18 @@ def best_matches(names: DataFrame, dictionary: DataFrame, name_col: str = "drug_
     same = norms.join(lookup, (F.col("norm") == F.col("d_norm")) & (F.length("norm") < 200))
     exact = same.select("norm", F.lit(100).alias("best_score"), F.col("d_entry").alias("best_entry_no"), F.col("d_name").alias("best_name"))
     rest = stored(norms.join(exact.select("norm"), "norm", "left_anti"), "names")
-    near = _candidates(rest, lookup, max(least, BLOCKED_SCORE))
-    found = _best(near.join(rest, "norm").join(lookup, "d_norm"))
+    # Most names have a good match, which few trigrams find. Only the others are searched for poorer ones.
+    found = exact
+    for level in sorted({max(least, BLOCKED_SCORE), max(least, ACCEPT_ABOVE + 1)}, reverse=True):
+        best = stored(_best(_candidates(rest, lookup, level).join(rest, "norm").join(lookup, "d_norm")), "matches")
+        good = best.where(F.col("best_score") >= level)
+        found = found.unionByName(good)
+        if level > least:
+            rest = stored(rest.join(good, "norm", "left_anti"), "names")
     if least < BLOCKED_SCORE:
-        found = stored(found, "matches")
-        poor = rest.join(found.select("norm", "best_score"), "norm", "left").where("best_score IS NULL OR best_score < %d" % BLOCKED_SCORE)
-        found = found.where(F.col("best_score") >= BLOCKED_SCORE).unionByName(_full_search(poor, lookup))
-    found = found.where(F.col("best_score") >= least)
-    return raw.join(exact.unionByName(found), "norm").select("name", "norm", "best_entry_no", "best_score", "best_name")
+        found = found.unionByName(_full_search(rest.join(best.select("norm", "best_score"), "norm", "left"), lookup))
+        found = found.where(F.col("best_score") >= least)
+    return raw.join(found, "norm").select("name", "norm", "best_entry_no", "best_score", "best_name")
 
 
 def _full_search(names: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -154,6 +182,13 @@ def corrections(values: DataFrame, dictionary: DataFrame, column: str, least: in
                        F.col("best_score").cast("int"), corrected.alias("corrected_name"))
 
 
+def with_new_entries(known: DataFrame, values: DataFrame, added: DataFrame, column: str, least: int = ACCEPT_ABOVE + 1) -> DataFrame:
+    """``corrections`` by a dictionary that has grown by ``added``, from those ``known`` before; only new entries are compared."""
+    best = F.max(F.struct("best_score", (-F.col("best_entry_no")).alias("e"), "corrected_name")).alias("b")
+    return (known.unionByName(corrections(values, added, column, least)).groupBy("product_name").agg(best)
+            .select("product_name", (-F.col("b.e")).alias("best_entry_no"), "b.best_score", "b.corrected_name"))
+
+
 # Reference SQL (DuckDB, tables as views).
 DICTIONARY_LOOKUP_NAMES_SQL = """
 WITH d AS (SELECT trim(regexp_replace(lower(drug_name), '[^a-z0-9]+', ' ', 'g')) AS norm_name, entry_no, drug_name

@@ -88,6 +88,7 @@ def rule_violations(ds: Dataset, mandatory: list[str], unique: list[str]) -> Dat
         value = present(qcol(c), ds.dtype(c)).cast("string")
         key = F.coalesce(F.concat(F.lit("="), value), F.lit("missing"))
         repeated = ds.df.groupBy(key.alias(f"_k{i}")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(f"_k{i}")
+        repeated = stored(repeated, "repeated")  # read from a table, so that Spark can split the rows of a frequent value among tasks
         df = df.join(repeated, key == F.col(f"_k{i}"), "left")
         broken.append(F.when(F.col(f"_k{i}").isNotNull(), F.lit(f"unique:{c}")))
     rules = F.array_sort(F.array_compact(F.array(*broken))) if broken else F.array().cast("array<string>")

@@ -84,3 +84,28 @@ def test_ties_go_to_the_smallest_entry_whatever_their_size(spark):
     values = spark.createDataFrame([("Zorxi",), (long,)], "product_name string")
     got = {r["product_name"]: (r["best_entry_no"], r["best_score"]) for r in mt.corrections(values, dictionary, "product_name", least=0).collect()}
     assert got == {"Zorxi": (2**45, 80), long: (4, 100)}
+
+
+def test_common_trigrams_bring_no_pairs_together(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up names that all end alike.
+    names = [f"{a}{b}{c} tab" for a in ("qu", "zo", "ki", "wa", "he", "ru") for b in ("xx", "vo", "my", "di", "ga", "le") for c in ("pf", "sn", "jt", "ob")]
+    entries = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "entry_no long, drug_name string")
+    lookup = mt.dictionary_lookup_names(entries).select(F.col("norm_name").alias("d_norm")).withColumn("d_sorted", mt.sorted_words(F.col("d_norm")))
+    typed = lookup.select(F.col("d_norm").alias("norm"), F.col("d_sorted").alias("sorted"))
+    pairs = mt._candidates(typed, lookup, mt.ACCEPT_ABOVE + 1)
+    assert pairs.where("norm = d_norm").count() == len(names)
+    assert pairs.count() < len(names) ** 2 / 3
+
+
+def test_new_entries_update_matches_as_a_full_match_would(spark):
+    entries = [(no, name) for no, name in DICTIONARY] + [(20, "Celstanetrn"), (21, "Celsta"), (22, "Lexsta X"), (23, None), (24, "Qqqqqx")]
+    schema = "entry_no bigint, drug_name string"
+    values = spark.createDataFrame([(n,) for n in NAMES], "product_name string")
+    old, added = spark.createDataFrame(entries[:12], schema), spark.createDataFrame(entries[12:], schema)
+    for least in (0, mt.ACCEPT_ABOVE + 1):
+        full = mt.corrections(values, old.union(added), "product_name", least).collect()
+        known = mt.corrections(values, old, "product_name", least)
+        got = mt.with_new_entries(known, values, added, "product_name", least).collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, full))
