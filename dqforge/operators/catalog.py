@@ -376,7 +376,7 @@ def build_catalog(facts: DataFrame, dataset_sources: DataFrame, master: DataFram
     from ..sources.landing import latest_sources
 
     src = latest_sources(master)
-    files = dataset_sources.join(F.broadcast(src), dataset_sources["source_folder"] == src["source_name"], "inner")
+    files = dataset_sources.join(src, dataset_sources["source_folder"] == src["source_name"], "inner")
     w = Window.partitionBy("source_name").orderBy("dataset")
     files = files.select("dataset", "source_id", "source_name", "source_type", "file_type",
                          F.row_number().over(w).cast("int").alias("file_id"))
