@@ -37,6 +37,16 @@ PHRASES = (
     Template("gpl", "general public license", share=1),
 )
 
+#: Label, short and long name of the Creative Commons licenses. The version that follows tells "CC BY 4.0" from "CC BY-SA 4.0".
+CREATIVE_COMMONS = (
+    ("cc-by", "CC BY", "Creative Commons Attribution"),
+    ("cc-by-sa", "CC BY-SA", "Creative Commons Attribution-ShareAlike"),
+    ("cc-by-nc", "CC BY-NC", "Creative Commons Attribution-NonCommercial"),
+    ("cc-by-nd", "CC BY-ND", "Creative Commons Attribution-NoDerivatives"),
+    ("cc-by-nc-sa", "CC BY-NC-SA", "Creative Commons Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nc-nd", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial-NoDerivatives"),
+)
+
 #: Notices that licenses ask for or that are in common use.
 NOTICES = (
     Template("mit", "released under the MIT License"),
@@ -52,13 +62,15 @@ NOTICES = (
                     "that the following conditions are met"),
     Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     Template("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
-    Template("cc-by", "licensed under CC BY 4.0", share=1),
-    Template("cc-by-sa", "licensed under CC BY-SA 4.0", share=1),
-    Template("cc-by-nc", "licensed under CC BY-NC 4.0", share=1),
-    Template("cc-by-nd", "licensed under CC BY-ND 4.0", share=1),
-    Template("cc-by", "licensed under a Creative Commons Attribution 4.0 International License", share=1),
-    Template("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", share=1),
+    Template("mit", "The software is provided \"as is\", without warranty of any kind, express or implied, including but not limited to the "
+                    "warranties of merchantability"),
+    Template("apache-2.0", "distributed under the License is distributed on an \"as is\" basis, without warranties or conditions of any kind, "
+                           "either express or implied"),
+    Template("bsd", "This software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties"),
+    Template("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+                    "as published by the Free Software Foundation"),
     Template("proprietary", "All rights reserved. No part of this publication may be reproduced, distributed, or transmitted in any form"),
+    *[Template(label, f"{name} {version}", share=1) for label, *names in CREATIVE_COMMONS for name in names for version in range(1, 5)],
 )
 #: Pairs of two such words are in every text and vote for nothing.
 COMMON = frozenset("a an and any as at be by for from in is it of on or that the this to was with".split())

@@ -48,5 +48,20 @@ def test_notices_are_found_with_small_changes(spark):
     assert [(s.start, s.end) for s in found[1].spans] == [(2, 1 + len(words))]
 
 
+def test_creative_commons_versions_and_passages_from_license_bodies(spark):
+    texts = {
+        1: ("Licensed under CC BY-SA 3.0", "cc-by-sa"),
+        2: ("a Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa"),
+        3: ("CC-BY 2.5, see below", "cc-by"),
+        4: ("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0", "cc-by-nc-nd"),
+        5: ("cc by post, 4 copies", ""),
+        6: ("THE SOFTWARE IS PROVIDED 'AS IS', WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES "
+            "OF MERCHANTABILITY, FITNESS", "mit"),
+        7: ("The work is provided as is and any warranty is express", ""),
+    }
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in license_scan.scan(docs).collect()} == {i: label for i, (_, label) in texts.items()}
+
+
 def test_empty_table(spark):
     assert license_scan.scan(spark.createDataFrame([], "doc_id long, text string")).count() == 0
