@@ -4,7 +4,7 @@ All per-column facts of a dataset come from one wide aggregation over its rows,
 computing only the facts asked for. Two facts need more than one pass:
 
 * date labels need the format of a column's first stored value, then a check
-  that every value fits it (a second pass over candidate text columns only);
+  that every value fits it (two passes over candidate text columns only);
 * sequence detection compares each row with the previous one in stored order. Each task
   sums up the rows it reads as runs, and the few runs are then compared where
   they meet, so no row is shuffled.
@@ -154,7 +154,7 @@ def _distinct_values(ds: Dataset, cols: list[str]) -> DataFrame:
             .select("i", key.alias("key")).distinct().groupBy("i").agg(F.count(F.lit(1)).alias("d")))
 
 
-def _cells(ds: Dataset, cols: list[str], with_order: bool = False, with_text: bool = True) -> DataFrame:
+def _cells(ds: Dataset, cols: list[str], with_text: bool = True) -> DataFrame:
     """One row per (column, cell): column index, kind, numeric form, missing flag, and the text form if asked for."""
     entries = []
     for i, name in enumerate(cols):
@@ -167,18 +167,15 @@ def _cells(ds: Dataset, cols: list[str], with_order: bool = False, with_text: bo
             (numeric_value(name) if kind == "num" else F.lit(None).cast("double")).alias("x"),
             is_missing(c, dtype).alias("miss"),
         ))
-    order = [F.struct(F.col(ORDER_FILE), F.col(ORDER_ROW)).alias("o")] if with_order else []
-    keep = ["o"] if with_order else []
-    return ds.df.select(*order, F.explode(F.array(*entries)).alias("e")).select(*keep, "e.*")
+    return ds.df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
-def _formats_of(spark: SparkSession, values: list) -> list:
-    """Format name of each first value, by the catalog's ordered format list."""
-    if not values:
+def _first_formats(ds: Dataset, columns: list[str]) -> list:
+    """Format name of each column's first stored value, by the catalog's ordered format list."""
+    if not columns:
         return []
-    df = spark.createDataFrame([tuple(values)], ", ".join(f"v{i} string" for i in range(len(values))))
-    r = df.select(*[first_format(F.col(f"v{i}"), CATALOG_FORMATS).alias(f"f{i}") for i in range(len(values))]).first()
-    return [r[f"f{i}"] for i in range(len(values))]
+    first = ds.df.select(ORDER_FILE, ORDER_ROW, *map(qcol, columns)).orderBy(ORDER_FILE, ORDER_ROW).limit(1)
+    return list(first.select(*[first_format(qcol(c), CATALOG_FORMATS) for c in columns]).first())
 
 
 def column_facts(ds: Dataset, facts=ALL_FACTS) -> list[dict]:
@@ -191,7 +188,6 @@ def column_facts(ds: Dataset, facts=ALL_FACTS) -> list[dict]:
     """
     facts = set(facts)
     cols = ds.columns
-    spark = ds.df.sparkSession
     text, num = F.col("kind") == "text", F.col("kind") == "num"
     t = F.col("t")
     aggs = [F.count(F.lit(1)).alias("_total")]
@@ -210,9 +206,7 @@ def column_facts(ds: Dataset, facts=ALL_FACTS) -> list[dict]:
         aggs.append(_bool(text & F.lower(t).rlike(CATALOG_UNITS)).alias("meas"))
     if "extent" in facts:
         aggs += [F.max(F.when(text, F.length(t))).alias("len"), F.max(F.when(num, F.col("x"))).alias("max")]
-    if "types" in facts:
-        aggs.append(F.min_by(F.when(text, t), F.when(text, F.col("o"))).alias("first"))
-    cells = _cells(ds, cols, with_order="types" in facts, with_text=bool(facts - {"missing", "distinct", "auto_gen"}))
+    cells = _cells(ds, cols, with_text=bool(facts - {"types", "missing", "distinct", "auto_gen"}))
     per = {r["i"]: r.asDict() for r in cells.groupBy("i").agg(*aggs).collect()}
     total = next(iter(per.values()))["_total"] if per else ds.df.count()
     if "distinct" in facts:
@@ -224,7 +218,7 @@ def column_facts(ds: Dataset, facts=ALL_FACTS) -> list[dict]:
     if "types" in facts:
         firsts = [(i, name) for i, name in enumerate(cols)
                   if is_text(ds.dtype(name)) and total > 0 and per.get(i, {}).get("miss") == 0]
-        fmts = _formats_of(spark, [per[i]["first"] for i, _ in firsts])
+        fmts = _first_formats(ds, [name for _, name in firsts])
         cand = [(i, name, f) for (i, name), f in zip(firsts, fmts) if f]
         if cand:
             checks = [F.count_if(parse_with(qcol(n), f).isNull()).alias(f"bad{i}") for i, n, f in cand]

@@ -40,6 +40,29 @@ def test_column_facts(spark):
     assert facts["who"]["distinct_values"] == 3 and facts["who"]["is_unique"] is False
 
 
+@pytest.mark.parametrize("facts", [{"types"}, cg.ALL_FACTS])
+def test_facts_sort_no_cells(spark, facts):
+    """Sorting cells takes memory that grows with the rows a task reads."""
+    plans = []
+    ds, collect = _dataset(spark), type(spark.range(1)).collect
+
+    def collecting(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return collect(df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(ds.df), "collect", collecting)
+        cg.column_facts(ds, facts)
+    assert plans and not any("SortAggregate" in p or "ObjectHashAggregate" in p for p in plans)
+
+
+def test_date_format_is_that_of_the_first_stored_row(spark):
+    rows = [("b.parquet", 0, "13-01-2024", "x"), ("a.parquet", 1, "02-01-2024", "x"), ("a.parquet", 0, "01-02-2024", "2024-01-01")]
+    for late, found in (("01-13-2024", "date"), ("13-01-2024", "string")):
+        df = spark.createDataFrame([(*rows[0][:2], late, "x"), *rows[1:]], f"{ORDER_FILE} string, {ORDER_ROW} long, d string, e string")
+        assert [r["data_type"] for r in cg.column_facts(Dataset("t", df.repartition(3)), {"types"})] == [found, "string"]
+
+
 def test_foreign_key_overlaps_compare_numbers_by_value(spark):
     df = spark.createDataFrame([(12, 12.0, "12", "x"), (13, 1.5, "x", None)], "a long, b double, c string, d string")
     got = {r["column_name"]: r["overlaps"] for r in cg.foreign_key_overlaps(Dataset("t", df)).collect()}
