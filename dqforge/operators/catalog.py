@@ -271,13 +271,13 @@ def head_sample(ds: Dataset, n: int = 100) -> Dataset:
     return Dataset(ds.name, stored(first, "head"))
 
 
-def comparable_values(ds: Dataset, columns: list[str] | None = None) -> DataFrame:
-    """(f, k, c): every non-missing value k of column c; values are equal when k and their family f are.
+def comparable_values(ds: Dataset, places: dict[str, int]) -> DataFrame:
+    """(f, k, c): every non-missing value k of the column with place c; values are equal when k and their family f are.
 
     Numbers compare by value, texts by exact text (long ones by a 256-bit digest), timestamps with timestamps. Columns of other types have no rows.
     """
     entries = []
-    for name in ds.columns if columns is None else columns:
+    for name, place in places.items():
         dtype, c = ds.dtype(name), qcol(name)
         if is_number(dtype):
             family, key = "num", F.when(numeric_value(name) == 0, F.lit("0.0")).otherwise(numeric_value(name).cast("string"))
@@ -288,12 +288,29 @@ def comparable_values(ds: Dataset, columns: list[str] | None = None) -> DataFram
             family, key = "ts", F.unix_micros(c.cast("timestamp")).cast("string")
         else:
             continue
-        entries.append(F.struct(F.lit(family).alias("f"), key.alias("k"), F.lit(name).alias("c")))
+        entries.append(F.struct(F.lit(family).alias("f"), key.alias("k"), F.lit(place).alias("c")))
     if not entries:
-        return ds.df.sparkSession.createDataFrame([], "f string, k string, c string")
+        return ds.df.sparkSession.createDataFrame([], "f string, k string, c int")
     return ds.df.select(F.inline(F.array(*entries))).where(F.col("k").isNotNull())
 
 
+def _holders(values: DataFrame, columns: int) -> DataFrame:
+    """(f, k, holders): each value with the set of columns that hold it, as bits in order of their places, 63 to a number.
+
+    Numbers are merged where they stand, so each task sends a value once, however often and in however many columns it occurs.
+    """
+    bits = [F.bit_or(F.when(F.floor(F.col("c") / 63) == w, F.call_function("shiftleft", F.lit(1).cast("long"), F.col("c") % 63)).otherwise(F.lit(0).cast("long")))
+            for w in range(columns // 63 + 1)]
+    return values.groupBy("f", "k").agg(*[b.alias(f"b{w}") for w, b in enumerate(bits)]).select(
+        "f", "k", F.array(*[f"b{w}" for w in range(len(bits))]).alias("holders"))
+
+
+def _places(holders: str, columns: int) -> F.Column:
+    """The places of the columns in a set that ``_holders`` gave."""
+    return F.filter(F.array(*map(F.lit, range(columns))), lambda i: F.call_function(
+        "getbit", F.get(holders, F.floor(i / 63).cast("int")), i % 63) == 1)
+
+
 def lookup_columns(datasets: list[Dataset], keys: dict[str, list[str]]) -> DataFrame:
     """For each column, the key column of another dataset that holds the largest share of its values.
 
@@ -302,11 +319,13 @@ def lookup_columns(datasets: list[Dataset], keys: dict[str, list[str]]) -> DataF
     Ties go to the smallest dataset name, then column name.
     """
     spark = datasets[0].df.sparkSession
-    values = reduce(lambda a, b: a.unionByName(b), [
-        comparable_values(d).select("f", "k", F.struct(F.lit(d.name).alias("dataset"), F.col("c").alias("column_name"),
-                                                       F.col("c").isin(keys.get(d.name, [])).alias("is_key")).alias("c")) for d in datasets])
-    index = stored(values.groupBy("f", "k").agg(F.collect_set("c").alias("holders")).groupBy("holders").agg(F.count(F.lit(1)).alias("n")), "index")
-    held = index.select("n", "holders", F.explode("holders").alias("c"))
+    columns = [(d.name, c, c in keys.get(d.name, [])) for d in datasets for c in d.columns]
+    place = {c[:2]: i for i, c in enumerate(columns)}
+    values = reduce(lambda a, b: a.unionByName(b), [comparable_values(d, places={c: place[d.name, c] for c in d.columns}) for d in datasets])
+    index = stored(_holders(values, len(columns)).groupBy("holders").agg(F.count(F.lit(1)).alias("n")), "index")
+    known = F.array(*[F.struct(F.lit(d).alias("dataset"), F.lit(c).alias("column_name"), F.lit(k).alias("is_key")) for d, c, k in columns])
+    held = (index.select("n", F.transform(_places("holders", len(columns)), lambda i: F.get(known, i)).alias("holders"))
+            .select("n", "holders", F.explode("holders").alias("c")))
     sizes = held.groupBy("c.dataset", "c.column_name").agg(F.sum("n").alias("distinct"))
     others = F.filter("holders", lambda h: h["is_key"] & (h["dataset"] != F.col("c.dataset")))
     shared = (held.select("n", "c", F.explode(others).alias("key"))
@@ -323,14 +342,14 @@ def foreign_key_overlaps(ds: Dataset) -> DataFrame:
     """Per column: the sorted other columns sharing at least one non-missing value with it.
 
     Numbers compare by value, texts by exact text, timestamps with timestamps.
-    Partial aggregation keeps each shared value's column set small, so hot
-    values never gather in one task.
+    Each task sends a value once, so hot values never gather in one task.
     """
     spark = ds.df.sparkSession
     names = spark.createDataFrame([(c,) for c in ds.columns], "column_name string")
     empty = F.array().cast("array<string>")
-    shared = (comparable_values(ds).groupBy("f", "k").agg(F.collect_set("c").alias("cs"))
-              .where(F.size("cs") > 1).select("cs").distinct())
+    width, known = len(ds.columns), F.array(*map(F.lit, ds.columns))
+    sets = _holders(comparable_values(ds, {c: i for i, c in enumerate(ds.columns)}), width).select("holders").distinct()
+    shared = sets.select(F.transform(_places("holders", width), lambda i: F.get(known, i)).alias("cs")).where(F.size("cs") > 1)
     per = (shared.select(F.explode("cs").alias("column_name"), "cs")
            .groupBy("column_name").agg(F.array_distinct(F.flatten(F.collect_set("cs"))).alias("all")))
     per = per.select("column_name", F.array_sort(F.array_remove("all", F.col("column_name"))).alias("overlaps"))

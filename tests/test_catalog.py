@@ -63,6 +63,14 @@ def test_date_format_is_that_of_the_first_stored_row(spark):
         assert [r["data_type"] for r in cg.column_facts(Dataset("t", df.repartition(3)), {"types"})] == [found, "string"]
 
 
+def test_lookups_keep_columns_apart_in_wide_tables(spark):
+    wide = spark.range(3).selectExpr(*[f"id + {10 * i} AS c{i}" for i in range(130)])
+    key = spark.range(1).selectExpr("id + 1291 AS k", "id + 631 AS l")
+    found = cg.lookup_columns([Dataset("wide", wide), Dataset("key", key)], {"key": ["k", "l"]})
+    assert {(r.column_name, r.lookup_column) for r in found.where("lookup_column IS NOT NULL").collect()} == {("c129", "k"), ("c63", "l")}
+    assert "ObjectHashAggregate" not in cg._holders(cg.comparable_values(Dataset("key", key), {"k": 0, "l": 64}), 65)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_foreign_key_overlaps_compare_numbers_by_value(spark):
     df = spark.createDataFrame([(12, 12.0, "12", "x"), (13, 1.5, "x", None)], "a long, b double, c string, d string")
     got = {r["column_name"]: r["overlaps"] for r in cg.foreign_key_overlaps(Dataset("t", df)).collect()}
