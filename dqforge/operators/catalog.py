@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 from ..functions.dates import CATALOG_FORMATS, first_format, parse_with
 from ..functions.quantiles import numeric_value
 from ..functions.text import (
-    CATALOG_EMAIL, CATALOG_ENCODED, CATALOG_PHONE, CATALOG_SSN, CATALOG_UNITS, CURRENCY_VALUE, NULL_TOKENS,
-    as_text, clean_name_expr, has_match, is_fractional, is_integral, is_missing, is_number, is_text, present, qcol,
+    CATALOG_EMAIL, CATALOG_ENCODED, CATALOG_PHONE, CATALOG_SSN, CURRENCY_VALUE, NULL_TOKENS,
+    as_text, clean_name_expr, has_match, has_unit, is_fractional, is_integral, is_missing, is_number, is_text, present, qcol,
 )
 from ..session import stored
 from ..sources.tables import ORDER_FILE, ORDER_ROW, Dataset
@@ -203,7 +203,7 @@ def column_facts(ds: Dataset, facts=ALL_FACTS) -> list[dict]:
     if "currency" in facts:
         aggs.append(_bool(text & has_match(t, CURRENCY_VALUE)).alias("cur"))
     if "measurement" in facts:
-        aggs.append(_bool(text & F.lower(t).rlike(CATALOG_UNITS)).alias("meas"))
+        aggs.append(_bool(text & has_unit(t)).alias("meas"))
     if "extent" in facts:
         aggs += [F.max(F.when(text, F.length(t))).alias("len"), F.max(F.when(num, F.col("x"))).alias("max")]
     cells = _cells(ds, cols, with_text=bool(facts - {"types", "missing", "distinct", "auto_gen"}))
