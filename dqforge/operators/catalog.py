@@ -27,7 +27,7 @@ from ..functions.text import (
     CATALOG_EMAIL, CATALOG_ENCODED, CATALOG_PHONE, CATALOG_SSN, CURRENCY_VALUE, NULL_TOKENS,
     as_text, clean_name_expr, has_match, has_unit, is_fractional, is_integral, is_missing, is_number, is_text, present, qcol,
 )
-from ..session import stored
+from ..session import shuffle_partitions, stored
 from ..sources.tables import ORDER_FILE, ORDER_ROW, Dataset
 
 ALL_FACTS = frozenset({
@@ -36,6 +36,8 @@ ALL_FACTS = frozenset({
 })
 # Texts that make a column a candidate for a default flag.
 DEFAULT_VALUES = ("yes", "no", "true", "false", "1", "0")
+# How many cells a task gets at most when different values are counted; it holds their values in memory.
+CELLS_PER_TASK = 4_000_000
 
 FACTS_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType()),
@@ -194,7 +196,7 @@ def column_facts(ds: Dataset, facts=ALL_FACTS) -> list[dict]:
     if facts & {"missing", "types", "distinct"}:
         aggs.append(F.count_if("miss").alias("miss"))
     if "default" in facts:
-        aggs.append(_bool(F.lower(t).isin(*DEFAULT_VALUES)).alias("def"))
+        aggs.append(_bool((F.length(t) <= max(map(len, DEFAULT_VALUES))) & F.lower(t).isin(*DEFAULT_VALUES)).alias("def"))
     if "sensitive" in facts:
         aggs.append(_bool(has_match(t, CATALOG_EMAIL) | has_match(t, CATALOG_PHONE)
                           | has_match(t, CATALOG_SSN)).alias("sens"))
@@ -210,7 +212,8 @@ def column_facts(ds: Dataset, facts=ALL_FACTS) -> list[dict]:
     per = {r["i"]: r.asDict() for r in cells.groupBy("i").agg(*aggs).collect()}
     total = next(iter(per.values()))["_total"] if per else ds.df.count()
     if "distinct" in facts:
-        distinct = _distinct_values(ds, cols).collect()
+        with shuffle_partitions(ds.df.sparkSession, -(-total * len(cols) // CELLS_PER_TASK)):
+            distinct = _distinct_values(ds, cols).collect()
         for r in distinct:
             per[r["i"]]["dist"] = r["d"]
 

@@ -56,6 +56,21 @@ def test_facts_sort_no_cells(spark, facts):
     assert plans and not any("SortAggregate" in p or "ObjectHashAggregate" in p for p in plans)
 
 
+def test_tasks_that_count_values_grow_in_number_with_the_cells(spark, monkeypatch):
+    seen, values = [], cg._distinct_values
+
+    def counting(ds, cols):
+        seen.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return values(ds, cols)
+
+    monkeypatch.setattr(cg, "_distinct_values", counting)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for cells in (cg.CELLS_PER_TASK, 2):
+        monkeypatch.setattr(cg, "CELLS_PER_TASK", cells)
+        assert cg.column_facts(_dataset(spark), {"distinct"})[0]["distinct_values"] == 4
+    assert seen == [int(before), 18] and spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_date_format_is_that_of_the_first_stored_row(spark):
     rows = [("b.parquet", 0, "13-01-2024", "x"), ("a.parquet", 1, "02-01-2024", "x"), ("a.parquet", 0, "01-02-2024", "2024-01-01")]
     for late, found in (("01-13-2024", "date"), ("13-01-2024", "string")):
