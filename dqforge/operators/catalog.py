@@ -1,7 +1,7 @@
 """Column catalog inference: a data type and rule flags for every column of every dataset.
 
-All per-column facts of a dataset come from one wide aggregation over its rows,
-computing only the facts asked for. Two facts need more than one pass:
+What the texts of a dataset's columns show comes from one pass over its rows,
+looking only for the facts asked for. Some facts need passes of their own:
 
 * date labels need the format of a column's first stored value, then a check
   that every value fits it (two passes over candidate text columns only);
@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import search as sr
 from ..functions.dates import CATALOG_FORMATS, first_format, parse_with
 from ..functions.quantiles import numeric_value
 from ..functions.text import (
-    CATALOG_EMAIL, CATALOG_ENCODED, CATALOG_PHONE, CATALOG_SSN, CURRENCY_VALUE, NULL_TOKENS,
-    as_text, clean_name_expr, has_match, has_unit, is_fractional, is_integral, is_missing, is_number, is_text, present, qcol,
+    CATALOG_EMAIL, CATALOG_ENCODED, CATALOG_PHONE, CATALOG_SSN, NULL_TOKENS,
+    as_text, clean_name_expr, is_fractional, is_integral, is_missing, is_number, is_text, present, qcol,
 )
 from ..session import shuffle_partitions, stored
 from ..sources.tables import ORDER_FILE, ORDER_ROW, Dataset
@@ -34,6 +35,8 @@ ALL_FACTS = frozenset({
     "types", "missing", "distinct", "auto_gen", "default", "sensitive", "encrypted", "currency",
     "measurement", "extent",
 })
+# What the catalog needs: whether a column's values all differ, not how many do.
+CATALOG_FACTS = ALL_FACTS - {"distinct", "extent"} | {"unique"}
 # Texts that make a column a candidate for a default flag.
 DEFAULT_VALUES = ("yes", "no", "true", "false", "1", "0")
 # How many cells a task gets at most when different values are counted; it holds their values in memory.
@@ -156,20 +159,30 @@ def _distinct_values(ds: Dataset, cols: list[str]) -> DataFrame:
             .select("i", key.alias("key")).distinct().groupBy("i").agg(F.count(F.lit(1)).alias("d")))
 
 
-def _cells(ds: Dataset, cols: list[str], with_text: bool = True) -> DataFrame:
-    """One row per (column, cell): column index, kind, numeric form, missing flag, and the text form if asked for."""
-    entries = []
-    for i, name in enumerate(cols):
-        dtype = ds.dtype(name)
-        c = qcol(name)
-        kind = "text" if is_text(dtype) else ("num" if is_number(dtype) else "other")
-        entries.append(F.struct(
-            F.lit(i).alias("i"), F.lit(kind).alias("kind"),
-            *([as_text(c, dtype).alias("t")] if with_text else []),
-            (numeric_value(name) if kind == "num" else F.lit(None).cast("double")).alias("x"),
-            is_missing(c, dtype).alias("miss"),
-        ))
-    return ds.df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+def _searched(ds: Dataset, cols: list[str], facts: set[str]) -> dict[int, dict]:
+    """Per column index: rows, missing values, and what its texts show. Each value is read once, in one pass over the rows."""
+    shown = {"default": [sr.whole(DEFAULT_VALUES, any_case=True)], "encrypted": [sr.one_pass(CATALOG_ENCODED)],
+             "sensitive": ["|".join(map(sr.one_pass, (CATALOG_EMAIL, CATALOG_PHONE, CATALOG_SSN)))]}
+    shown_by_text = {"currency": [sr.MONEY], "measurement": [sr.UNITS]}
+    texts, patterns = [], []
+    for name in cols:
+        dtype, c = ds.dtype(name), qcol(name)
+        plain = facts & shown.keys() or is_text(dtype)
+        texts.append(as_text(c, dtype) if plain else F.when(~is_missing(c, dtype), F.lit("")))
+        wanted = {**shown, **(shown_by_text if is_text(dtype) else {})}
+        tokens = [sr.NULL_TOKEN] if plain and (is_text(dtype) or is_fractional(dtype)) else []
+        patterns.append({"miss": tokens, **{f: p for f, p in wanted.items() if f in facts}})
+    rows = sr.search_texts(ds.df, texts, [[p for ps in column.values() for p in ps] for column in patterns])
+    most = max((sum(map(len, column.values())) for column in patterns), default=0)
+    sums = rows.groupBy("i").agg(F.sum("total").alias("total"), F.sum("nulls").alias("nulls"), F.max("longest").alias("len"),
+                                 *[F.sum(F.get("hits", F.lit(k))).alias(f"h{k}") for k in range(most)])
+    out = {}
+    for r in sums.collect():
+        hits = iter(r[4:])
+        n = {fact: sum(next(hits) for _ in ps) for fact, ps in patterns[r["i"]].items()}
+        found = {f: n.get(f, 0) > 0 for f in (*shown, *shown_by_text) if f in facts}
+        out[r["i"]] = {"total": r["total"], "miss": r["nulls"] + n["miss"], "len": r["len"], **found}
+    return out
 
 
 def _first_formats(ds: Dataset, columns: list[str]) -> list:
@@ -181,41 +194,22 @@ def _first_formats(ds: Dataset, columns: list[str]) -> list:
 
 
 def column_facts(ds: Dataset, facts=ALL_FACTS) -> list[dict]:
-    """Per-column facts of one dataset, as dicts in schema order.
-
-    Cells are evaluated in long form, one (column, cell) row each, grouped by
-    column: the generated code has one copy of each check whatever the width
-    of the table, and partial aggregation sends one small row per column and
-    task through the shuffle.
-    """
+    """Per-column facts of one dataset, as dicts in schema order."""
     facts = set(facts)
     cols = ds.columns
-    text, num = F.col("kind") == "text", F.col("kind") == "num"
-    t = F.col("t")
-    aggs = [F.count(F.lit(1)).alias("_total")]
-    if facts & {"missing", "types", "distinct"}:
-        aggs.append(F.count_if("miss").alias("miss"))
-    if "default" in facts:
-        aggs.append(_bool((F.length(t) <= max(map(len, DEFAULT_VALUES))) & F.lower(t).isin(*DEFAULT_VALUES)).alias("def"))
-    if "sensitive" in facts:
-        aggs.append(_bool(has_match(t, CATALOG_EMAIL) | has_match(t, CATALOG_PHONE)
-                          | has_match(t, CATALOG_SSN)).alias("sens"))
-    if "encrypted" in facts:
-        aggs.append(_bool(t.rlike(CATALOG_ENCODED)).alias("enc"))
-    if "currency" in facts:
-        aggs.append(_bool(text & has_match(t, CURRENCY_VALUE)).alias("cur"))
-    if "measurement" in facts:
-        aggs.append(_bool(text & has_unit(t)).alias("meas"))
-    if "extent" in facts:
-        aggs += [F.max(F.when(text, F.length(t))).alias("len"), F.max(F.when(num, F.col("x"))).alias("max")]
-    cells = _cells(ds, cols, with_text=bool(facts - {"types", "missing", "distinct", "auto_gen"}))
-    per = {r["i"]: r.asDict() for r in cells.groupBy("i").agg(*aggs).collect()}
-    total = next(iter(per.values()))["_total"] if per else ds.df.count()
-    if "distinct" in facts:
-        with shuffle_partitions(ds.df.sparkSession, -(-total * len(cols) // CELLS_PER_TASK)):
-            distinct = _distinct_values(ds, cols).collect()
+    per = _searched(ds, cols, facts)
+    total = next(iter(per.values()))["total"] if per else ds.df.count()
+    numbers = [(i, c) for i, c in enumerate(cols) if is_number(ds.dtype(c))]
+    if "extent" in facts and per and numbers:
+        for (i, _), largest in zip(numbers, ds.df.agg(*[F.max(numeric_value(c)) for _, c in numbers]).first()):
+            per[i]["max"] = largest
+    # A column with missing values is not unique, so only the others are counted for that.
+    counted = [i for i in range(len(cols)) if "distinct" in facts or "unique" in facts and per and per[i]["miss"] == 0]
+    if counted:
+        with shuffle_partitions(ds.df.sparkSession, -(-total * len(counted) // CELLS_PER_TASK)):
+            distinct = _distinct_values(ds, [cols[i] for i in counted]).collect()
         for r in distinct:
-            per[r["i"]]["dist"] = r["d"]
+            per[counted[r["i"]]]["dist"] = r["d"]
 
     date_cols = {}
     if "types" in facts:
@@ -242,7 +236,7 @@ def column_facts(ds: Dataset, facts=ALL_FACTS) -> list[dict]:
         missing = row.get("miss") if facts & {"missing", "types", "distinct"} else None
         distinct = row.get("dist", 0) if "distinct" in facts else None
         mandatory = None if missing is None else missing == 0
-        unique = None if distinct is None else distinct == total
+        unique = row.get("dist", 0) == total if facts & {"distinct", "unique"} else None
         out.append({
             "dataset": ds.name, "column_name": name, "column_sequence": i + 1,
             "data_type": dt, "is_numeric": dt in ("int", "float"), "total_rows": total,
@@ -250,10 +244,10 @@ def column_facts(ds: Dataset, facts=ALL_FACTS) -> list[dict]:
             "is_unique": unique,
             "is_primary_key": None if mandatory is None or unique is None else (mandatory and unique),
             "auto_gen": seq.get(name, False) if "auto_gen" in facts else None,
-            "is_default": row.get("def"), "sensitive": row.get("sens"), "encrypted": row.get("enc"),
-            "currency": row.get("cur"), "measurement": row.get("meas"),
-            "max_length": row.get("len") if is_text(dtype) else None,
-            "max_value": row.get("max") if is_number(dtype) else None,
+            "is_default": row.get("default"), "sensitive": row.get("sensitive"), "encrypted": row.get("encrypted"),
+            "currency": row.get("currency"), "measurement": row.get("measurement"),
+            "max_length": row.get("len") if "extent" in facts and is_text(dtype) else None,
+            "max_value": row.get("max"),
         })
     return out
 

@@ -1,7 +1,7 @@
 """Rule-driven checks on flagged columns, shape and drift of a dataset, and money text.
 
 Each dataset is read once per check family: the null, sensitive and encrypted
-counts of all flagged columns come from one wide aggregation, and the duplicate
+counts of all flagged columns come from one search of their texts, and the duplicate
 counts of all unique-flagged columns from one shuffle of (column, value) pairs
 with map-side partial counts, so a hot value never lands whole in one task.
 """
@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import search as sr
 from ..functions.numbers import percentage
 from ..functions.text import (
     BLANK_RE, CHECK_BASE64, CHECK_CARD, CHECK_EMAIL, CHECK_HEX, CHECK_PHONE, DECIMAL_NUMBER,
-    MONEY_FORMAT, MONEY_SYMBOLS, NULL_TOKENS, clean_name, has_match, is_missing, is_text, present, qcol,
+    MONEY_FORMAT, MONEY_SYMBOLS, NULL_TOKENS, clean_name, is_missing, is_text, present, qcol,
     strip_ws,
 )
 from ..sources.tables import Dataset
@@ -41,33 +42,30 @@ def null_like(c: Column, dtype) -> Column:
     return cond
 
 
-def _text_value(ds: Dataset, name: str) -> Column | None:
-    dtype = ds.dtype(name)
-    if not is_text(dtype):
-        return None
-    return present(qcol(name), dtype)
-
-
-def count_expressions(ds: Dataset, checks: dict[str, list[str]]) -> list[Column]:
-    """Aggregates for the null, sensitive and encrypted checks, named by check and index."""
-    aggs = [F.count(F.lit(1)).alias("_total")]
-    for i, name in enumerate(checks.get("mandatory", [])):
-        aggs.append(F.count_if(null_like(qcol(name), ds.dtype(name))).alias(f"mandatory_{i}"))
-    for i, name in enumerate(checks.get("sensitive", [])):
-        v = _text_value(ds, name)
-        if v is None:
-            aggs.append(F.lit(0).cast("bigint").alias(f"sensitive_{i}"))
-        else:
-            aggs.append((F.count_if(has_match(v, CHECK_EMAIL)) + F.count_if(has_match(v, CHECK_CARD))
-                         + F.count_if(has_match(v, CHECK_PHONE))).alias(f"sensitive_{i}"))
-    for i, name in enumerate(checks.get("encrypted", [])):
-        v = _text_value(ds, name)
-        if v is None:
-            aggs.append(F.lit(0).cast("bigint").alias(f"encrypted_{i}"))
-        else:
-            aggs.append((F.count_if(v.rlike(CHECK_HEX)) + F.count_if(v.rlike(CHECK_BASE64)))
-                        .alias(f"encrypted_{i}"))
-    return aggs
+# What each check looks for in texts; a text counts once for every pattern it holds.
+_SENSITIVE = tuple(map(sr.one_pass, (CHECK_EMAIL, CHECK_CARD, CHECK_PHONE)))
+_TEXT_CHECKS = {"mandatory": (sr.NULL_TOKEN, sr.BLANK), "sensitive": _SENSITIVE, "encrypted": (CHECK_HEX, CHECK_BASE64)}
+
+
+def _counted(ds: Dataset, checks: dict[str, list[str]]) -> DataFrame:
+    """One row with the null, sensitive and encrypted counts, named by check and index, and all rows as ``_total``."""
+    columns = list(dict.fromkeys(c for check in _TEXT_CHECKS for c in checks.get(check, [])))
+    texts, patterns, aggs = [], [], []
+    for i, name in enumerate(columns):
+        dtype, found = ds.dtype(name), []
+        texts.append(qcol(name) if is_text(dtype) else F.when(~is_missing(qcol(name), dtype), F.lit("")))
+        for check, wanted in _TEXT_CHECKS.items():
+            if name not in checks.get(check, []):
+                continue
+            count = F.col("nulls") if check == "mandatory" else F.lit(0)
+            if is_text(dtype):
+                count = sum((F.get("hits", F.lit(len(found) + k)) for k in range(len(wanted))), count)
+                found += wanted
+            n = F.coalesce(F.sum(F.when(F.col("i") == i, count)), F.lit(0))
+            aggs += [n.alias(f"{check}_{k}") for k, c in enumerate(checks[check]) if c == name]
+        patterns.append(found)
+    total = F.coalesce(F.sum(F.when(F.col("i") == 0, F.col("total"))), F.lit(0)).alias("_total")
+    return sr.search_texts(ds.df, texts, patterns).agg(total, *aggs)
 
 
 def _check_entry(dataset: str, check: str, name: str, count: Column, total: Column) -> Column:
@@ -102,7 +100,7 @@ def count_checks(ds: Dataset, checks: dict[str, list[str]]) -> DataFrame:
             entries.append(_check_entry(ds.name, check, name, F.col(f"{check}_{i}"), F.col("_total")))
     if not entries:
         return ds.df.sparkSession.createDataFrame([], CHECK_SCHEMA)
-    return _rows(ds.df.agg(*count_expressions(ds, checks)), entries)
+    return _rows(_counted(ds, checks), entries)
 
 
 def duplicate_counts(ds: Dataset, columns: list[str]) -> DataFrame:

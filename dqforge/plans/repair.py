@@ -1,8 +1,8 @@
 """Repair a zone: fix names, normalise dates, cap outliers, drop repeats, write curated tables.
 
 Per dataset the plan is one lazy chain of narrow steps plus the name-correction
-join; it is stored once before the row-removing step so the counts of
-the manifest and the write reuse it instead of recomputing the chain.
+join. Where names or dates are mended or rows removed, it is stored once, so the counts of
+the manifest and the write reuse it. Capping alone costs less than to write and read all rows once more.
 """
 
 from __future__ import annotations
@@ -60,7 +60,9 @@ def repair_dataset(ds: Dataset, dictionary: DataFrame, unique_columns: list[str]
         df = df.withColumn(f"_cap{i}", F.coalesce((v < F.lit(lo)) | (v > F.lit(hi)), F.lit(False)))
         capped_marks.append(f"_cap{i}")
     df = rp.cap_columns(Dataset(ds.name, df), fences).df
-    df = stored(df, "repaired")
+    unique_columns = [c for c in unique_columns if c in cols]
+    if marks or unique_columns:
+        df = stored(df, "repaired")
 
     counts = df.agg(
         F.count(F.lit(1)).alias("rows_in"),
@@ -76,7 +78,7 @@ def repair_dataset(ds: Dataset, dictionary: DataFrame, unique_columns: list[str]
                            "old", "new", "rows"))
     keep = cols + [c for c in ORDER_COLUMNS if c in df.columns]
     stage = Dataset(ds.name, df.select(*[qcol(c) for c in keep]))
-    curated, steps = rp.dedup_unique_columns(stage, [c for c in unique_columns if c in cols])
+    curated, steps = rp.dedup_unique_columns(stage, unique_columns)
     rows_out = curated.df.count() if steps else counts["rows_in"]
     manifest = (ds.name, counts["rows_in"], rows_out, counts.get("_name_changed", 0),
                 counts.get("_date_changed", 0), counts["values_capped"], counts["rows_in"] - rows_out)

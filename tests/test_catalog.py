@@ -40,6 +40,16 @@ def test_column_facts(spark):
     assert facts["who"]["distinct_values"] == 3 and facts["who"]["is_unique"] is False
 
 
+def test_the_catalog_counts_no_values_of_columns_with_missing_ones(spark, monkeypatch):
+    """The flags are those of a full count."""
+    counted, count = [], cg._distinct_values
+    whole = cg.column_facts(_dataset(spark))
+    monkeypatch.setattr(cg, "_distinct_values", lambda ds, cols: counted.extend(cols) or count(ds, cols))
+    flags = ("column_name", "is_unique", "is_primary_key", "is_mandatory", "sensitive", "encrypted", "currency", "measurement", "is_default")
+    assert [[r[f] for f in flags] for r in cg.column_facts(_dataset(spark), cg.CATALOG_FACTS)] == [[r[f] for f in flags] for r in whole]
+    assert counted == ["seq", "d", "code", "weight"]
+
+
 @pytest.mark.parametrize("facts", [{"types"}, cg.ALL_FACTS])
 def test_facts_sort_no_cells(spark, facts):
     """Sorting cells takes memory that grows with the rows a task reads."""
